@@ -10,9 +10,13 @@ the shared work root and return the table as read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.functions import vocabulary as V
 from rollcall.operators import bulk, models, quality, reports
+from rollcall.plans import loads
+from rollcall.plans.store import TableStore
+from rollcall.sources import feed, xml
 from rollcall.session import new_work_folder
 from rollcall.tables import read_table
 
@@ -190,3 +194,157 @@ def all_member_histories(spark: SparkSession, folder: str) -> DataFrame:
     """Every member's numbered histories, stored partitioned by member for lookup."""
     hist = bulk.all_member_histories(_facts(spark, folder), _terms(spark, folder))
     return stored(hist, new_work_folder(spark, "member-histories"), ["member_name"])
+
+
+# -- feed documents and extraction ---------------------------------------------
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feed_docs")
+
+
+def _store(spark: SparkSession, folder: str):
+    return TableStore(spark, new_work_folder(spark, "warehouse"), seed=folder)
+
+
+def _landed(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.land(_store(spark, folder), _feed(spark, folder))
+
+
+def validate_feed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Status of every fetch; documents that are not 'ok' go to a quarantine table."""
+    checked = stored(feed.validate_feed_documents(_feed(spark, folder)), new_work_folder(spark, "feed-status"))
+    checked.filter(F.col("status") != "ok").write.parquet(
+        new_work_folder(spark, "quarantine-feed-docs"))
+    return checked
+
+
+def land_feed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return _landed(spark, folder)
+
+
+def quarantine_malformed(spark: SparkSession, folder: str) -> DataFrame:
+    return stored(feed.quarantine_malformed(_feed(spark, folder)), new_work_folder(spark, "quarantine-members"))
+
+
+def extract_agenda_votes(spark: SparkSession, folder: str) -> DataFrame:
+    return xml.extract_agenda_votes(_landed(spark, folder))
+
+
+def extract_vote_results(spark: SparkSession, folder: str) -> DataFrame:
+    return xml.extract_vote_results(_landed(spark, folder))
+
+
+def split_child_table(spark: SparkSession, folder: str) -> DataFrame:
+    return xml.split_child_table(xml.extract_vote_results(_landed(spark, folder)))
+
+
+def join_vote_results(spark: SparkSession, folder: str) -> DataFrame:
+    landed = _landed(spark, folder)
+    return xml.join_vote_results(xml.extract_agenda_votes(landed), xml.extract_vote_results(landed))
+
+
+def assign_row_ids(spark: SparkSession, folder: str) -> DataFrame:
+    joined = join_vote_results(spark, folder)
+    return xml.assign_row_ids(joined).select(*xml.AGENDA_KEY, "vote_id", "row_id")
+
+
+def label_question(spark: SparkSession, folder: str) -> DataFrame:
+    return xml.label_question(xml.extract_agenda_votes(_landed(spark, folder)))
+
+
+def flag_consensus(spark: SparkSession, folder: str) -> DataFrame:
+    return xml.flag_consensus(xml.extract_agenda_votes(_landed(spark, folder)))
+
+
+def flag_closed(spark: SparkSession, folder: str) -> DataFrame:
+    return xml.flag_closed(join_vote_results(spark, folder))
+
+
+def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.high_water_mark(read_table(spark, folder, "raw_sittings"))
+
+
+def filter_new_sittings(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder)
+    since = loads.read_mark(store)
+    return loads.filter_new_sittings(xml.extract_sittings(loads.land(store, _feed(spark, folder))),
+                                     since)
+
+
+# -- loads ---------------------------------------------------------------------
+
+def ingest_terms(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder)
+    loads.ingest_terms(store, loads.land(store, _feed(spark, folder)))
+    return store.read("raw_terms")
+
+
+def ingest_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder)
+    loads.ingest_sessions(store, loads.land(store, _feed(spark, folder)))
+    return store.read("raw_sessions")
+
+
+def ingest_members(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder)
+    loads.ingest_members(store, _feed(spark, folder), f"{store.root}/quarantine-members")
+    return store.read("raw_members")
+
+
+def ingest_sittings(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder)
+    loads.ingest_sittings(store, loads.land(store, _feed(spark, folder)))
+    return store.read("raw_sittings")
+
+
+def _vote_load(spark: SparkSession, folder: str, since: str | None = None):
+    store = _store(spark, folder)
+    if since is None:
+        since = loads.read_mark(store)
+    landed = loads.land(store, _feed(spark, folder))
+    load = loads.VoteLoad(store, landed, since, f"{store.root}/staging-votes")
+    load.run()
+    return load
+
+
+def ingest_new_votes(spark: SparkSession, folder: str) -> DataFrame:
+    return _vote_load(spark, folder).votes
+
+
+def ingest_new_ballots(spark: SparkSession, folder: str) -> DataFrame:
+    return _vote_load(spark, folder).ballots
+
+
+# Example backfill cutoff, earlier than the stored mark.
+BACKFILL_SINCE = "2023-07-01 00:00:00"
+
+
+def backfill_votes_since(spark: SparkSession, folder: str) -> DataFrame:
+    return _vote_load(spark, folder, BACKFILL_SINCE).votes
+
+
+def refresh_tables(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder)
+    written = loads.refresh_tables(store, _feed(spark, folder), store.root)
+    return loads.written_frame(spark, written)
+
+
+def full_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder)
+    written = loads.full_refresh_run(store, _feed(spark, folder), store.root)
+    return loads.written_frame(spark, written, with_status=True)
+
+
+def publish_models(spark: SparkSession, folder: str) -> DataFrame:
+    written = loads.publish_models(_store(spark, folder))
+    return (loads.written_frame(spark, written)
+            .select(F.col("table_name").alias("model_name"), "n_rows"))
+
+
+def export_report_tables(spark: SparkSession, folder: str) -> DataFrame:
+    written = loads.export_report_tables(_store(spark, folder))
+    return loads.written_frame(spark, written).select("table_name", "n_rows")
+
+
+def repair_duplicate_votes(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.repair_duplicate_votes(_store(spark, folder))
