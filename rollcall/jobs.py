@@ -302,7 +302,7 @@ def _vote_load(spark: SparkSession, folder: str, since: str | None = None):
     if since is None:
         since = loads.read_mark(store)
     landed = loads.land(store, _feed(spark, folder))
-    load = loads.VoteLoad(store, landed, since, f"{store.root}/staging-votes")
+    load = loads.VoteLoad.stage(store, landed, since, f"{store.root}/staging-votes")
     load.run()
     return load
 
@@ -348,3 +348,23 @@ def export_report_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_duplicate_votes(spark: SparkSession, folder: str) -> DataFrame:
     return loads.repair_duplicate_votes(_store(spark, folder))
+
+
+# -- streaming -------------------------------------------------------------------
+
+def stream_vote_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The streaming vote load over the fetched documents, drained once."""
+    from rollcall.streaming.votes import VoteStream
+    store = _store(spark, folder)
+    stream = VoteStream(store, f"{store.root}/vote-stream")
+    stream.run(folder, f"{store.root}/vote-stream-checkpoint", file_glob="feed_docs.parquet")
+    return stream.emitted()
+
+
+def stream_ballot_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table kept by the streaming join of stored ballots and votes."""
+    from rollcall.streaming.facts import run_ballot_fact_stream
+    work = new_work_folder(spark, "fact-stream")
+    run_ballot_fact_stream(spark, folder, folder, f"{work}/facts", f"{work}/checkpoint",
+                           ballots_glob="raw_ballots.parquet", votes_glob="raw_votes.parquet")
+    return spark.read.schema(_facts(spark, folder).schema).parquet(f"{work}/facts")

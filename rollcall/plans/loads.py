@@ -126,12 +126,15 @@ def candidate_votes(landed: DataFrame, since: str) -> DataFrame:
     return X.assign_row_ids(agenda)
 
 
-def plan_vote_load(store: TableStore, landed: DataFrame, since: str) -> tuple[DataFrame, DataFrame]:
+def plan_vote_load(store: TableStore, landed: DataFrame, since: str,
+                   wait_for_results: bool = False) -> tuple[DataFrame, DataFrame]:
     """(vote rows, ballot rows) of a load from ``since``, not yet written.
 
     A vote id already stored is skipped with all its occurrences, unless the
     stored row carries one of this load's own row ids: that row was written by
     an earlier, interrupted run of the same load, which this run completes.
+    A selected vote without a landed result fails the job, or with
+    ``wait_for_results`` is left out until its result arrives.
     """
     candidates = candidate_votes(landed, since)
     stored = store.read("raw_votes").select("vote_id", "row_id")
@@ -139,8 +142,12 @@ def plan_vote_load(store: TableStore, landed: DataFrame, since: str) -> tuple[Da
     foreign = stored.join(ours, "row_id", "left_anti").select("vote_id").distinct()
     selected = candidates.join(foreign, "vote_id", "left_anti")
     results = X.extract_vote_results(landed).withColumnRenamed("vote_id", "_result_vote_id")
-    j = selected.join(results, selected["vote_id"] == results["_result_vote_id"], "left")
-    j = j.filter(X.require_match(F.col("_result_vote_id").isNotNull(), F.col("vote_id")))
+    on = selected["vote_id"] == results["_result_vote_id"]
+    if wait_for_results:
+        j = selected.join(results, on, "inner")
+    else:
+        j = selected.join(results, on, "left").filter(
+            X.require_match(F.col("_result_vote_id").isNotNull(), F.col("vote_id")))
     consensus = C.is_consensus("heading")
     votes = j.select(
         "sitting_id", "stage", C.question_label("title", "nr").alias("question"), "vote_id",
@@ -173,18 +180,26 @@ NEW_BALLOT_SCHEMA = ("vote_id STRING, sitting_id STRING, list_idx BIGINT, member
 class VoteLoad:
     """An incremental vote load from ``since``, staged before anything is appended."""
 
-    def __init__(self, store: TableStore, landed: DataFrame, since: str, staging: str):
+    def __init__(self, store: TableStore, since: str, staging: str):
         self.store = store
         self.since = since
         self.staging = staging.rstrip("/")
-        votes, ballots = plan_vote_load(store, landed, since)
         spark = store.spark
-        # Staging runs the whole plan once; a missing result fails here.
-        votes.write.mode("errorifexists").parquet(f"{self.staging}/votes")
-        ballots.write.mode("errorifexists").parquet(f"{self.staging}/ballots")
         self.votes = spark.read.schema(NEW_VOTE_SCHEMA).parquet(f"{self.staging}/votes")
         self.ballots = spark.read.schema(NEW_BALLOT_SCHEMA).parquet(f"{self.staging}/ballots")
 
+    @classmethod
+    def stage(cls, store: TableStore, landed: DataFrame, since: str, staging: str) -> "VoteLoad":
+        """Plan the load and write its rows to ``staging``; a missing result fails here."""
+        votes, ballots = plan_vote_load(store, landed, since)
+        votes.write.mode("errorifexists").parquet(f"{staging}/votes")
+        ballots.write.mode("errorifexists").parquet(f"{staging}/ballots")
+        return cls(store, since, staging)
+
+    @classmethod
+    def from_staging(cls, store: TableStore, since: str, staging: str) -> "VoteLoad":
+        return cls(store, since, staging)
+
     def _missing(self, table: str, rows: DataFrame, link: str, keys: DataFrame) -> DataFrame:
         """Staged rows whose row id is not stored yet; only related stored rows are read."""
         if is_small(keys, MAX_BROADCAST_KEYS):
@@ -234,7 +249,7 @@ def refresh_tables(store: TableStore, feed: DataFrame, work: str, start: int = 0
     if "members" in chosen:
         done.append(ingest_members(store, feed, f"{work}/quarantine-members"))
     if "votes" in chosen:
-        done.extend(VoteLoad(store, landed, since, f"{work}/staging-votes").run())
+        done.extend(VoteLoad.stage(store, landed, since, f"{work}/staging-votes").run())
     if "sittings" in chosen:
         done.append(ingest_sittings(store, landed))
     return done
