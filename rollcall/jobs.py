@@ -368,3 +368,12 @@ def stream_ballot_facts(spark: SparkSession, folder: str) -> DataFrame:
     run_ballot_fact_stream(spark, folder, folder, f"{work}/facts", f"{work}/checkpoint",
                            ballots_glob="raw_ballots.parquet", votes_glob="raw_votes.parquet")
     return spark.read.schema(_facts(spark, folder).schema).parquet(f"{work}/facts")
+
+
+def normalize_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Vote result tallies with their feed attribute names made SQL-safe ASCII."""
+    from rollcall.sources.names import normalize_names as ascii_columns
+    parsed = xml.parse(_landed(spark, folder), "vote_results", xml.RESULTS_SCHEMA,
+                       F.col("request_key").alias("bals_id"))
+    tally = parsed.select("bals_id", "x.`SeimoNariųBalsavimas`.BendriBalsavimoRezultatai.*")
+    return ascii_columns(tally)

@@ -315,3 +315,15 @@ def repair_duplicate_votes(store: TableStore) -> DataFrame:
     store.replace("raw_ballots", ballots)
     store.replace("raw_votes", repaired)
     return store.read("raw_votes").select(*VOTE_COLUMNS)
+
+
+def fetch_into_feed(store: TableStore, keys: DataFrame, transport, parallelism: int) -> DataFrame:
+    """Fetch one document per key and append the fetches to the stored feed table."""
+    from rollcall.sources.fetch import fetch_by_key
+
+    fetched = fetch_by_key(keys, transport, parallelism)
+    path = store.next_path("feed_docs", "append")
+    fetched.write.mode("errorifexists").parquet(path)
+    return store.spark.read.schema(
+        "doc_id BIGINT, endpoint STRING, request_key STRING, fetched_at TIMESTAMP_NTZ, "
+        "http_status INT, body STRING").parquet(path)

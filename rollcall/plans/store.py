@@ -106,6 +106,10 @@ class TableStore:
 
     # -- writing -------------------------------------------------------------
 
+    def next_path(self, name: str, kind: str) -> str:
+        """The folder the next ``kind`` ('base' or 'append') segment of ``name`` goes to."""
+        return self._next_path(name, kind)
+
     def _next_path(self, name: str, kind: str) -> str:
         segs = self._segments(name)
         seq = (segs[-1][0] + 1) if segs else 1
