@@ -43,7 +43,9 @@ class VoteStream:
         self.since = since if since is not None else loads.read_mark(store)
 
     def _read_all(self, folder: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.state}/{folder}")
+        """All batches of one state folder, without the batch partition column."""
+        df = self.spark.read.schema(schema).parquet(f"{self.state}/{folder}")
+        return df.select(*[f.name for f in self.spark.createDataFrame([], schema).schema.fields])
 
     def _keys(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if is_small(df, loads.MAX_BROADCAST_KEYS) else df
