@@ -29,7 +29,7 @@ def tag_terms(facts: DataFrame, terms: DataFrame, as_of: str, with_all_terms: bo
     """
     how = "left" if keep_unmatched else "inner"
     tagged = I.tag_intervals(facts, I.term_intervals(terms, as_of, with_all_terms), how=how)
-    return tagged.drop("lo", "hi")
+    return tagged.drop("lo", "hi", "all_terms")
 
 
 def term_choice_counts(facts: DataFrame, terms: DataFrame, as_of: str) -> DataFrame:
@@ -124,6 +124,7 @@ def all_history_first_pages(facts: DataFrame, terms: DataFrame, as_of: str = V.D
     """The ``size`` newest facts of every member's all-time history."""
     all_terms = I.with_bounds(I.all_terms_option(facts.sparkSession, as_of), as_of)
     rows = I.tag_intervals(facts.filter(F.col("member_name").isNotNull()), all_terms)
+    rows = rows.drop("lo", "hi")
     top = first_k(history_rows(rows, "member_name"), ["member_name"], history_order(), size)
     return top.select("member_name", "position", *HISTORY_COLUMNS)
 

@@ -23,15 +23,16 @@ MAX_BROADCAST_INTERVALS = 10_000
 
 
 def term_intervals(terms: DataFrame, as_of: str, with_all_terms: bool) -> DataFrame:
-    """(term_name, start_date, end_date, lo, hi) for the model terms.
+    """(term_name, start_date, end_date, all_terms, lo, hi) for the model terms.
 
     ``lo`` and ``hi`` are the inclusive timestamp bounds.  With
     ``with_all_terms`` the all-time option is added, from 1970-01-01 to the day
     after ``as_of``.  ``end_date`` stays NULL for an open term.
     """
-    out = terms.select("term_name", "start_date", "end_date")
+    out = terms.select("term_name", "start_date", "end_date", F.lit(False).alias("all_terms"))
     if with_all_terms:
-        out = out.unionByName(all_terms_option(terms.sparkSession, as_of))
+        out = out.unionByName(all_terms_option(terms.sparkSession, as_of)
+                              .withColumn("all_terms", F.lit(True)))
     return with_bounds(out, as_of)
 
 

@@ -38,23 +38,48 @@ def filter_member(facts: DataFrame, member: str) -> DataFrame:
     return facts.filter(F.col("member_name") == F.lit(member))
 
 
+TERM_KEY = ("term_name", "start_date", "end_date")
+
+
+def page_counts(terms: DataFrame, facts: DataFrame, member: str, as_of: str) -> DataFrame:
+    """Facts per term option and choice: of the whole chamber and of ``member``.
+
+    One pass over the facts answers the term list, the window and both share
+    tables of a member page.  The result has at most (terms + 1) x choices rows
+    and is checkpointed, so its several uses do not rescan the facts.
+    """
+    tagged = I.tag_intervals(facts.select("member_name", "choice", "vote_time"),
+                             I.term_intervals(terms, as_of, with_all_terms=True))
+    return (tagged.groupBy(*TERM_KEY, "all_terms", "choice")
+            .agg(F.count(F.lit(1)).alias("n_all"),
+                 F.count(F.when(F.col("member_name") == F.lit(member), 1)).alias("n_member"))
+            .checkpoint(eager=True))
+
+
+def _active_keys(counts: DataFrame) -> DataFrame:
+    return (counts.filter(~F.col("all_terms") & (F.col("n_member") > 0))
+            .select(*TERM_KEY).distinct())
+
+
 def member_active_terms(terms: DataFrame, facts: DataFrame, member: str,
-                        as_of: str = V.DEFAULT_AS_OF) -> DataFrame:
+                        as_of: str = V.DEFAULT_AS_OF, counts: DataFrame | None = None) -> DataFrame:
     """Model terms in which the member has at least one fact, repeats kept."""
-    hits = (I.tag_intervals(filter_member(facts, member).select("vote_time"),
-                            I.term_intervals(terms, as_of, with_all_terms=False))
-            .select("start_date", "end_date").distinct())
-    t = terms.select("term_name", "start_date", "end_date")
+    if counts is None:
+        counts = page_counts(terms, facts, member, as_of)
+    hits = _active_keys(counts)
+    t = terms.select(*TERM_KEY)
     cond = (t["start_date"].eqNullSafe(hits["start_date"])
             & t["end_date"].eqNullSafe(hits["end_date"]))
-    return t.join(hits, cond, "left_semi")
+    return t.join(F.broadcast(hits), cond, "left_semi")
 
 
 def term_options(terms: DataFrame, facts: DataFrame, member: str,
-                 as_of: str = V.DEFAULT_AS_OF) -> DataFrame:
+                 as_of: str = V.DEFAULT_AS_OF, counts: DataFrame | None = None) -> DataFrame:
     """The member's distinct active terms plus the all-time option."""
-    active = member_active_terms(terms, facts, member, as_of)
-    return active.unionByName(I.all_terms_option(facts.sparkSession, as_of)).distinct()
+    if counts is None:
+        counts = page_counts(terms, facts, member, as_of)
+    return (_active_keys(counts)
+            .unionByName(I.all_terms_option(facts.sparkSession, as_of)).distinct())
 
 
 def term_window(options: DataFrame, term: str, as_of: str) -> DataFrame:
@@ -65,11 +90,10 @@ def term_window(options: DataFrame, term: str, as_of: str) -> DataFrame:
     chosen = I.with_bounds(options.filter(F.col("term_name") == F.lit(term)), as_of)
     agg = chosen.agg(F.count(F.lit(1)).alias("_n"), F.min("lo").alias("lo"),
                      F.min("hi").alias("hi"))
-    return agg.filter(F.col("_n") > 0).select(
-        F.when(F.col("_n") > 1,
-               F.raise_error(F.lit(f"term option named '{term}' is not unique")))
-        .otherwise(F.col("lo")).cast("timestamp_ntz").alias("lo"),
-        "hi")
+    # A filter, unlike a projected column, is never pruned away, so the check stays.
+    unique = F.when(F.col("_n") > 1, F.raise_error(
+        F.lit(f"term option named '{term}' is not unique"))).otherwise(F.lit(True))
+    return agg.filter(F.col("_n") > 0).filter(unique).select("lo", "hi")
 
 
 def in_window(facts: DataFrame, window: DataFrame) -> DataFrame:
@@ -80,8 +104,8 @@ def in_window(facts: DataFrame, window: DataFrame) -> DataFrame:
 
 
 def page_window(terms: DataFrame, facts: DataFrame, member: str, term: str,
-                as_of: str) -> DataFrame:
-    return term_window(term_options(terms, facts, member, as_of), term, as_of)
+                as_of: str, counts: DataFrame | None = None) -> DataFrame:
+    return term_window(term_options(terms, facts, member, as_of, counts), term, as_of)
 
 
 def filter_term_window(terms: DataFrame, facts: DataFrame, member: str = V.DEFAULT_MEMBER,
@@ -125,38 +149,46 @@ def search_history(history: DataFrame, text: str) -> DataFrame:
     return search_rows(history, text, ["choice", "question", "subject", "outcome", "vote_link"])
 
 
-def _shares(rows: DataFrame, label: Column) -> DataFrame:
-    counts = rows.groupBy("choice").agg(F.count(F.lit(1)).alias("_n"))
+def _page_parts(terms: DataFrame, facts: DataFrame, member: str, term: str, as_of: str):
+    counts = page_counts(terms, facts, member, as_of)
+    window = page_window(terms, facts, member, term, as_of, counts)
+    options = term_options(terms, facts, member, as_of, counts).filter(
+        F.col("term_name") == F.lit(term))
+    # The counts of the chosen option: same name and dates as the option row.
+    chosen = counts.join(F.broadcast(options), [counts[c].eqNullSafe(options[c]) for c in TERM_KEY],
+                         "left_semi")
+    # Joining the one-row window keeps the failure for an ambiguous term name in the plan.
+    return chosen.crossJoin(F.broadcast(window.select(F.lit(1).alias("_one")))).drop("_one")
+
+
+def _share_rows(chosen: DataFrame, n: str, label) -> DataFrame:
     total = Window.partitionBy("member_name")
-    return (counts.withColumn("member_name", label)
+    return (chosen.filter(F.col(n) > 0)
+            .groupBy("choice").agg(F.sum(n).alias("_n"))
+            .withColumn("member_name", label)
             .select("member_name", "choice",
                     (F.col("_n") / F.sum("_n").over(total)).cast("double").alias("share")))
 
 
 def member_choice_share(terms: DataFrame, facts: DataFrame, member: str = V.DEFAULT_MEMBER,
-                        term: str = V.ALL_TERMS, as_of: str = V.DEFAULT_AS_OF,
-                        window: DataFrame | None = None) -> DataFrame:
+                        term: str = V.ALL_TERMS, as_of: str = V.DEFAULT_AS_OF) -> DataFrame:
     """Share of each choice among the member's facts in the term window."""
-    if window is None:
-        window = page_window(terms, facts, member, term, as_of)
-    return _shares(in_window(filter_member(facts, member), window), F.lit(member))
+    return _share_rows(_page_parts(terms, facts, member, term, as_of), "n_member", F.lit(member))
 
 
 def chamber_choice_share(terms: DataFrame, facts: DataFrame, member: str = V.DEFAULT_MEMBER,
-                         term: str = V.ALL_TERMS, as_of: str = V.DEFAULT_AS_OF,
-                         window: DataFrame | None = None) -> DataFrame:
+                         term: str = V.ALL_TERMS, as_of: str = V.DEFAULT_AS_OF) -> DataFrame:
     """Share of each choice among all facts in the window, labelled as the average."""
-    if window is None:
-        window = page_window(terms, facts, member, term, as_of)
-    return _shares(in_window(facts, window), F.lit(V.CHAMBER_LABEL))
+    return _share_rows(_page_parts(terms, facts, member, term, as_of), "n_all",
+                       F.lit(V.CHAMBER_LABEL))
 
 
 def member_vs_chamber(terms: DataFrame, facts: DataFrame, member: str = V.DEFAULT_MEMBER,
                       term: str = V.ALL_TERMS, as_of: str = V.DEFAULT_AS_OF) -> DataFrame:
     """The member's choice shares beside the chamber's, over the same window."""
-    window = page_window(terms, facts, member, term, as_of)
-    mine = member_choice_share(terms, facts, member, term, as_of, window)
-    chamber = chamber_choice_share(terms, facts, member, term, as_of, window)
+    chosen = _page_parts(terms, facts, member, term, as_of)
+    mine = _share_rows(chosen, "n_member", F.lit(member))
+    chamber = _share_rows(chosen, "n_all", F.lit(V.CHAMBER_LABEL))
     return mine.unionByName(chamber).distinct()
 
 

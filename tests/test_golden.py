@@ -104,3 +104,13 @@ def test_bulk_matches_single_pages(world):
             part = everyone.filter((everyone.member == member) & (everyone.term_name == opt.term_name))
             assert bag(tuple(r) for r in part.select("member_name", "choice", "share").collect()) == \
                 bag(tuple(r) for r in single.collect())
+
+
+def test_two_terms_with_one_name_fail(spark, world):
+    _, facts = world
+    terms = spark.createDataFrame(
+        [("8", "Same", "2016-11-14", "2020-11-13"), ("9", "Same", "2020-11-13", "")],
+        "term_id STRING, term_name STRING, start_date STRING, end_date STRING")
+    from rollcall.operators import models as M
+    with pytest.raises(Exception, match="not unique"):
+        reports.member_vs_chamber(M.model_terms(terms), facts, "Ona Alfa", "Same", AS_OF).collect()
