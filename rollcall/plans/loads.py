@@ -262,18 +262,22 @@ def written_frame(spark: SparkSession, rows: list[Written], with_status: bool =
 
 
 def publish_models(store: TableStore) -> list[Written]:
-    """Register the four models as temporary views over the current raw tables."""
+    """Register the four models as temporary views over the current raw tables.
+
+    The views are registered again after every later write to the store, so a
+    refreshed raw table shows through them.
+    """
     from rollcall.operators import models as M
 
     views = {
-        "terms": M.model_terms(store.read("raw_terms")),
-        "members": M.model_members(store.read("raw_members")),
-        "votes": M.model_votes(store.read("raw_votes")),
-        "ballots": M.model_ballots(store.read("raw_ballots"), store.read("raw_votes")),
+        "terms": lambda s: M.model_terms(s.read("raw_terms")),
+        "members": lambda s: M.model_members(s.read("raw_members")),
+        "votes": lambda s: M.model_votes(s.read("raw_votes")),
+        "ballots": lambda s: M.model_ballots(s.read("raw_ballots"), s.read("raw_votes")),
     }
     out = []
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
+    for name, build in views.items():
+        store.publish(name, build)
         out.append(Written(name, "view", store.spark.table(name).count()))
     return out
 

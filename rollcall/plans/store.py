@@ -48,6 +48,17 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        # Views published over this store: name -> function of the store giving its rows.
+        self.views: dict = {}
+
+    def publish(self, name: str, build) -> None:
+        """Register ``build(store)`` as temporary view ``name``, re-registered on every write."""
+        self.views[name] = build
+        build(self).createOrReplaceTempView(name)
+
+    def _republish(self) -> None:
+        for name, build in self.views.items():
+            build(self).createOrReplaceTempView(name)
 
     # -- listing -------------------------------------------------------------
 
@@ -124,6 +135,7 @@ class TableStore:
                     if isinstance(schema, str) else schema)
             cols = [df[f.name].cast(f.dataType).alias(f.name) for f in want.fields]
         df.select(*cols).write.mode("errorifexists").parquet(path)
+        self._republish()
         return path
 
     def replace(self, name: str, df: DataFrame) -> int:

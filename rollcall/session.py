@@ -11,13 +11,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: exact UTC-free timestamps, ANSI casts and AQE.
+# Settings the jobs rely on: UTC session time, ANSI casts, adaptive execution.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Stream-stream joins keep every row in state; RocksDB keeps it off the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

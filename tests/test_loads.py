@@ -151,3 +151,11 @@ def test_stream_in_many_batches_equals_batch_load(spark, small_dir, tmp_path):
     # Restarting the drained stream emits nothing new.
     stream.run(str(src), f"{t.root}/checkpoint", max_files_per_trigger=1, file_glob="feed-*.parquet")
     assert t.read("raw_votes").groupBy("row_id").count().filter("count > 1").count() == 0
+
+
+def test_published_views_show_refreshed_tables(spark, small_dir):
+    s = store(spark, small_dir)
+    counts = {w.table_name: w.n_rows for w in loads.publish_models(s)}
+    assert counts["terms"] == read_table(spark, small_dir, "raw_terms").count()
+    s.replace("raw_terms", s.read("raw_terms").limit(2))
+    assert spark.table("terms").count() == 2
