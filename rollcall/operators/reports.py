@@ -97,8 +97,21 @@ def term_window(options: DataFrame, term: str, as_of: str) -> DataFrame:
 
 
 def in_window(facts: DataFrame, window: DataFrame) -> DataFrame:
-    """Facts with ``lo <= vote_time <= hi`` for the one-row window."""
+    """Facts with ``lo <= vote_time <= hi`` for the one-row window.
+
+    Facts stored with a ``vote_year`` partition column (see
+    ``export_report_tables``) are filtered with literal bounds instead, read
+    from the one-row window, so the scan only opens the window's years.
+    """
     ts = F.col("vote_time")
+    if "vote_year" in facts.columns:
+        bounds = window.first()
+        if bounds is None:
+            return facts.limit(0)
+        lo, hi = bounds["lo"], bounds["hi"]
+        return facts.filter(F.col("vote_year").between(lo.year, hi.year)
+                            & (ts >= F.lit(lo).cast("timestamp_ntz"))
+                            & (ts <= F.lit(hi).cast("timestamp_ntz")))
     inside = (ts >= F.col("lo")) & (ts <= F.col("hi"))
     return facts.join(F.broadcast(window), inside, "inner").drop("lo", "hi")
 

@@ -283,17 +283,28 @@ def publish_models(store: TableStore) -> list[Written]:
 
 
 def export_report_tables(store: TableStore) -> list[Written]:
-    """Store the fact table and three models once, for the reports to read."""
+    """Store the fact table and three models once, for the reports to read.
+
+    Facts and votes are partitioned by the year of the vote, so a report that
+    adds a year predicate for its term window reads only those years.
+    """
     from rollcall.operators import models as M
 
+    year = {"vote_year": F.year("vote_time")}
     tables = {
-        "facts": M.ballot_facts(store.read("raw_ballots"), store.read("raw_votes")),
-        "votes": M.model_votes(store.read("raw_votes")),
-        "terms": M.model_terms(store.read("raw_terms")),
-        "members": M.model_members(store.read("raw_members")),
+        "facts": (M.ballot_facts(store.read("raw_ballots"), store.read("raw_votes"))
+                  .withColumns(year), ["vote_year"]),
+        "votes": (M.model_votes(store.read("raw_votes")).withColumns(year), ["vote_year"]),
+        "terms": (M.model_terms(store.read("raw_terms")), None),
+        "members": (M.model_members(store.read("raw_members")), None),
     }
-    return [Written(name, "replace", store.replace(f"report_{name}", df))
-            for name, df in tables.items()]
+    return [Written(name, "replace", store.replace(f"report_{name}", df, parts))
+            for name, (df, parts) in tables.items()]
+
+
+def read_report_facts(store: TableStore) -> DataFrame:
+    """The stored fact table, with its ``vote_year`` partition column."""
+    return store.read("report_facts")
 
 
 def full_refresh_run(store: TableStore, feed: DataFrame, work: str) -> list[Written]:

@@ -126,7 +126,8 @@ class TableStore:
         seq = (segs[-1][0] + 1) if segs else 1
         return f"{self.root}/{name}/{seq:06d}-{kind}"
 
-    def _write(self, name: str, df: DataFrame, kind: str) -> str:
+    def _write(self, name: str, df: DataFrame, kind: str,
+               partition_by: list[str] | None = None) -> str:
         path = self._next_path(name, kind)
         cols = df.columns
         schema = self.schema(name)
@@ -134,13 +135,16 @@ class TableStore:
             want = (self.spark.createDataFrame([], schema).schema
                     if isinstance(schema, str) else schema)
             cols = [df[f.name].cast(f.dataType).alias(f.name) for f in want.fields]
-        df.select(*cols).write.mode("errorifexists").parquet(path)
+        writer = df.select(*cols).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         self._republish()
         return path
 
-    def replace(self, name: str, df: DataFrame) -> int:
+    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Make ``df`` the whole table; returns its row count."""
-        path = self._write(name, df, "base")
+        path = self._write(name, df, "base", partition_by)
         return self.spark.read.parquet(path).count()
 
     def append(self, name: str, df: DataFrame) -> int:

@@ -159,3 +159,33 @@ def test_published_views_show_refreshed_tables(spark, small_dir):
     assert counts["terms"] == read_table(spark, small_dir, "raw_terms").count()
     s.replace("raw_terms", s.read("raw_terms").limit(2))
     assert spark.table("terms").count() == 2
+
+
+def test_exported_report_tables_read_back_whole(spark, small_dir):
+    from rollcall.operators import models
+    s = store(spark, small_dir)
+    written = {w.table_name: w.n_rows for w in loads.export_report_tables(s)}
+    facts = models.ballot_facts(read_table(spark, small_dir, "raw_ballots"),
+                                read_table(spark, small_dir, "raw_votes"))
+    assert written["facts"] == facts.count()
+    back = loads.read_report_facts(s).drop("vote_year")
+    assert rows(back.select(*facts.columns)) == rows(facts)
+
+
+def test_history_from_year_partitioned_facts_prunes_and_agrees(spark, small_dir, capsys):
+    from rollcall import jobs
+    from rollcall.operators import models, reports
+    s = store(spark, small_dir)
+    loads.export_report_tables(s)
+    stored_facts = loads.read_report_facts(s)
+    terms = models.model_terms(read_table(spark, small_dir, "raw_terms"))
+    term = sorted(r.term_name for r in reports.term_options(
+        terms, jobs.ballot_facts(spark, small_dir), "Aistė Vėjelytė").collect())[0]
+    pruned = reports.member_vote_history(terms, stored_facts, "Aistė Vėjelytė", term)
+    plain = reports.member_vote_history(terms, jobs.ballot_facts(spark, small_dir),
+                                        "Aistė Vėjelytė", term)
+    assert rows(pruned) == rows(plain)
+    window = reports.page_window(terms, stored_facts, "Aistė Vėjelytė", term, "2027-01-01")
+    capsys.readouterr()
+    reports.in_window(stored_facts, window).explain()
+    assert "PartitionFilters: [isnotnull(vote_year" in capsys.readouterr().out
