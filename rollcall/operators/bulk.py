@@ -137,3 +137,109 @@ def all_member_histories(facts: DataFrame, terms: DataFrame,
     rows = history_rows(tagged, "member_name", "term_name")
     out = numbered(rows, ["member_name", "term_name"], history_order())
     return out.select("member_name", "term_name", "position", *HISTORY_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests.
+
+def _tagged_ctes(as_of: str) -> str:
+    from rollcall.operators.models import FACTS_CTE, MODEL_TERMS_SQL
+    a = f"CAST('{as_of}' AS DATE)"
+    return f"""{FACTS_CTE},
+terms AS ({MODEL_TERMS_SQL}),
+options AS (
+  SELECT term_name, start_date, end_date, FALSE AS all_terms,
+         CAST(start_date AS TIMESTAMP) AS lo,
+         CAST(COALESCE(end_date, {a} + 1) AS TIMESTAMP) AS hi
+  FROM terms
+  UNION ALL
+  SELECT 'Visos', DATE '1970-01-01', {a} + 1, TRUE,
+         TIMESTAMP '1970-01-01 00:00:00', CAST({a} + 1 AS TIMESTAMP)),
+tagged AS (
+  SELECT f.*, o.term_name, o.start_date, o.end_date, o.all_terms
+  FROM facts f JOIN options o ON f.vote_time BETWEEN o.lo AND o.hi)"""
+
+
+HISTORY_ORDER_SQL = ("vote_time DESC NULLS LAST, vote_id ASC NULLS LAST, question ASC NULLS LAST, "
+                     "subject ASC NULLS LAST, choice ASC NULLS LAST")
+
+
+def member_term_choice_counts_sql(as_of: str = V.DEFAULT_AS_OF) -> str:
+    return f"""WITH {_tagged_ctes(as_of)}
+SELECT member_name, term_name, choice, count(*) AS n FROM tagged GROUP BY ALL"""
+
+
+def chamber_share_by_term_sql(as_of: str = V.DEFAULT_AS_OF) -> str:
+    return f"""WITH {_tagged_ctes(as_of)}
+SELECT term_name, choice, CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY term_name) AS share
+FROM tagged GROUP BY term_name, choice"""
+
+
+def member_participation_sql(as_of: str = V.DEFAULT_AS_OF) -> str:
+    return f"""WITH {_tagged_ctes(as_of)}
+SELECT member_name, term_name, count(*) AS n_ballots,
+       count(*) FILTER (WHERE choice = 'Nebalsavo') AS n_not_voted,
+       CAST(count(*) - count(*) FILTER (WHERE choice = 'Nebalsavo') AS DOUBLE) / count(*) AS voted_share
+FROM tagged WHERE member_name IS NOT NULL GROUP BY member_name, term_name"""
+
+
+def all_member_active_terms_sql(as_of: str = V.DEFAULT_AS_OF) -> str:
+    return f"""WITH {_tagged_ctes(as_of)}
+SELECT DISTINCT member_name, term_name, start_date, end_date
+FROM tagged WHERE NOT all_terms AND member_name IS NOT NULL"""
+
+
+def all_members_vs_chamber_sql(as_of: str = V.DEFAULT_AS_OF) -> str:
+    return f"""WITH {_tagged_ctes(as_of)},
+counts AS (SELECT member_name, term_name, start_date, end_date, all_terms, choice, count(*) AS n
+           FROM tagged GROUP BY ALL),
+members AS (SELECT DISTINCT member_name FROM facts WHERE member_name IS NOT NULL),
+opts AS (
+  SELECT DISTINCT member_name, term_name, start_date, end_date, all_terms FROM counts
+  WHERE member_name IS NOT NULL AND NOT all_terms
+  UNION
+  SELECT member_name, 'Visos', DATE '1970-01-01', CAST('{as_of}' AS DATE) + 1, TRUE FROM members),
+mine AS (
+  SELECT member_name AS member, term_name, member_name, choice,
+         CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY member_name, term_name, start_date, end_date, all_terms) AS share
+  FROM counts WHERE member_name IS NOT NULL),
+chamber AS (
+  SELECT term_name, start_date, end_date, all_terms, choice,
+         CAST(sum(n) AS DOUBLE) / sum(sum(n)) OVER (PARTITION BY term_name, start_date, end_date, all_terms) AS share
+  FROM counts GROUP BY term_name, start_date, end_date, all_terms, choice)
+SELECT * FROM mine
+UNION
+SELECT o.member_name, o.term_name, 'Vidurkis', c.choice, c.share
+FROM opts o JOIN chamber c
+  ON o.term_name = c.term_name AND o.start_date = c.start_date
+ AND o.end_date IS NOT DISTINCT FROM c.end_date AND o.all_terms = c.all_terms"""
+
+
+def all_history_first_pages_sql(as_of: str = V.DEFAULT_AS_OF, size: int = V.HISTORY_PAGE_SIZE) -> str:
+    return f"""WITH {_tagged_ctes(as_of)},
+numbered AS (
+  SELECT member_name,
+         CAST(row_number() OVER (PARTITION BY member_name ORDER BY {HISTORY_ORDER_SQL}) AS INTEGER) AS position,
+         choice, question, subject, outcome, vote_time, score, '/balsavimai/' || vote_id AS vote_link
+  FROM tagged WHERE all_terms AND member_name IS NOT NULL)
+SELECT * FROM numbered WHERE position <= {size}"""
+
+
+def all_member_histories_sql(as_of: str = V.DEFAULT_AS_OF) -> str:
+    return f"""WITH {_tagged_ctes(as_of)}
+SELECT member_name, term_name,
+       CAST(row_number() OVER (PARTITION BY member_name, term_name ORDER BY {HISTORY_ORDER_SQL}) AS INTEGER) AS position,
+       choice, question, subject, outcome, vote_time, score, '/balsavimai/' || vote_id AS vote_link
+FROM tagged WHERE member_name IS NOT NULL"""
+
+
+def faction_vote_breakdown_sql() -> str:
+    from rollcall.operators.models import MODEL_BALLOTS_SQL
+    return f"""WITH ballots AS ({MODEL_BALLOTS_SQL})
+SELECT parent_id, vote_id, faction, count(*) AS n,
+       count(*) FILTER (WHERE choice = 'Už') AS n_for,
+       count(*) FILTER (WHERE choice = 'Prieš') AS n_against,
+       count(*) FILTER (WHERE choice = 'Susilaikė') AS n_abstained,
+       count(*) FILTER (WHERE choice IS NULL) AS n_not_voted,
+       count(*) FILTER (WHERE choice IS NOT NULL AND choice NOT IN ('Už', 'Prieš', 'Susilaikė')) AS n_other
+FROM ballots GROUP BY parent_id, vote_id, faction"""

@@ -316,3 +316,29 @@ VOTE_LINKS_SQL = "SELECT vote_id, '/balsavimai/' || vote_id AS vote_link FROM ra
 def choice_counts_sql() -> str:
     from rollcall.operators.models import FACTS_CTE
     return f"WITH {FACTS_CTE} SELECT member_name, choice, count(*) AS n FROM facts GROUP BY ALL"
+
+
+def filter_member_sql(member=V.DEFAULT_MEMBER) -> str:
+    from rollcall.operators.models import FACTS_CTE
+    return f"WITH {FACTS_CTE} SELECT * FROM facts WHERE member_name = {sql_text(member)}"
+
+
+def history_page_sql(member=V.DEFAULT_MEMBER, term=V.ALL_TERMS, as_of=V.DEFAULT_AS_OF,
+                     page: int = 0, size: int = V.HISTORY_PAGE_SIZE) -> str:
+    return (f"SELECT * FROM ({member_vote_history_sql(member, term, as_of)}) "
+            f"WHERE position > {page * size} AND position <= {(page + 1) * size}")
+
+
+def search_history_sql(text: str, member=V.DEFAULT_MEMBER, term=V.ALL_TERMS,
+                       as_of=V.DEFAULT_AS_OF) -> str:
+    t = sql_text(text)
+    cond = " OR ".join(f"coalesce(contains(lower({c}), lower({t})), FALSE)"
+                       for c in ("choice", "question", "subject", "outcome", "vote_link"))
+    return f"SELECT * FROM ({member_vote_history_sql(member, term, as_of)}) WHERE {cond}"
+
+
+def search_directory_sql(text: str) -> str:
+    t = sql_text(text)
+    cond = " OR ".join(f"coalesce(contains(lower({c}), lower({t})), FALSE)"
+                       for c in ("member_id", "member_name", "link"))
+    return f"SELECT * FROM ({MEMBER_DIRECTORY_SQL}) WHERE {cond}"

@@ -342,3 +342,8 @@ def fetch_into_feed(store: TableStore, keys: DataFrame, transport, parallelism:
     return store.spark.read.schema(
         "doc_id BIGINT, endpoint STRING, request_key STRING, fetched_at TIMESTAMP_NTZ, "
         "http_status INT, body STRING").parquet(path)
+
+
+HIGH_WATER_MARK_SQL = """
+SELECT coalesce(max(start_time), TIMESTAMP '1970-01-01 00:00:00') AS mark FROM raw_sittings
+"""

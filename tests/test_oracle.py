@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from rollcall import jobs
-from rollcall.operators import models, quality, reports
+from rollcall.operators import bulk, models, quality, reports
+from rollcall.plans import loads
 from tests.conftest import duck
 from tests.helpers import bag
 
@@ -33,6 +34,21 @@ CASES = {
     "vote_links": (jobs.vote_links, reports.VOTE_LINKS_SQL),
     "choice_counts": (jobs.choice_counts, reports.choice_counts_sql()),
     "stream_ballot_facts": (jobs.stream_ballot_facts, models.BALLOT_FACTS_SQL),
+    "filter_member": (jobs.filter_member, reports.filter_member_sql()),
+    "history_page": (jobs.history_page, reports.history_page_sql()),
+    "search_history": (jobs.search_history, reports.search_history_sql(jobs.HISTORY_SEARCH_TEXT)),
+    "search_directory": (jobs.search_directory,
+                         reports.search_directory_sql(jobs.DIRECTORY_SEARCH_TEXT)),
+    "high_water_mark": (jobs.high_water_mark, loads.HIGH_WATER_MARK_SQL),
+    "member_term_choice_counts": (jobs.member_term_choice_counts,
+                                  bulk.member_term_choice_counts_sql()),
+    "chamber_share_by_term": (jobs.chamber_share_by_term, bulk.chamber_share_by_term_sql()),
+    "member_participation": (jobs.member_participation, bulk.member_participation_sql()),
+    "all_member_active_terms": (jobs.all_member_active_terms, bulk.all_member_active_terms_sql()),
+    "all_members_vs_chamber": (jobs.all_members_vs_chamber, bulk.all_members_vs_chamber_sql()),
+    "all_history_first_pages": (jobs.all_history_first_pages, bulk.all_history_first_pages_sql()),
+    "all_member_histories": (jobs.all_member_histories, bulk.all_member_histories_sql()),
+    "faction_vote_breakdown": (jobs.faction_vote_breakdown, bulk.faction_vote_breakdown_sql()),
 }
 
 
