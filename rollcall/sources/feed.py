@@ -47,18 +47,30 @@ def body_digest(body: Column | str = "body") -> Column:
     return F.sha2(b, 256)
 
 
+def _pick(by_first: bool):
+    """Aggregate giving the doc_id of the earliest (or latest) fetch of a group."""
+    order = F.struct("fetched_at", "doc_id")
+    pick = F.min_by if by_first else F.max_by
+    return pick("doc_id", order).alias("_picked")
+
+
 def validate_feed_documents(feed: DataFrame) -> DataFrame:
     """Status and repeat flag of every fetched document.
 
     A repeat is an earlier fetch of the same endpoint and key (NULL keys equal)
-    with a byte-identical body.
+    with a byte-identical body.  The earliest fetch of each group is found by a
+    partial aggregate and matched back on the unique ``doc_id``, so a group of
+    many identical fetches never gathers in one task.
     """
     narrow = feed.select("doc_id", "endpoint", "request_key", "fetched_at",
                          document_status().alias("status"),
                          body_digest().alias("_digest"))
-    earlier = Window.partitionBy("endpoint", "request_key", "_digest").orderBy("fetched_at", "doc_id")
-    return narrow.select("doc_id", "endpoint", "request_key", "status",
-                         (F.row_number().over(earlier) > 1).alias("is_repeat"))
+    firsts = (narrow.groupBy("endpoint", "request_key", "_digest")
+              .agg(_pick(by_first=True)).select(F.col("_picked").alias("doc_id"),
+                                                     F.lit(True).alias("_first")))
+    return (narrow.join(firsts, "doc_id", "left")
+            .select("doc_id", "endpoint", "request_key", "status",
+                    F.col("_first").isNull().alias("is_repeat")))
 
 
 def land_feed_documents(feed: DataFrame) -> DataFrame:
@@ -66,15 +78,18 @@ def land_feed_documents(feed: DataFrame) -> DataFrame:
 
     Keyed documents: the usable fetch with the latest ``fetched_at`` (then the
     larger ``doc_id``) per endpoint and key.  Root lists (NULL key): the same,
-    per endpoint and distinct body, so every distinct list is kept once.
+    per endpoint and distinct body, so every distinct list is kept once.  The
+    choice is a partial aggregate over narrow columns; the documents themselves
+    are then selected by their unique ``doc_id``.
     """
     usable = feed.filter(document_status() == "ok")
     root_body = F.when(F.col("request_key").isNull(), body_digest())
-    latest = Window.partitionBy("endpoint", "request_key", "_root").orderBy(
-        F.col("fetched_at").desc(), F.col("doc_id").desc())
-    return (usable.withColumn("_root", root_body)
-            .withColumn("_rank", F.row_number().over(latest))
-            .filter(F.col("_rank") == 1)
+    chosen = (usable.select("doc_id", "endpoint", "request_key", "fetched_at",
+                            root_body.alias("_root"))
+              .groupBy("endpoint", "request_key", "_root")
+              .agg(_pick(by_first=False))
+              .select(F.col("_picked").alias("doc_id")))
+    return (feed.join(chosen, "doc_id", "left_semi")
             .select("doc_id", "endpoint", "request_key", "fetched_at", "body"))
 
 
