@@ -2,8 +2,9 @@
 
 Each micro-batch is handled with ``foreachBatch``:
 
-1. The batch's documents are stored under ``received/batch=<id>``, replacing
-   that folder on a replay of the same batch.
+1. The batch's documents are stored under ``received/batch=<id>/attempt=<uuid>``.
+   A replayed batch writes a new attempt; readers drop the repeats by key, so
+   nothing is ever overwritten or deleted.
 2. The sittings the batch can complete are found: sittings whose entry or
    proceedings arrived now, and sittings holding a vote whose result arrived
    now (through a small index of (sitting, vote) pairs kept from parsed
@@ -21,6 +22,8 @@ the same rows as one batch load over all documents.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,17 +53,21 @@ class VoteStream:
     def _keys(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if is_small(df, loads.MAX_BROADCAST_KEYS) else df
 
+    def _folder(self, kind: str, batch_id: int, attempt: str) -> str:
+        return f"{self.state}/{kind}/batch={batch_id}/attempt={attempt}"
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        batch.write.mode("overwrite").parquet(f"{self.state}/received/batch={batch_id}")
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(self._folder("received", batch_id, attempt))
         new = spark.read.schema(RAW_SCHEMAS["feed_docs"]).parquet(
-            f"{self.state}/received/batch={batch_id}")
-        received = self._read_all("received", RAW_SCHEMAS["feed_docs"])
+            self._folder("received", batch_id, attempt))
+        received = self._read_all("received", RAW_SCHEMAS["feed_docs"]).dropDuplicates(["doc_id"])
 
         new_usable = new.filter(FD.document_status() == "ok")
         index_rows = X.extract_agenda_votes(new_usable).select("sitting_id", "vote_id").distinct()
-        index_rows.write.mode("overwrite").parquet(f"{self.state}/index/batch={batch_id}")
-        index = self._read_all("index", INDEX_SCHEMA)
+        index_rows.write.mode("errorifexists").parquet(self._folder("index", batch_id, attempt))
+        index = self._read_all("index", INDEX_SCHEMA).distinct()
 
         key = F.col("request_key")
         touched_sittings = (
@@ -82,12 +89,12 @@ class VoteStream:
                                .join(self._keys(touched_votes), "request_key", "left_semi")))
         landed = FD.land_feed_documents(wanted)
         votes, ballots = loads.plan_vote_load(self.store, landed, self.since, wait_for_results=True)
-        staging = f"{self.state}/staging/batch={batch_id}"
-        votes.write.mode("overwrite").parquet(f"{staging}/votes")
-        ballots.write.mode("overwrite").parquet(f"{staging}/ballots")
+        staging = self._folder("staging", batch_id, attempt)
+        votes.write.mode("errorifexists").parquet(f"{staging}/votes")
+        ballots.write.mode("errorifexists").parquet(f"{staging}/ballots")
         load = loads.VoteLoad.from_staging(self.store, self.since, staging)
         load.run()
-        load.votes.write.mode("overwrite").parquet(f"{self.state}/emitted/batch={batch_id}")
+        load.votes.write.mode("errorifexists").parquet(self._folder("emitted", batch_id, attempt))
 
     def emitted(self) -> DataFrame:
         """Every vote row the stream has emitted, once each."""
