@@ -140,7 +140,7 @@ def all_member_histories(facts: DataFrame, terms: DataFrame,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB), used by the tests.
+# SQL stating the expected rows (DuckDB), used by the tests.
 
 def _tagged_ctes(as_of: str) -> str:
     from rollcall.operators.models import FACTS_CTE, MODEL_TERMS_SQL

@@ -230,7 +230,7 @@ def choice_counts(facts: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the default parameters, used by the tests.
+# SQL stating the expected rows (DuckDB) for the default parameters, used by the tests.
 
 def sql_text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"

@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals DuckDB over the same tables."""
+"""Every query with SQL stating its expected rows equals DuckDB over the same tables."""
 
 from __future__ import annotations
 
