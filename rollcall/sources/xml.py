@@ -56,9 +56,21 @@ def parse(docs: DataFrame, endpoint: str, schema: str, *keep: str) -> DataFrame:
             .select(*keep, F.from_xml("body", schema, XML_OPTIONS).alias("x")))
 
 
+def xml_records(docs: DataFrame, endpoint: str, schema: str, path: str, *keep: str) -> DataFrame:
+    """One row per element at ``path`` (a repeatable child declared as an array).
+
+    ``path`` names the array inside the parsed document, for example
+    ``SeimoKadencija``; each element comes back as the struct column ``r``,
+    beside the ``keep`` columns of its document.  A missing or empty list
+    gives no rows.
+    """
+    return (parse(docs, endpoint, schema, *keep)
+            .select(*[F.col(k) for k in keep], F.explode(f"x.{path}").alias("r")))
+
+
 def extract_terms(docs: DataFrame) -> DataFrame:
     """One row per term element of the term lists; dates stay text."""
-    t = parse(docs, "terms", TERMS_SCHEMA).select(F.explode("x.SeimoKadencija").alias("t"))
+    t = xml_records(docs, "terms", TERMS_SCHEMA, "SeimoKadencija").withColumnRenamed("r", "t")
     return t.select(F.col("t._kadencijos_id").alias("term_id"),
                     F.col("t._pavadinimas").alias("term_name"),
                     F.col("t._data_nuo").alias("start_date"),
