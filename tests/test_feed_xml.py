@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from rollcall.sources import feed as FD
 from rollcall.sources import xml as X
