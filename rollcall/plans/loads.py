@@ -201,11 +201,19 @@ class VoteLoad:
         return cls(store, since, staging)
 
     def _missing(self, table: str, rows: DataFrame, link: str, keys: DataFrame) -> DataFrame:
-        """Staged rows whose row id is not stored yet; only related stored rows are read."""
+        """Staged rows whose row id is not stored yet.
+
+        Rows of this load can only be stored already if an earlier run of it
+        stopped before replacing the sittings, so only segments committed since
+        the newest sittings segment are read, not the whole table.
+        """
+        paths = self.store.paths_committed_after(table, "raw_sittings")
+        if not paths:
+            return rows
         if is_small(keys, MAX_BROADCAST_KEYS):
             keys = F.broadcast(keys)
-        stored = (self.store.read(table).select(link, "row_id")
-                  .join(keys, link, "left_semi").select("row_id"))
+        stored = (self.store.spark.read.schema(self.store.schema(table)).parquet(*paths)
+                  .select(link, "row_id").join(keys, link, "left_semi").select("row_id"))
         return rows.join(stored, "row_id", "left_anti")
 
     def append_ballots(self) -> Written:
