@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions import vocabulary as V
-from rollcall.operators import bulk, models, quality, reports
+from rollcall.operators import bulk, factions, models, quality, reports
 from rollcall.plans import loads
 from rollcall.plans.store import TableStore
 from rollcall.sources import feed, xml
@@ -190,6 +190,16 @@ def member_participation(spark: SparkSession, folder: str) -> DataFrame:
     return bulk.member_participation(_facts(spark, folder), _terms(spark, folder))
 
 
+def member_faction_history(spark: SparkSession, folder: str) -> DataFrame:
+    return factions.member_faction_history(read_table(spark, folder, "raw_ballots"),
+                                           read_table(spark, folder, "raw_votes"),
+                                           _terms(spark, folder))
+
+
+def faction_loyalty(spark: SparkSession, folder: str) -> DataFrame:
+    return factions.faction_loyalty(model_ballots(spark, folder))
+
+
 def all_member_histories(spark: SparkSession, folder: str) -> DataFrame:
     """Every member's numbered histories, stored partitioned by member for lookup."""
     hist = bulk.all_member_histories(_facts(spark, folder), _terms(spark, folder))
@@ -210,6 +220,10 @@ def _landed(spark: SparkSession, folder: str) -> DataFrame:
     return loads.land(_store(spark, folder), _feed(spark, folder))
 
 
+def vote_result_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return xml.vote_result_changes(_feed(spark, folder))
+
+
 def validate_feed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Status of every fetch; documents that are not 'ok' go to a quarantine table."""
     checked = stored(feed.validate_feed_documents(_feed(spark, folder)), new_work_folder(spark, "feed-status"))

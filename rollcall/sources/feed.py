@@ -7,14 +7,14 @@ is a well-formed XML document.  Well-formedness is checked in the JVM by
 ``from_xml`` in permissive mode (a corrupt record means the parser failed)
 plus a check that one root element opens and closes the document.
 
-Bodies are compared through their SHA-256 digest, so the windows that find
-repeats and the latest fetch shuffle a few narrow columns per document rather
-than the documents themselves wherever the body is not needed.
+Bodies are compared through their SHA-256 digest, and the aggregates that
+find repeats and latest fetches shuffle a few narrow columns per document
+rather than the documents themselves wherever the body is not needed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEED_COLUMNS = ("doc_id", "endpoint", "request_key", "fetched_at", "http_status", "body")
@@ -94,12 +94,17 @@ def land_feed_documents(feed: DataFrame) -> DataFrame:
 
 
 def latest_fetch(feed: DataFrame, endpoint: str) -> DataFrame:
-    """The latest fetch per key of ``endpoint``, usable or not."""
-    latest = Window.partitionBy("request_key").orderBy(
-        F.col("fetched_at").desc(), F.col("doc_id").desc())
-    return (feed.filter(F.col("endpoint") == endpoint)
-            .withColumn("_rank", F.row_number().over(latest))
-            .filter(F.col("_rank") == 1).drop("_rank"))
+    """The latest fetch per key of ``endpoint``, usable or not.
+
+    The latest ``doc_id`` of each key is a partial aggregate over two narrow
+    columns, so a key fetched very often never gathers in one task; the
+    documents are then selected by their unique ``doc_id``.
+    """
+    rows = feed.filter(F.col("endpoint") == endpoint)
+    chosen = (rows.select("doc_id", "request_key", "fetched_at")
+              .groupBy("request_key").agg(_pick(by_first=False))
+              .select(F.col("_picked").alias("doc_id")))
+    return rows.join(chosen, "doc_id", "left_semi")
 
 
 def quarantine_malformed(feed: DataFrame) -> DataFrame:

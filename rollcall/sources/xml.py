@@ -130,9 +130,12 @@ def extract_agenda_votes(docs: DataFrame) -> DataFrame:
         F.col("v.antraste").alias("heading"))
 
 
-def extract_vote_results(docs: DataFrame) -> DataFrame:
-    """One row per result document: tally and the ballots in document order."""
-    r = parse(docs, "vote_results", RESULTS_SCHEMA, F.col("request_key").alias("vote_id"))
+def extract_vote_results(docs: DataFrame, *keep: str) -> DataFrame:
+    """One row per result document: tally and the ballots in document order.
+
+    ``keep`` names document columns (such as ``fetched_at``) carried to the end.
+    """
+    r = parse(docs, "vote_results", RESULTS_SCHEMA, F.col("request_key").alias("vote_id"), *keep)
     tally = F.col("x.`SeimoNariųBalsavimas`.BendriBalsavimoRezultatai")
     listed = F.transform(
         F.col("x.`SeimoNariųBalsavimas`.IndividualusBalsavimoRezultatas"),
@@ -149,7 +152,45 @@ def extract_vote_results(docs: DataFrame) -> DataFrame:
         C.whole_number(tally["_už"]).alias("n_for"),
         C.whole_number(tally["_prieš"]).alias("n_against"),
         C.whole_number(tally["_susilaikė"]).alias("n_abstained"),
-        F.coalesce(listed, F.array().cast(BALLOT_TYPE)).alias("ballots"))
+        F.coalesce(listed, F.array().cast(BALLOT_TYPE)).alias("ballots"),
+        *keep)
+
+
+def vote_result_changes(feed: DataFrame) -> DataFrame:
+    """Votes whose usable result documents were fetched with different contents.
+
+    Loads take the latest usable fetch of a result, and a stream emits the
+    first one that completes its vote, so a result that changed between fetches
+    must be noticed.  Each usable fetch is parsed and reduced to digests of its
+    tally and of its whole content (tally and ordered ballots); fetches are
+    counted per (vote, tally, content), then per (vote, tally), then per vote,
+    each by partial aggregation over numeric buffers, so a vote fetched very
+    often never gathers in one task.  Only votes with more
+    than one content version are returned; ``tally_changed`` tells whether the
+    tally itself differs, not only the ballot lists.
+    """
+    from rollcall.sources.feed import document_status
+
+    usable = feed.filter((F.col("endpoint") == "vote_results") & (document_status() == "ok"))
+    parsed = extract_vote_results(usable, "fetched_at")
+    tally = F.struct("vote_time", "n_voted", "n_total", "n_for", "n_against", "n_abstained")
+    digests = parsed.select("vote_id", "fetched_at",
+                            F.sha2(F.to_json(tally), 256).alias("_tally"),
+                            F.sha2(F.to_json(F.struct(tally.alias("t"), "ballots")), 256)
+                            .alias("_content"))
+    versions = (digests.groupBy("vote_id", "_tally", "_content")
+                .agg(F.count(F.lit(1)).alias("_n"),
+                     F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last")))
+    tallies = (versions.groupBy("vote_id", "_tally")
+               .agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_versions"),
+                    F.min("_first").alias("_first"), F.max("_last").alias("_last")))
+    return (tallies.groupBy("vote_id")
+            .agg(F.sum("_n").alias("n_fetches"),
+                 F.sum("_versions").alias("n_versions"),
+                 (F.count(F.lit(1)) > 1).alias("tally_changed"),
+                 F.min("_first").alias("first_fetched_at"),
+                 F.max("_last").alias("last_fetched_at"))
+            .filter(F.col("n_versions") > 1))
 
 
 def split_child_table(results: DataFrame) -> DataFrame:

@@ -190,3 +190,55 @@ def test_normalized_names_are_ascii(spark):
     clash = spark.createDataFrame([(1, 2)], "`_už` INT, `uz` INT")
     with pytest.raises(ValueError):
         normalize_names(clash)
+
+
+def _brute_force_changes(fetches):
+    """Expected result changes, computed in plain Python with the standard XML parser."""
+    import xml.etree.ElementTree as ET
+
+    versions = {}
+    for _, endpoint, key, minutes, status, body in fetches:
+        if endpoint != "vote_results" or status != 200 or not body.strip():
+            continue
+        try:
+            root = ET.fromstring(body)
+        except ET.ParseError:
+            continue
+        vote = root.find("SeimoNariųBalsavimas")
+        tally_el = vote.find("BendriBalsavimoRezultatai")
+        tally = tuple(sorted(tally_el.attrib.items()))
+        ballots = tuple(tuple(sorted(b.attrib.items()))
+                        for b in vote.findall("IndividualusBalsavimoRezultatas"))
+        versions.setdefault(key, []).append((T0 + dt.timedelta(minutes=minutes), tally, ballots))
+    out = []
+    for key, seen in versions.items():
+        contents = {(t, b) for _, t, b in seen}
+        if len(contents) > 1:
+            times = [f for f, _, _ in seen]
+            out.append((key, len(seen), len(contents), len({t for _, t, _ in seen}) > 1,
+                        min(times), max(times)))
+    return sorted(out)
+
+
+def test_vote_result_changes_equal_brute_force(spark):
+    changed_ballot = RESULT_6.replace('kaip_balsavo="Už "', 'kaip_balsavo="Prieš"')
+    changed_tally = RESULT_2.replace('prieš="1" susilaikė="1"', 'prieš="2" susilaikė="0"')
+    fetches = [
+        (1, "vote_results", "2", 0, 200, RESULT_2),
+        (2, "vote_results", "2", 1, 503, ERROR_PAGE),
+        (3, "vote_results", "2", 2, 200, RESULT_2),
+        (4, "vote_results", "5", 3, 200, RESULT_5),
+        (5, "vote_results", "5", 4, 200, RESULT_5),
+        (6, "vote_results", "6", 5, 200, RESULT_6),
+        (7, "vote_results", "6", 6, 200, changed_ballot),
+        (8, "vote_results", "6", 7, 200, RESULT_6[:90]),
+        (9, "vote_results", "7", 8, 200, RESULT_2),
+        (10, "vote_results", "7", 9, 200, changed_tally),
+        (11, "vote_results", "7", 10, 200, RESULT_2),
+        (12, "vote_results", "7", 11, 200, "  "),
+        (13, "proceedings", "7", 12, 200, PROCEEDINGS),
+    ]
+    got = sorted(tuple(r) for r in X.vote_result_changes(feed(spark, fetches)).collect())
+    want = _brute_force_changes(fetches)
+    assert [w[0] for w in want] == ["6", "7"]
+    assert got == want
