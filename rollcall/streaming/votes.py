@@ -2,16 +2,20 @@
 
 Each micro-batch is handled with ``foreachBatch``:
 
-1. The batch's documents are stored under ``received/batch=<id>/attempt=<uuid>``.
-   A replayed batch writes a new attempt; readers drop the repeats by key, so
-   nothing is ever overwritten or deleted.
+1. The batch's documents are stored under ``received/batch=<id>/attempt=<uuid>``,
+   partitioned by endpoint and a hash bucket of the request key.  A replayed
+   batch writes a new attempt; readers drop the repeats by key, so nothing is
+   ever overwritten or deleted.
 2. The sittings the batch can complete are found: sittings whose entry or
    proceedings arrived now, and sittings holding a vote whose result arrived
    now (through a small index of (sitting, vote) pairs kept from parsed
    proceedings).
 3. Only the received documents of those sittings and their votes are landed
    and parsed, and vote rows are built as in the batch load, except that a
-   vote whose result has not arrived yet simply waits.
+   vote whose result has not arrived yet simply waits.  Proceedings and
+   results are read from the key buckets of the touched keys only (partition
+   pruning on the bucket folders), so a batch does not rescan every document
+   received before; sitting lists, one per session, are read whole.
 4. Ballots, then votes, are appended by deterministic row id, skipping rows
    already stored, and the emitted vote rows are recorded per batch.
 
@@ -24,7 +28,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.intervals import is_small
@@ -35,6 +39,18 @@ from rollcall.sources import xml as X
 
 INDEX_SCHEMA = "sitting_id STRING, vote_id STRING"
 
+# Number of hash buckets of request keys that received documents are stored in.
+RECEIVED_BUCKETS = 256
+RECEIVED_SCHEMA = RAW_SCHEMAS["feed_docs"] + ", key_bucket INT"
+TOUCHED_SCHEMA = "request_key STRING, endpoint STRING, key_bucket INT"
+FEED_FIELDS = ("doc_id", "endpoint", "request_key", "fetched_at", "http_status", "body")
+
+
+def key_bucket(key: Column | str = "request_key") -> Column:
+    """Hash bucket of a request key, 0 to RECEIVED_BUCKETS - 1."""
+    k = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(k), F.lit(RECEIVED_BUCKETS)).cast("int")
+
 
 class VoteStream:
     """State and batch logic of one streaming vote ingest."""
@@ -50,6 +66,15 @@ class VoteStream:
         df = self.spark.read.schema(schema).parquet(f"{self.state}/{folder}")
         return df.select(*[f.name for f in self.spark.createDataFrame([], schema).schema.fields])
 
+    def _received(self, buckets: list[int]) -> DataFrame:
+        """Received sitting lists, and proceedings and results in ``buckets``, once each."""
+        df = self.spark.read.schema(RECEIVED_SCHEMA).parquet(f"{self.state}/received")
+        endpoint = F.col("endpoint")
+        keep = ((endpoint == "sittings")
+                | (endpoint.isin("proceedings", "vote_results")
+                   & F.col("key_bucket").isin(*buckets)))
+        return df.filter(keep).select(*FEED_FIELDS).dropDuplicates(["doc_id"])
+
     def _keys(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if is_small(df, loads.MAX_BROADCAST_KEYS) else df
 
@@ -59,10 +84,14 @@ class VoteStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         attempt = uuid.uuid4().hex[:12]
-        batch.write.mode("errorifexists").parquet(self._folder("received", batch_id, attempt))
-        new = spark.read.schema(RAW_SCHEMAS["feed_docs"]).parquet(
-            self._folder("received", batch_id, attempt))
-        received = self._read_all("received", RAW_SCHEMAS["feed_docs"]).dropDuplicates(["doc_id"])
+        # Rebalance keeps each bucket folder to a few files; adaptive execution
+        # still splits a bucket that holds a large share of the batch.
+        (batch.withColumn("key_bucket", key_bucket())
+         .hint("rebalance", "endpoint", "key_bucket").write
+         .partitionBy("endpoint", "key_bucket").mode("errorifexists")
+         .parquet(self._folder("received", batch_id, attempt)))
+        new = (spark.read.schema(RECEIVED_SCHEMA)
+               .parquet(self._folder("received", batch_id, attempt)).select(*FEED_FIELDS))
 
         new_usable = new.filter(FD.document_status() == "ok")
         index_rows = X.extract_agenda_votes(new_usable).select("sitting_id", "vote_id").distinct()
@@ -78,15 +107,20 @@ class VoteStream:
                          .select("sitting_id"))
             .distinct())
         touched_votes = index.join(self._keys(touched_sittings), "sitting_id", "left_semi") \
-            .select(F.col("vote_id").alias("request_key")).distinct()
-        needed = received.filter(F.col("endpoint").isin("sittings", "proceedings", "vote_results"))
-        wanted = (needed.filter(F.col("endpoint") == "sittings")
-                  .unionByName(needed.filter(F.col("endpoint") == "proceedings")
-                               .join(self._keys(touched_sittings.select(
-                                   F.col("sitting_id").alias("request_key"))),
-                                   "request_key", "left_semi"))
-                  .unionByName(needed.filter(F.col("endpoint") == "vote_results")
-                               .join(self._keys(touched_votes), "request_key", "left_semi")))
+            .select(F.col("vote_id").alias("request_key"))
+        touched = (touched_sittings.select(F.col("sitting_id").alias("request_key"),
+                                           F.lit("proceedings").alias("endpoint"))
+                   .unionByName(touched_votes.withColumn("endpoint", F.lit("vote_results")))
+                   .distinct().withColumn("key_bucket", key_bucket()))
+        touched.write.mode("errorifexists").parquet(self._folder("touched", batch_id, attempt))
+        touched = spark.read.schema(TOUCHED_SCHEMA).parquet(self._folder("touched", batch_id, attempt))
+        # At most RECEIVED_BUCKETS small numbers reach the driver.
+        buckets = sorted(r[0] for r in touched.select("key_bucket").distinct().collect())
+        needed = self._received(buckets)
+        sittings = F.col("endpoint") == "sittings"
+        wanted = needed.filter(sittings).unionByName(
+            needed.filter(~sittings).join(self._keys(touched.select("endpoint", "request_key")),
+                                          ["endpoint", "request_key"], "left_semi"))
         landed = FD.land_feed_documents(wanted)
         votes, ballots = loads.plan_vote_load(self.store, landed, self.since, wait_for_results=True)
         staging = self._folder("staging", batch_id, attempt)
