@@ -19,6 +19,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.session import new_work_folder
+
+
+def stored_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once, written as Parquet to a fresh shared work folder, read back.
+
+    Every later use reads the same rows, even if an executor is lost, and
+    the plan above starts from the written files.
+    """
+    path = new_work_folder(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def _join_key(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     conds = [left[c].eqNullSafe(right[c]) for c in cols]
@@ -30,18 +43,19 @@ def numbered(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
     """``df`` with a 1-based ``position`` inside each group, in ``order``.
 
     Rows that tie on every order key get distinct positions in an unspecified
-    order among themselves.  The range-sorted rows are checkpointed once so both
-    uses of them see the same partitions, even after a lost executor.
+    order among themselves.  The range-sorted rows are written once to the
+    shared work folder, so both uses of them see the same task and sequence
+    numbers, even after a lost executor.
     """
     spark = df.sparkSession
     group_cols = list(group_cols)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_last() for c in group_cols] + list(order)
-    ranged = (df.repartitionByRange(n, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_task", F.spark_partition_id())
-              .withColumn("_seq", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    ranged = stored_once(df.repartitionByRange(n, *keys)
+                         .sortWithinPartitions(*keys)
+                         .withColumn("_task", F.spark_partition_id())
+                         .withColumn("_seq", F.monotonically_increasing_id()),
+                         "numbered")
     per_task = (ranged.groupBy("_task", *group_cols)
                 .agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")))
     earlier = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(
