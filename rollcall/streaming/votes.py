@@ -8,8 +8,9 @@ Each micro-batch is handled with ``foreachBatch``:
    ever overwritten or deleted.
 2. The sittings the batch can complete are found: sittings whose entry or
    proceedings arrived now, and sittings holding a vote whose result arrived
-   now (through a small index of (sitting, vote) pairs kept from parsed
-   proceedings).
+   now (through an index of (sitting, vote) pairs kept from parsed
+   proceedings, stored bucketed both by sitting and by vote so either lookup
+   reads only the buckets of its keys).
 3. Only the received documents of those sittings and their votes are landed
    and parsed, and vote rows are built as in the batch load, except that a
    vote whose result has not arrived yet simply waits.  Proceedings and
@@ -75,6 +76,33 @@ class VoteStream:
                    & F.col("key_bucket").isin(*buckets)))
         return df.filter(keep).select(*FEED_FIELDS).dropDuplicates(["doc_id"])
 
+    def _written(self, df: DataFrame, kind: str, batch_id: int, attempt: str) -> DataFrame:
+        """``df`` written once into this batch attempt's state and read back."""
+        path = self._folder(kind, batch_id, attempt)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _write_index(self, rows: DataFrame, batch_id: int, attempt: str) -> None:
+        """Store new (sitting, vote) pairs twice, bucketed by sitting and by vote."""
+        for by in ("sitting_id", "vote_id"):
+            (rows.withColumn("key_bucket", key_bucket(by)).hint("rebalance", "key_bucket")
+             .write.partitionBy("key_bucket").mode("errorifexists")
+             .parquet(self._folder(f"index-by-{by}", batch_id, attempt)))
+
+    def _index(self, by: str, keys: DataFrame) -> DataFrame:
+        """Stored (sitting_id, vote_id) pairs whose ``by`` is in ``keys``, from their buckets only."""
+        buckets = self._buckets(keys.select(key_bucket(by)))
+        pairs = (self.spark.read.schema(INDEX_SCHEMA + ", key_bucket INT")
+                 .parquet(f"{self.state}/index-by-{by}")
+                 .filter(F.col("key_bucket").isin(*buckets))
+                 .select("sitting_id", "vote_id"))
+        return pairs.join(self._keys(keys.select(by)), by, "left_semi").distinct()
+
+    @staticmethod
+    def _buckets(df: DataFrame) -> list[int]:
+        """The distinct bucket numbers in a one-column frame (at most RECEIVED_BUCKETS)."""
+        return sorted(r[0] for r in df.distinct().collect())
+
     def _keys(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if is_small(df, loads.MAX_BROADCAST_KEYS) else df
 
@@ -94,29 +122,25 @@ class VoteStream:
                .parquet(self._folder("received", batch_id, attempt)).select(*FEED_FIELDS))
 
         new_usable = new.filter(FD.document_status() == "ok")
-        index_rows = X.extract_agenda_votes(new_usable).select("sitting_id", "vote_id").distinct()
-        index_rows.write.mode("errorifexists").parquet(self._folder("index", batch_id, attempt))
-        index = self._read_all("index", INDEX_SCHEMA).distinct()
+        self._write_index(X.extract_agenda_votes(new_usable).select("sitting_id", "vote_id")
+                          .distinct(), batch_id, attempt)
 
         key = F.col("request_key")
-        touched_sittings = (
+        arrived_results = new.filter(F.col("endpoint") == "vote_results") \
+            .select(key.alias("vote_id")).distinct()
+        touched_sittings = self._written(
             new.filter(F.col("endpoint") == "proceedings").select(key.alias("sitting_id"))
             .unionByName(X.extract_sittings(new_usable).select("sitting_id"))
-            .unionByName(index.join(new.filter(F.col("endpoint") == "vote_results")
-                                    .select(key.alias("vote_id")), "vote_id", "left_semi")
-                         .select("sitting_id"))
-            .distinct())
-        touched_votes = index.join(self._keys(touched_sittings), "sitting_id", "left_semi") \
+            .unionByName(self._index("vote_id", arrived_results).select("sitting_id"))
+            .distinct(), "touched-sittings", batch_id, attempt)
+        touched_votes = self._index("sitting_id", touched_sittings) \
             .select(F.col("vote_id").alias("request_key"))
-        touched = (touched_sittings.select(F.col("sitting_id").alias("request_key"),
-                                           F.lit("proceedings").alias("endpoint"))
-                   .unionByName(touched_votes.withColumn("endpoint", F.lit("vote_results")))
-                   .distinct().withColumn("key_bucket", key_bucket()))
-        touched.write.mode("errorifexists").parquet(self._folder("touched", batch_id, attempt))
-        touched = spark.read.schema(TOUCHED_SCHEMA).parquet(self._folder("touched", batch_id, attempt))
-        # At most RECEIVED_BUCKETS small numbers reach the driver.
-        buckets = sorted(r[0] for r in touched.select("key_bucket").distinct().collect())
-        needed = self._received(buckets)
+        touched = self._written(
+            touched_sittings.select(F.col("sitting_id").alias("request_key"),
+                                    F.lit("proceedings").alias("endpoint"))
+            .unionByName(touched_votes.withColumn("endpoint", F.lit("vote_results")))
+            .distinct().withColumn("key_bucket", key_bucket()), "touched", batch_id, attempt)
+        needed = self._received(self._buckets(touched.select("key_bucket")))
         sittings = F.col("endpoint") == "sittings"
         wanted = needed.filter(sittings).unionByName(
             needed.filter(~sittings).join(self._keys(touched.select("endpoint", "request_key")),
