@@ -242,3 +242,16 @@ def test_vote_result_changes_equal_brute_force(spark):
     want = _brute_force_changes(fetches)
     assert [w[0] for w in want] == ["6", "7"]
     assert got == want
+
+
+def test_latest_fetch_per_key(spark):
+    d = feed(spark, [
+        (1, "members", "8", 0, 200, MEMBERS),
+        (2, "members", "8", 5, 200, MEMBERS),
+        (3, "members", "8", 5, 503, ERROR_PAGE),
+        (4, "members", "9", 1, 200, MEMBERS),
+        (5, "members", "9", 0, 200, MEMBERS),
+        (6, "sittings", "9", 9, 200, SITTINGS),
+    ])
+    got = rows(FD.latest_fetch(d, "members"), "request_key", "doc_id", "http_status")
+    assert got == [("8", 3, 503), ("9", 4, 200)]
