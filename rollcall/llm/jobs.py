@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import decontaminate, language, mixing, quality, secrets, toxicity
+from rollcall.llm import decontaminate, language, mixing, quality, secrets, toxicity, vectors, warc
 from rollcall.session import new_work_folder
 from rollcall.tables import read_table
 
@@ -72,3 +72,23 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select(F.col("id").alias("doc_id"), count("assign"), count("access"), count("hex"),
                         F.sha2(text(base).cast("binary"), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, then read each back through the capture index."""
+    pages, archives = read_table(spark, folder, "pages"), new_work_folder(spark, "archives")
+    warc.write(pages, archives, "page_id")
+    keys = pages.select(warc.capture_key(F.col("url"), F.col("page_id")).alias("key"))
+    (warc.lookup(keys, archives).select("page", "record_type", "refers_to", F.length("payload").cast("long").alias("payload_bytes"),
+                                        F.sha2("payload", 256).alias("payload_digest")).write.parquet(f"{archives}/read"))
+    read = spark.read.parquet(f"{archives}/read")
+    whole = read.where("record_type = 'response'").select(F.col("page").alias("refers_to"), F.col("payload_bytes").alias("n"), F.col("payload_digest").alias("d"))
+    return (read.join(whole, "refers_to", "left")
+            .select(F.col("page").alias("page_id"), F.coalesce("n", "payload_bytes").alias("payload_bytes"),
+                    F.coalesce("d", "payload_digest").alias("payload_digest"), "record_type", "refers_to"))
+
+
+def deduplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Link all vectors with a cosine of 0.9 or more and keep the first of each component."""
+    found = vectors.near_duplicates(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
