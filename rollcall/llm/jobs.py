@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import decontaminate, language, mixing, quality, secrets, toxicity, vectors, warc
+from rollcall.llm import decontaminate, language, mixing, quality, secrets, similar, toxicity, vectors, warc
 from rollcall.session import new_work_folder
 from rollcall.tables import read_table
 
@@ -92,3 +92,9 @@ def deduplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Link all vectors with a cosine of 0.9 or more and keep the first of each component."""
     found = vectors.near_duplicates(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def link_similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose three-word shingles overlap by nine tenths or more."""
+    found = similar.join(read_table(spark, folder, "documents"), "doc_id", n_words=3, percent=90)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
