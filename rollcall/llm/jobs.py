@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import decontaminate, language, mixing, quality, secrets, similar, toxicity, vectors, warc
+from rollcall.llm import decontaminate, language, mixing, quality, repeats, secrets, similar, toxicity, vectors, warc
 from rollcall.session import new_work_folder
 from rollcall.tables import read_table
 
@@ -98,3 +98,9 @@ def link_similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose three-word shingles overlap by nine tenths or more."""
     found = similar.join(read_table(spark, folder, "documents"), "doc_id", n_words=3, percent=90)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every passage of 100 bytes or more that stands earlier in the documents."""
+    found = repeats.remove(read_table(spark, folder, "documents"), "doc_id")
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -21,7 +21,8 @@ from rollcall.llm.text import pieces, sums, with_columns
 
 KINDS = 40
 ORDER = 4
-#: Shares of trusted documents below the lower and below the upper limit.
+#: Shares of trusted documents below the lower and the upper quantile. Each limit lies
+#: beyond its quantile by that one's ratio to the median, as the model knows these texts.
 LOW, HIGH = 0.001, 0.999
 #: Bytes of average trusted text that each text is padded with, so that short texts aren't judged on chance.
 PADDING = 150
@@ -120,8 +121,8 @@ def fit(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str = "text"
     bits = kneser_ney(counts.reshape((KINDS,) * ORDER)).ravel().astype(np.float32)
     model = Model(bits, float((bits * counts).sum() / max(1, counts.sum())))
     if counts.any():
-        seen = score(rows, model).groupBy("lang").agg(F.percentile_approx("perplexity", [LOW, HIGH], 10_000).alias("x"))
-        model.limits = {row["lang"]: tuple(row["x"]) for row in seen.collect()}
+        seen = score(rows, model).groupBy("lang").agg(F.percentile_approx("perplexity", [LOW, 0.5, HIGH], 10_000).alias("x"))
+        model.limits = {lang: (low**2 / middle, high**2 / middle) for lang, (low, middle, high) in seen.collect()}
     return model
 
 

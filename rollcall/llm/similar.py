@@ -25,6 +25,8 @@ SLICE = 1 << 16
 #: Sets in one piece of a large family.
 PIECE_SETS = 1024
 FANOUT = 8
+#: Bits that tell most texts without a partner apart before the exact join (1 MB).
+PLACES = 1 << 23
 
 
 def _shingles(piece, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -216,16 +218,17 @@ def join(docs: DataFrame, id_col: str, text_col: str = "text", n_words: int = 5,
 
     def tokens_of(nodes: DataFrame) -> DataFrame:
         """Sets of the given nodes, from their texts; a bitmap of bounded size drops most other texts first."""
-        place = F.pmod(F.xxhash64("node"), F.lit(1 << 23))
-        parts = nodes.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-        wanted = spark.createDataFrame([(int(r["bucket"]), bytes(r["bits"])) for r in parts], "bucket long, bits binary")
-        bit = F.pmod(F.xxhash64("id"), F.lit(1 << 23))
-        some = texts.where("id is not null").join(F.broadcast(wanted), F.bitmap_bucket_number(bit) == F.col("bucket"))
-        byte = F.conv(F.hex(F.substring("bits", (F.bitmap_bit_position(bit) / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-        some = some.where(F.expr("1 = 1") & (F.getbit(byte, (F.bitmap_bit_position(bit) % 8).cast("int")) == 1)).select("id", "text")
+        place = F.pmod(F.xxhash64("node"), F.lit(PLACES))
+        bits = np.zeros((PLACES // 32768, 4096), dtype=np.uint8)
+        for part, held in nodes.groupBy(F.shiftright(place, 15).cast("int").alias("part")).agg(F.bitmap_construct_agg(place % 32768)).collect():
+            bits[part] = np.frombuffer(held, dtype=np.uint8)
+        maybe = spark.sparkContext.broadcast(bits.ravel())
+        some = texts.where("id is not null").withColumn("place", F.pmod(F.xxhash64("id"), F.lit(PLACES)))
 
         def encode(batches):
             for batch in batches:
+                place = batch["place"].to_numpy()
+                batch = batch.filter(pa.array((maybe.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
                 for piece in pieces(batch["text"]):
                     value, cuts, _ = _sets(piece, n_words)
                     yield pa.RecordBatch.from_arrays([batch["id"].slice(piece.first, piece.rows), pa.array([value[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())],
