@@ -9,9 +9,11 @@ small, or whose sets are all linked already. What is left is counted exactly.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.links import components, label
@@ -192,7 +194,7 @@ def join(docs: DataFrame, id_col: str, text_col: str = "text", n_words: int = 5,
                 value, cuts, size = _sets(piece, n_words, rarity.value)
                 with_end = np.append(value, np.uint64(0))
                 spread, check = (np.cumsum(np.insert(x, 0, np.uint64(0))) for x in (mix(value + np.uint64(1)), value))
-                prefix = np.where(size > 0, size - (percent * size + 99) // 100 + 1, 0)
+                prefix = np.where(size > 0, np.minimum(2 * (size - (percent * size + 99) // 100) + 1, size), 0)
                 at = np.repeat(cuts[:-1] - np.append(0, np.cumsum(prefix)[:-1]), prefix) + np.arange(prefix.sum())
                 keys = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(prefix)), pa.int32()), pa.array(with_end[at].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
@@ -203,10 +205,15 @@ def join(docs: DataFrame, id_col: str, text_col: str = "text", n_words: int = 5,
     classes = kept(rows.where("n > 0 and id is not null").groupBy("d1", "d2", "n").agg(F.min("id").alias("node"), F.first("keys").alias("keys")), "classes")
     same = rows.where("n > 0 and id is not null").select("id", "d1", "d2", "n").join(classes.drop("keys"), ["d1", "d2", "n"]).select(F.col("id").alias("a"), F.col("node").alias("b"))
 
-    keyed = classes.select("node", F.explode("keys").alias("key"))
-    groups = (keyed.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("who"), F.min("node").alias("least"))
+    keyed = classes.select("node", F.col("n").alias("size"), F.posexplode("keys").alias("place", "token")).withColumn("key", F.col("token"))
+    # Sizes of linked sets differ by a band at most, so each set joins its own band and the next.
+    band = F.floor(F.log(F.col("size")) / (math.log(100 / percent) * (1 + 1e-9) if percent < 100 else 1e-9))
+    banded = kept(_promising(keyed, percent), "keyed").withColumn("band", F.explode(F.array(band, band + 1)))
+    close = kept(_promising(banded.withColumn("key", F.xxhash64("token", "band")).drop("band"), percent), "close")
+    groups = (close.where(F.col("place") < _prefix(F.col("size"), percent)).groupBy("key")
+              .agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("who"), F.min("node").alias("least"))
               .where("n > 1").groupBy("n", "who", "least").agg(F.min("key").alias("key")))
-    members = kept(keyed.join(groups, "key").select("key", "node", "n", "least"), "members")
+    members = kept(close.where(F.col("place") < _prefix(F.col("size"), percent)).join(groups, "key").select("key", "node", "n", "least"), "members")
     family = components(members.select(F.col("node").alias("a"), F.col("least").alias("b")))
     size = family.groupBy("component").count()
     owned = (members.join(family.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -246,6 +253,24 @@ def join(docs: DataFrame, id_col: str, text_col: str = "text", n_words: int = 5,
     return rows.join(joined, "id", "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component"))
 
 
+def _prefix(size: Column, percent: int) -> Column:
+    """How many of its rarest n-grams a set must show to share one with each linked set."""
+    return size - F.ceil(size * percent / 100) + 1
+
+
+def _promising(rows: DataFrame, percent: int) -> DataFrame:
+    """Rows (node, size, place, token, key) whose key several nodes have, of nodes that have enough such tokens.
+
+    Each set shows nearly twice the prefix that shares one n-gram with any linked
+    set, so it shares as many as the prefix of the smallest such set is long.
+    """
+    groups = rows.groupBy("key").count().where("count > 1").select("key")
+    met = rows.join(groups, "key", "left_semi")
+    enough = (met.groupBy("node", "size", "token").count().groupBy("node", "size").count()
+              .where(F.col("count") >= _prefix(F.ceil(F.col("size") * percent / 100), percent)).select("node"))
+    return met.join(enough, "node", "left_semi").select("node", "size", "place", "token", "key")
+
+
 def _across(groups: DataFrame, linked: DataFrame) -> DataFrame:
     """Pieces that bring together what a split group holds in different components.
 
