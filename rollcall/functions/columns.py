@@ -6,6 +6,8 @@ code generation; none of them runs Python per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -82,8 +84,14 @@ def strict_date(c: Column | str, what: str) -> Column:
 
 
 def feed_timestamp(c: Column | str, pattern: str) -> Column:
-    """Feed text read as a timestamp without zone; blank or unreadable gives NULL."""
-    return F.try_to_timestamp(blank_to_null(_col(c)), F.lit(pattern)).cast("timestamp_ntz")
+    """Feed text read as a timestamp without zone; blank or unreadable gives NULL.
+
+    The text must have the pattern's shape, such as ``yyyy-MM-dd HH:mm``. It never
+    passes through the session's time zone, so no hour is shifted or lost.
+    """
+    shaped = _col(c).rlike("^" + re.sub("[A-Za-z]", "[0-9]", pattern) + "$")
+    text = _col(c) if pattern.endswith("ss") else F.concat(_col(c), F.lit(":00"))
+    return F.when(shaped, text.try_cast("timestamp_ntz"))
 
 
 def day_start(d: Column | str) -> Column:

@@ -4,23 +4,18 @@ A term is a closed interval of whole days: a row is inside when its timestamp
 lies between the start date at 00:00 and the end date at 00:00, both included.
 An open term ends on the day after the report's ``as_of`` date.
 
-The interval table is small (one row per parliamentary term), so the join
-broadcasts it behind a size check and streams the facts past it.  Should the
-table ever exceed the check, the join switches to an equi-join on the calendar
-year followed by the range filter, which shuffles both sides by year instead.
+The join matches on the calendar year first and then on the bounds, so Spark
+chooses how to run it from the sizes it sees.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions import columns as C
 from rollcall.functions import vocabulary as V
 
-# Largest interval table that is broadcast to every task.
-MAX_BROADCAST_INTERVALS = 10_000
-
 
 def term_intervals(terms: DataFrame, as_of: str, with_all_terms: bool) -> DataFrame:
     """(term_name, start_date, end_date, all_terms, lo, hi) for the model terms.
@@ -33,7 +28,12 @@ def term_intervals(terms: DataFrame, as_of: str, with_all_terms: bool) -> DataFr
     if with_all_terms:
         out = out.unionByName(all_terms_option(terms.sparkSession, as_of)
                               .withColumn("all_terms", F.lit(True)))
-    return with_bounds(out, as_of)
+    bounded = with_bounds(out.distinct(), as_of)
+    # Terms of one name that meet or overlap share the rows there; only the first takes them.
+    before = (Window.partitionBy("term_name", "all_terms").orderBy("lo", "hi", "end_date")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    after = F.max("hi").over(before) + F.expr("INTERVAL 0.000001 SECOND")
+    return bounded.withColumn("lo", F.greatest("lo", after))
 
 
 def all_terms_option(spark, as_of: str) -> DataFrame:
@@ -52,14 +52,8 @@ def with_bounds(options: DataFrame, as_of: str) -> DataFrame:
     })
 
 
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def tag_intervals(rows: DataFrame, intervals: DataFrame, ts_col: str = "vote_time",
-                  how: str = "inner",
-                  max_broadcast: int = MAX_BROADCAST_INTERVALS) -> DataFrame:
+                  how: str = "inner") -> DataFrame:
     """Every (row, interval) pair with ``lo <= ts <= hi``; NULL times never match.
 
     A row on a boundary at exactly 00:00 pairs with both adjoining intervals.
@@ -68,10 +62,8 @@ def tag_intervals(rows: DataFrame, intervals: DataFrame, ts_col: str = "vote_tim
     """
     ts = F.col(ts_col)
     inside = (ts >= F.col("lo")) & (ts <= F.col("hi"))
-    if is_small(intervals, max_broadcast):
-        return rows.join(F.broadcast(intervals), inside, how)
     by_year = intervals.withColumn(
-        "_year", F.explode(F.sequence(F.year("lo"), F.year("hi"))))
+        "_year", F.explode(F.when(F.col("lo") <= F.col("hi"), F.sequence(F.year("lo"), F.year("hi")))))
     keyed = rows.withColumn("_row_year", F.year(ts))
     return (keyed.join(by_year, (F.col("_row_year") == F.col("_year")) & inside, how)
             .drop("_year", "_row_year"))

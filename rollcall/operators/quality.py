@@ -11,11 +11,8 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import columns as C
 from rollcall.functions import vocabulary as V
-from rollcall.operators.intervals import is_small
 from rollcall.operators.models import COUNT_COLUMNS, VOTE_COLUMNS
 
-# Member lists are a few hundred rows per term; larger ones are joined by shuffle.
-MAX_BROADCAST_MEMBERS = 1_000_000
 
 
 def vote_outcome_labels(raw_votes: DataFrame) -> DataFrame:
@@ -156,8 +153,6 @@ def unknown_members(raw_ballots: DataFrame, raw_members: DataFrame) -> DataFrame
         F.max("first_name").alias("first_name"),
         F.max("last_name").alias("last_name"))
     known = raw_members.select("member_id").distinct()
-    if is_small(known, MAX_BROADCAST_MEMBERS):
-        known = F.broadcast(known)
     return per_id.join(known, "member_id", "left_anti")
 
 

@@ -12,12 +12,14 @@ The order of writes is what makes a run safe without transactions:
    stored sitting start, so a run that stops early leaves the mark unchanged
    and the rerun finds the same sittings.
 
-Because ids are hashes of feed keys, a rerun after a stop at any point appends
-exactly what is missing: nothing twice and nothing lost.
+Because ids are hashes of feed keys, and every append first looks up the stored
+rows of its own votes, a rerun after a stop at any point appends exactly what is
+missing, and so does a load from an earlier cutoff.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -25,7 +27,6 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import columns as C
 from rollcall.functions import vocabulary as V
-from rollcall.operators.intervals import is_small
 from rollcall.operators.models import COUNT_COLUMNS, VOTE_COLUMNS
 from rollcall.plans.store import TableStore
 from rollcall.sources import feed as FD
@@ -33,8 +34,6 @@ from rollcall.sources import xml as X
 
 STEPS = ("terms", "sessions", "members", "sittings", "votes")
 LANDED = "landed_docs"
-# Incremental loads touch few votes; their ids are broadcast up to this many.
-MAX_BROADCAST_KEYS = 5_000_000
 
 
 @dataclass
@@ -101,10 +100,7 @@ def merge_members(stored: DataFrame, batch: DataFrame) -> DataFrame:
         *[F.col(c).asc_nulls_last() for c in ("first_name", "last_name", "gender", "bio_url")])
     winners = (batch.withColumn("_rank", F.row_number().over(order))
                .filter(F.col("_rank") == 1).drop("_rank"))
-    ids = winners.select("member_id")
-    if is_small(ids, MAX_BROADCAST_KEYS):
-        ids = F.broadcast(ids)
-    kept = stored.join(ids, "member_id", "left_anti")
+    kept = stored.join(winners.select("member_id"), "member_id", "left_anti")
     return kept.select(*winners.columns).unionByName(winners)
 
 
@@ -128,16 +124,17 @@ def candidate_votes(landed: DataFrame, since: str) -> DataFrame:
 
 def plan_vote_load(store: TableStore, landed: DataFrame, since: str,
                    wait_for_results: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(vote rows, ballot rows) of a load from ``since``, not yet written.
+    """(vote rows, ballot rows) that a load from ``since`` selects, stored or not.
 
     A vote id already stored is skipped with all its occurrences, unless the
-    stored row carries one of this load's own row ids: that row was written by
-    an earlier, interrupted run of the same load, which this run completes.
+    stored row carries one of this load's own row ids: an earlier load wrote it,
+    perhaps without all its ballots, and this one completes it.
     A selected vote without a landed result fails the job, or with
     ``wait_for_results`` is left out until its result arrives.
     """
     candidates = candidate_votes(landed, since)
-    stored = store.read("raw_votes").select("vote_id", "row_id")
+    stored = (store.read("raw_votes").select("vote_id", "row_id")
+              .join(candidates.select("vote_id"), "vote_id", "left_semi"))
     ours = candidates.select("row_id")
     foreign = stored.join(ours, "row_id", "left_anti").select("vote_id").distinct()
     selected = candidates.join(foreign, "vote_id", "left_anti")
@@ -177,53 +174,50 @@ NEW_BALLOT_SCHEMA = ("vote_id STRING, sitting_id STRING, list_idx BIGINT, member
                      "parent_id STRING, row_id STRING")
 
 
+def stored_row_ids(store: TableStore, table: str, rows: DataFrame, link: str) -> DataFrame:
+    """Distinct row ids of the stored rows that share a ``link`` value with ``rows``."""
+    return (store.read(table).select(link, "row_id")
+            .join(rows.select(link), link, "left_semi").select("row_id").distinct())
+
+
 class VoteLoad:
-    """An incremental vote load from ``since``, staged before anything is appended."""
+    """An incremental vote load from ``since``, staged before anything is appended.
+
+    ``selected`` holds every vote row that the load covers, ``votes`` those of them
+    that weren't stored when it was staged, and ``ballots`` the ballots of all.
+    """
 
     def __init__(self, store: TableStore, since: str, staging: str):
         self.store = store
         self.since = since
         self.staging = staging.rstrip("/")
         spark = store.spark
-        self.votes = spark.read.schema(NEW_VOTE_SCHEMA).parquet(f"{self.staging}/votes")
+        staged = spark.read.schema(f"{NEW_VOTE_SCHEMA}, is_new BOOLEAN").parquet(f"{self.staging}/votes")
+        self.selected = staged.drop("is_new")
+        self.votes = staged.filter("is_new").drop("is_new")
         self.ballots = spark.read.schema(NEW_BALLOT_SCHEMA).parquet(f"{self.staging}/ballots")
 
     @classmethod
-    def stage(cls, store: TableStore, landed: DataFrame, since: str, staging: str) -> "VoteLoad":
+    def stage(cls, store: TableStore, landed: DataFrame, since: str, staging: str,
+              wait_for_results: bool = False) -> "VoteLoad":
         """Plan the load and write its rows to ``staging``; a missing result fails here."""
-        votes, ballots = plan_vote_load(store, landed, since)
-        votes.write.mode("errorifexists").parquet(f"{staging}/votes")
+        votes, ballots = plan_vote_load(store, landed, since, wait_for_results)
+        stored = stored_row_ids(store, "raw_votes", votes, "vote_id").withColumn("_stored", F.lit(True))
+        (votes.join(stored, "row_id", "left").withColumn("is_new", F.col("_stored").isNull())
+         .drop("_stored").write.mode("errorifexists").parquet(f"{staging}/votes"))
         ballots.write.mode("errorifexists").parquet(f"{staging}/ballots")
         return cls(store, since, staging)
 
-    @classmethod
-    def from_staging(cls, store: TableStore, since: str, staging: str) -> "VoteLoad":
-        return cls(store, since, staging)
-
-    def _missing(self, table: str, rows: DataFrame, link: str, keys: DataFrame) -> DataFrame:
-        """Staged rows whose row id is not stored yet.
-
-        Rows of this load can only be stored already if an earlier run of it
-        stopped before replacing the sittings, so only segments committed since
-        the newest sittings segment are read, not the whole table.
-        """
-        paths = self.store.paths_committed_after(table, "raw_sittings")
-        if not paths:
-            return rows
-        if is_small(keys, MAX_BROADCAST_KEYS):
-            keys = F.broadcast(keys)
-        stored = (self.store.spark.read.schema(self.store.schema(table)).parquet(*paths)
-                  .select(link, "row_id").join(keys, link, "left_semi").select("row_id"))
-        return rows.join(stored, "row_id", "left_anti")
+    def _missing(self, table: str, rows: DataFrame, link: str) -> DataFrame:
+        """Staged rows whose row id isn't stored yet."""
+        return rows.join(stored_row_ids(self.store, table, rows, link), "row_id", "left_anti")
 
     def append_ballots(self) -> Written:
-        keys = self.votes.select(F.col("row_id").alias("parent_id"))
-        todo = self._missing("raw_ballots", self.ballots, "parent_id", keys)
+        todo = self._missing("raw_ballots", self.ballots, "parent_id")
         return Written("raw_ballots", "append", self.store.append("raw_ballots", todo))
 
     def append_votes(self) -> Written:
-        keys = self.votes.select("row_id").withColumn("_key", F.col("row_id"))
-        todo = self._missing("raw_votes", self.votes, "row_id", keys.select("row_id"))
+        todo = self._missing("raw_votes", self.selected, "vote_id")
         return Written("raw_votes", "append", self.store.append("raw_votes", todo))
 
     def run(self) -> list[Written]:
@@ -231,7 +225,7 @@ class VoteLoad:
 
     def report(self) -> DataFrame:
         """Stored vote rows of the vote ids this load selected, with their ballot counts."""
-        ids = self.votes.select("vote_id").distinct()
+        ids = self.selected.select("vote_id").distinct()
         votes = self.store.read("raw_votes").join(ids, "vote_id", "left_semi").select("vote_id", "row_id")
         counts = (self.store.read("raw_ballots").select("parent_id")
                   .join(votes.select(F.col("row_id").alias("parent_id")), "parent_id", "left_semi")
@@ -246,6 +240,7 @@ def refresh_tables(store: TableStore, feed: DataFrame, work: str, start: int = 0
                    end: int = len(STEPS), since: str | None = None) -> list[Written]:
     """Run the loads of ``STEPS[start:end]``; votes and ballots before sittings."""
     chosen = set(STEPS[start:end])
+    work = f"{work}/run-{uuid.uuid4().hex[:12]}"
     if since is None:
         since = read_mark(store)
     landed = land(store, feed)
@@ -332,8 +327,6 @@ def repair_duplicate_votes(store: TableStore) -> DataFrame:
     votes = store.read("raw_votes")
     repaired = Q.repair_duplicate_votes(votes)
     dropped = Q.dropped_copies(votes, repaired).withColumnRenamed("row_id", "parent_id")
-    if is_small(dropped, MAX_BROADCAST_KEYS):
-        dropped = F.broadcast(dropped)
     ballots = store.read("raw_ballots").join(dropped, "parent_id", "left_anti")
     store.replace("raw_ballots", ballots)
     store.replace("raw_votes", repaired)

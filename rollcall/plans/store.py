@@ -94,23 +94,6 @@ class TableStore:
         p = table_path(self.seed, name)
         return [p] if self._fs.exists(self._Path(p)) else []
 
-    def committed_time(self, path: str) -> int:
-        """Commit time of a segment: the modification time of its ``_SUCCESS`` marker."""
-        return self._fs.getFileStatus(self._Path(f"{path}/_SUCCESS")).getModificationTime()
-
-    def paths_committed_after(self, name: str, other: str) -> list[str]:
-        """Current segments of ``name`` committed at or after ``other``'s newest segment.
-
-        Without any committed segment of ``other``, every current segment of
-        ``name`` counts; the read-only seed never does.
-        """
-        current = [p for p in (self.current_paths(name) or []) if p not in self._seed_paths(name)]
-        ref = [s[2] for s in self._segments(other) if s[3]]
-        if not ref:
-            return current
-        since = max(self.committed_time(p) for p in ref)
-        return [p for p in current if self.committed_time(p) >= since]
-
     def exists(self, name: str) -> bool:
         return self.current_paths(name) is not None or bool(self._seed_paths(name))
 

@@ -3,9 +3,8 @@
 The feed table holds one row per fetch: ``doc_id``, ``endpoint``,
 ``request_key`` (NULL for the root lists), ``fetched_at``, ``http_status``
 and the XML ``body``.  A fetch is *usable* when its status is 200 and its body
-is a well-formed XML document.  Well-formedness is checked in the JVM by
-``from_xml`` in permissive mode (a corrupt record means the parser failed)
-plus a check that one root element opens and closes the document.
+is a well-formed XML document.  Spark's XML reader accepts text after the root
+element, so this check alone uses the standard library's parser, in Arrow batches.
 
 Bodies are compared through their SHA-256 digest, and the aggregates that
 find repeats and latest fetches shuffle a few narrow columns per document
@@ -14,21 +13,34 @@ rather than the documents themselves wherever the body is not needed.
 
 from __future__ import annotations
 
+from xml.parsers import expat
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 FEED_COLUMNS = ("doc_id", "endpoint", "request_key", "fetched_at", "http_status", "body")
 
-# One root element that closes the document, after an optional XML declaration.
-_ONE_ROOT = r"(?s)^\s*(?:<\?xml[^>]*\?>\s*)?<([^\s/>!?]+)(?:\s[^>]*)?(?:/>|>.*</\1\s*>)\s*$"
 _BLANK = r"^\s*$"
 
 
+def _parses(text: str | None) -> bool:
+    try:
+        expat.ParserCreate().Parse((text or "").lstrip(), True)
+    except expat.ExpatError:
+        return False
+    return True
+
+
+@F.pandas_udf(BooleanType())
+def _well_formed(bodies: pd.Series) -> pd.Series:
+    return bodies.map(_parses).astype(bool)
+
+
 def well_formed(body: Column | str) -> Column:
-    """True when the text parses as XML with a single root element."""
-    b = F.col(body) if isinstance(body, str) else body
-    parsed = F.from_xml(b, "_corrupt_record STRING", {"mode": "PERMISSIVE"})
-    return parsed["_corrupt_record"].isNull() & b.rlike(_ONE_ROOT)
+    """True when the text is one well-formed XML document, white space before it aside."""
+    return _well_formed(F.col(body) if isinstance(body, str) else body)
 
 
 def document_status(http_status: Column | str = "http_status",

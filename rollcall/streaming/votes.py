@@ -32,7 +32,6 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.intervals import is_small
 from rollcall.plans import loads
 from rollcall.plans.store import RAW_SCHEMAS, TableStore
 from rollcall.sources import feed as FD
@@ -60,7 +59,15 @@ class VoteStream:
         self.store = store
         self.spark = store.spark
         self.state = state.rstrip("/")
-        self.since = since if since is not None else loads.read_mark(store)
+        self.since = self._kept_since(since)
+
+    def _kept_since(self, since: str | None) -> str:
+        """The cutoff that the stream first started with; later starts keep it."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.state}/since/_SUCCESS")
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            since = since if since is not None else loads.read_mark(self.store)
+            self.spark.createDataFrame([(since,)], "since STRING").coalesce(1).write.mode("overwrite").parquet(f"{self.state}/since")
+        return self.spark.read.parquet(f"{self.state}/since").first()["since"]
 
     def _read_all(self, folder: str, schema: str) -> DataFrame:
         """All batches of one state folder, without the batch partition column."""
@@ -96,16 +103,13 @@ class VoteStream:
                  .parquet(f"{self.state}/index-by-{by}")
                  .filter(F.col("key_bucket").isin(*buckets))
                  .select("sitting_id", "vote_id"))
-        return pairs.join(self._keys(keys.select(by)), by, "left_semi").distinct()
+        return pairs.join(keys.select(by), by, "left_semi").distinct()
 
     @staticmethod
     def _buckets(df: DataFrame) -> list[int]:
         """The distinct bucket numbers in a one-column frame (at most RECEIVED_BUCKETS)."""
         return sorted(r[0] for r in df.distinct().collect())
 
-    def _keys(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if is_small(df, loads.MAX_BROADCAST_KEYS) else df
-
     def _folder(self, kind: str, batch_id: int, attempt: str) -> str:
         return f"{self.state}/{kind}/batch={batch_id}/attempt={attempt}"
 
@@ -143,16 +147,13 @@ class VoteStream:
         needed = self._received(self._buckets(touched.select("key_bucket")))
         sittings = F.col("endpoint") == "sittings"
         wanted = needed.filter(sittings).unionByName(
-            needed.filter(~sittings).join(self._keys(touched.select("endpoint", "request_key")),
+            needed.filter(~sittings).join(touched.select("endpoint", "request_key"),
                                           ["endpoint", "request_key"], "left_semi"))
         landed = FD.land_feed_documents(wanted)
-        votes, ballots = loads.plan_vote_load(self.store, landed, self.since, wait_for_results=True)
-        staging = self._folder("staging", batch_id, attempt)
-        votes.write.mode("errorifexists").parquet(f"{staging}/votes")
-        ballots.write.mode("errorifexists").parquet(f"{staging}/ballots")
-        load = loads.VoteLoad.from_staging(self.store, self.since, staging)
+        load = loads.VoteLoad.stage(self.store, landed, self.since, self._folder("staging", batch_id, attempt),
+                                    wait_for_results=True)
         load.run()
-        load.votes.write.mode("errorifexists").parquet(self._folder("emitted", batch_id, attempt))
+        load.selected.write.mode("errorifexists").parquet(self._folder("emitted", batch_id, attempt))
 
     def emitted(self) -> DataFrame:
         """Every vote row the stream has emitted, once each."""

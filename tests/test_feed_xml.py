@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.sources import feed as FD
 from rollcall.sources import xml as X
@@ -255,3 +256,31 @@ def test_latest_fetch_per_key(spark):
     ])
     got = rows(FD.latest_fetch(d, "members"), "request_key", "doc_id", "http_status")
     assert got == [("8", 3, 503), ("9", 4, 200)]
+
+
+def test_well_formed_documents_of_every_shape(spark):
+    from rollcall.sources.feed import well_formed
+    bodies = {"<!DOCTYPE html><html><p>x</p></html>": True, "<!-- a --><a/>": True, "<a/><!-- b -->": True, '<a b="x>y"/>': True,
+              " <?xml version='1.0' encoding='windows-1257'?><a>ė</a>\n": True,
+              "<a>1</a><a>2</a>": False, "<a>..</a> <b></a>": False, "<a><b></a>": False, "text": False, "": False}
+    df = spark.createDataFrame(list(bodies.items()), "body string, want boolean")
+    assert df.filter(well_formed("body") != F.col("want")).collect() == []
+
+
+def test_times_do_not_shift_with_the_session_zone(spark):
+    from rollcall.functions.columns import feed_timestamp
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Vilnius")
+    try:
+        df = spark.createDataFrame([("2024-03-31 03:30:00",), ("2024-13-01 00:00:00",), ("",), (None,)], "t string")
+        got = [r[0] for r in df.select(feed_timestamp("t", "yyyy-MM-dd HH:mm:ss").cast("string")).collect()]
+        assert got == ["2024-03-31 03:30:00", None, None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_only_sittings_after_the_cutoff_are_new(spark):
+    from rollcall.plans.loads import filter_new_sittings
+    df = spark.createDataFrame([("a", "2024-01-01 10:00:00"), ("b", "2024-01-01 10:00:01"), ("c", None)], "sitting_id string, t string")
+    df = df.select("sitting_id", F.col("t").cast("timestamp_ntz").alias("start_time"))
+    assert [r.sitting_id for r in filter_new_sittings(df, "2024-01-01 10:00:00").collect()] == ["b"]

@@ -114,3 +114,16 @@ def test_two_terms_with_one_name_fail(spark, world):
     from rollcall.operators import models as M
     with pytest.raises(Exception, match="not unique"):
         reports.member_vs_chamber(M.model_terms(terms), facts, "Ona Alfa", "Same", AS_OF).collect()
+
+
+def test_facts_count_once_per_term_name(spark):
+    """One term under two ids, and two terms of one name that meet at a vote."""
+    from pyspark.sql import functions as F
+    from rollcall.operators import bulk
+    terms = spark.createDataFrame([("1", "I", "2000-01-01", "2004-01-01"), ("2", "I", "2000-01-01", "2004-01-01"), ("3", "I", "2004-01-01", "2008-01-01")],
+                                  "term_id string, term_name string, start_date string, end_date string")
+    terms = terms.withColumns({c: F.col(c).cast("date") for c in ("start_date", "end_date")})
+    facts = spark.createDataFrame([("Made Up", "Už", t) for t in ("2001-05-05 12:00:00", "2004-01-01 00:00:00", "2005-05-05 12:00:00")],
+                                  "member_name string, choice string, vote_time string").withColumn("vote_time", F.col("vote_time").cast("timestamp_ntz"))
+    # Once for the term and once for the option of all terms.
+    assert [r.n for r in bulk.member_term_choice_counts(facts, terms).collect()] == [3, 3]

@@ -81,28 +81,64 @@ def test_interrupted_load_resumes_to_the_same_rows(spark, small_dir):
         assert s.read("raw_ballots").groupBy("row_id").count().filter("count > 1").count() == 0
 
 
-def test_backfill_finds_late_votes_once(spark, small_dir):
+def repeated_ids(s):
+    return [s.read(t).groupBy("row_id").count().filter("count > 1").count() for t in ("raw_votes", "raw_ballots")]
+
+
+def test_backfill_after_a_full_run_stores_nothing_twice(spark, small_dir):
     s = store(spark, small_dir)
     feed = read_table(spark, small_dir, "feed_docs")
+    before = repeated_ids(s)
+    loads.full_refresh_run(s, feed, f"{s.root}/work")
+    stored = s.read("raw_votes").select("vote_id").distinct().checkpoint()
     landed = loads.land(s, feed)
-    mark = loads.read_mark(s)
-    newer = loads.VoteLoad.stage(s, landed, mark, f"{s.root}/stage-newer").votes
     back = loads.VoteLoad.stage(s, landed, "2000-01-01 00:00:00", f"{s.root}/stage-back")
-    assert newer.join(back.votes, "row_id", "left_anti").count() == 0
+    assert back.votes.count() > 0
+    assert back.votes.join(stored, "vote_id", "left_semi").count() == 0
     back.run()
+    assert repeated_ids(s) == before
     again = loads.VoteLoad.stage(s, landed, "2000-01-01 00:00:00", f"{s.root}/stage-again")
-    assert again.votes.join(back.votes, "row_id", "left_anti").count() == 0
-    stored_before = read_table(spark, small_dir, "raw_votes").select("vote_id")
-    assert back.votes.join(stored_before, "vote_id", "left_semi").count() == 0
+    assert again.votes.count() == 0
+    assert [w.n_rows for w in again.run()] == [0, 0]
+
+
+def test_stopped_load_completes_after_the_sittings_moved_on(spark, small_dir):
+    s = store(spark, small_dir)
+    landed = loads.land(s, read_table(spark, small_dir, "feed_docs"))
+    since, before = loads.read_mark(s), repeated_ids(s)
+    first = loads.VoteLoad.stage(s, landed, since, f"{s.root}/stage-first")
+    first.append_ballots()
+    loads.ingest_sittings(s, landed)
+    rerun = loads.VoteLoad.stage(s, landed, since, f"{s.root}/stage-rerun")
+    written = {w.table_name: w.n_rows for w in rerun.run()}
+    assert written == {"raw_ballots": 0, "raw_votes": first.votes.count()}
+    assert repeated_ids(s) == before
+
+
+def test_stream_restarted_after_new_sittings_keeps_its_cutoff(spark, small_dir, tmp_path):
+    s = store(spark, small_dir)
+    feed = read_table(spark, small_dir, "feed_docs")
+    landed, before = loads.land(s, feed), repeated_ids(s)
+    want = rows(loads.VoteLoad.stage(s, landed, loads.read_mark(s), f"{s.root}/stage").votes)
+    half = feed.agg(F.percentile("doc_id", 0.5)).first()[0]
+    source = str(tmp_path / "feed")
+    feed.filter(F.col("doc_id") <= half).coalesce(1).write.parquet(source)
+    VoteStream(s, f"{s.root}/stream").run(source, f"{s.root}/checkpoint", file_glob="*.parquet")
+    loads.ingest_sittings(s, landed)
+    feed.filter(F.col("doc_id") > half).coalesce(1).write.mode("append").parquet(source)
+    stream = VoteStream(s, f"{s.root}/stream")
+    stream.run(source, f"{s.root}/checkpoint", file_glob="*.parquet")
+    assert rows(stream.emitted()) == want
+    assert repeated_ids(s) == before
 
 
 def test_full_run_twice_appends_no_vote_twice(spark, small_dir):
     s = store(spark, small_dir)
     feed = read_table(spark, small_dir, "feed_docs")
-    first = {w.table_name: w for w in loads.full_refresh_run(s, feed, f"{s.root}/run-1")}
+    first = {w.table_name: w for w in loads.full_refresh_run(s, feed, f"{s.root}/work")}
     assert first["raw_votes"].n_rows > 0
     assert {w.mode for w in first.values()} >= {"replace", "merge", "append", "view"}
-    second = {w.table_name: w for w in loads.full_refresh_run(s, feed, f"{s.root}/run-2")}
+    second = {w.table_name: w for w in loads.full_refresh_run(s, feed, f"{s.root}/work")}
     assert second["raw_votes"].n_rows == 0 and second["raw_ballots"].n_rows == 0
 
 
