@@ -19,6 +19,8 @@ from rollcall.llm.text import KeyIndex, pieces
 ORDER = 3
 #: Documents of each language that its tree is fitted on, at most.
 SAMPLE_DOCS = 600
+#: A language's documents are first ranked in this many parts, so that no task ranks all.
+BUCKETS = 64
 UNKNOWN = "und"
 LETTER = "\\p{L}"
 
@@ -102,10 +104,13 @@ def fit(labelled: DataFrame, id_col: str, text_col: str = "text", lang_col: str
         sample_docs: int = SAMPLE_DOCS) -> ContextTrees | None:
     """Trees from at most ``sample_docs`` whole documents a language, chosen by a hash
     of their ids. Rows without text or language teach nothing; None without any rows."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    order = [F.xxhash64("id"), F.col("id")]
+    bucket = F.pmod(F.xxhash64("id", F.lit("bucket")), F.lit(BUCKETS))
     rows = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
     chosen = (rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample_docs).select("id"))
+              .withColumn("bucket", bucket)
+              .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "bucket").orderBy(*order))).where(F.col("rank") <= sample_docs)
+              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= sample_docs).select("id"))
     texts = (rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
              .join(chosen, "id", "left_semi").select("lang", "text"))
 
