@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import vocabulary as V
 from rollcall.operators import bulk, factions, models, quality, reports
-from rollcall.plans import loads
+from rollcall.plans import crawl, loads
 from rollcall.plans.store import TableStore
 from rollcall.sources import feed, xml
 from rollcall.session import new_work_folder
@@ -119,7 +119,7 @@ def member_vote_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_page(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.history_page(member_vote_history(spark, folder), 0, V.HISTORY_PAGE_SIZE)
+    return reports.member_history_page(_terms(spark, folder), _facts(spark, folder))
 
 
 # Example search text of the history search: a policy area in the questions.
@@ -236,6 +236,12 @@ def land_feed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return _landed(spark, folder)
 
 
+def crawl_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request of a crawl for votes after the stored mark, answered by the landed documents."""
+    since = str(high_water_mark(spark, folder).first()["mark"])
+    return crawl.crawl(spark, crawl.answers_from(_landed(spark, folder)), since, new_work_folder(spark, "crawl"))
+
+
 def quarantine_malformed(spark: SparkSession, folder: str) -> DataFrame:
     return stored(feed.quarantine_malformed(_feed(spark, folder)), new_work_folder(spark, "quarantine-members"))
 

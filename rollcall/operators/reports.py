@@ -65,7 +65,7 @@ def member_active_terms(terms: DataFrame, facts: DataFrame, member: str,
                         as_of: str = V.DEFAULT_AS_OF, counts: DataFrame | None = None) -> DataFrame:
     """Model terms in which the member has at least one fact, repeats kept."""
     if counts is None:
-        counts = page_counts(terms, facts, member, as_of)
+        counts = page_counts(terms, filter_member(facts, member), member, as_of)
     hits = _active_keys(counts)
     t = terms.select(*TERM_KEY)
     cond = (t["start_date"].eqNullSafe(hits["start_date"])
@@ -77,7 +77,7 @@ def term_options(terms: DataFrame, facts: DataFrame, member: str,
                  as_of: str = V.DEFAULT_AS_OF, counts: DataFrame | None = None) -> DataFrame:
     """The member's distinct active terms plus the all-time option."""
     if counts is None:
-        counts = page_counts(terms, facts, member, as_of)
+        counts = page_counts(terms, filter_member(facts, member), member, as_of)
     return (_active_keys(counts)
             .unionByName(I.all_terms_option(facts.sparkSession, as_of)).distinct())
 
@@ -149,6 +149,22 @@ def history_page(history: DataFrame, page: int = 0,
     return history.filter((pos > page * size) & (pos <= (page + 1) * size))
 
 
+def member_history_page(terms: DataFrame, facts: DataFrame, member: str = V.DEFAULT_MEMBER,
+                        term: str = V.ALL_TERMS, as_of: str = V.DEFAULT_AS_OF, page: int = 0,
+                        size: int = V.HISTORY_PAGE_SIZE) -> DataFrame:
+    """One page of the member's history, without sorting or storing the rest of it.
+
+    Every task keeps only the rows up to the end of the page. Outcome and score
+    also order the rows, so that pages computed apart never share a row.
+    """
+    rows = history_rows(in_window(filter_member(facts, member),
+                                  page_window(terms, facts, member, term, as_of)))
+    order = [*history_order(), F.col("outcome").asc_nulls_last(), F.col("score").asc_nulls_last()]
+    first = rows.orderBy(*order).limit((page + 1) * size)
+    numbers = first.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    return history_page(numbers, page, size).select(*HISTORY_COLUMNS, "position")
+
+
 def search_rows(df: DataFrame, text: str, cols: list[str]) -> DataFrame:
     """Rows where ``text`` occurs in any of ``cols``, ignoring case."""
     cond = None

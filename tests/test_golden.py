@@ -6,9 +6,11 @@ The terms, votes and people are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
+from rollcall import jobs
 from rollcall.operators import bulk, models, reports
 from tests.helpers import bag
 
@@ -127,3 +129,14 @@ def test_facts_count_once_per_term_name(spark):
                                   "member_name string, choice string, vote_time string").withColumn("vote_time", F.col("vote_time").cast("timestamp_ntz"))
     # Once for the term and once for the option of all terms.
     assert [r.n for r in bulk.member_term_choice_counts(facts, terms).collect()] == [3, 3]
+
+
+def test_pages_partition_the_history(spark, small_dir):
+    """Pages computed one by one hold every row of the numbered history once."""
+    terms, facts = jobs.model_terms(spark, small_dir), jobs.ballot_facts(spark, small_dir)
+    history = reports.member_vote_history(terms, facts).drop("position").collect()
+    size = len(history) // 2 - 1
+    pages = [reports.member_history_page(terms, facts, page=p, size=size).collect() for p in range(4)]
+    assert [len(p) for p in pages] == [size, size, len(history) - 2 * size, 0]
+    assert [r["position"] for p in pages for r in p] == list(range(1, len(history) + 1))
+    assert Counter(tuple(r)[:-1] for p in pages for r in p) == Counter(tuple(r) for r in history)
