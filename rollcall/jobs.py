@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions import vocabulary as V
-from rollcall.operators import bulk, factions, models, quality, reports
+from rollcall.operators import bulk, factions, follow_up, models, quality, reports
 from rollcall.plans import crawl, loads
 from rollcall.plans.store import TableStore
 from rollcall.sources import feed, xml
@@ -67,6 +67,10 @@ def filter_roll_call(spark: SparkSession, folder: str) -> DataFrame:
     return models.filter_roll_call(read_table(spark, folder, "raw_votes"))
 
 
+def question_stages(spark: SparkSession, folder: str) -> DataFrame:
+    return follow_up.question_stages(read_table(spark, folder, "raw_votes"))
+
+
 # -- quality -----------------------------------------------------------------
 
 def vote_outcome_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,6 +246,11 @@ def crawl_feed(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.crawl(spark, crawl.answers_from(_landed(spark, folder)), since, new_work_folder(spark, "crawl"))
 
 
+def missed_votes(spark: SparkSession, folder: str) -> DataFrame:
+    mark = high_water_mark(spark, folder).first()["mark"]
+    return follow_up.missed_votes(_landed(spark, folder), read_table(spark, folder, "raw_votes"), mark)
+
+
 def quarantine_malformed(spark: SparkSession, folder: str) -> DataFrame:
     return stored(feed.quarantine_malformed(_feed(spark, folder)), new_work_folder(spark, "quarantine-members"))
 
