@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions import vocabulary as V
-from rollcall.operators import bulk, factions, follow_up, models, quality, reports
+from rollcall.operators import bulk, factions, follow_up, models, positions, quality, reports
+from rollcall.operators import vote_pages as pages
 from rollcall.plans import crawl, loads
 from rollcall.plans.store import TableStore
 from rollcall.sources import feed, xml
@@ -204,6 +205,20 @@ def faction_loyalty(spark: SparkSession, folder: str) -> DataFrame:
     return factions.faction_loyalty(model_ballots(spark, folder))
 
 
+def faction_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    return factions.faction_agreement(read_table(spark, folder, "raw_ballots"), read_table(spark, folder, "raw_votes"),
+                                      _terms(spark, folder), V.DEFAULT_AS_OF)
+
+
+def member_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return positions.member_positions(read_table(spark, folder, "raw_ballots"), read_table(spark, folder, "raw_votes"),
+                                      _terms(spark, folder), V.DEFAULT_AS_OF)
+
+
+def vote_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.vote_pages(read_table(spark, folder, "raw_votes"), read_table(spark, folder, "raw_ballots"))
+
+
 def all_member_histories(spark: SparkSession, folder: str) -> DataFrame:
     """Every member's numbered histories, stored partitioned by member for lookup."""
     hist = bulk.all_member_histories(_facts(spark, folder), _terms(spark, folder))
@@ -364,6 +379,20 @@ def full_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     return loads.written_frame(spark, written, with_status=True)
 
 
+#: Example schedule: one run for all sittings before each of these times.
+RUN_CUTOFFS = ("2026-01-01 00:00:00", "2027-01-01 00:00:00")
+
+
+def scheduled_runs(spark: SparkSession, folder: str, warehouse: str | None = None, database: str = "rollcall") -> DataFrame:
+    """Scheduled loads on a lasting warehouse that starts from the tables in ``folder``.
+
+    ``warehouse`` is the folder that keeps the results between jobs (a new one if not
+    given), and the models are published in the catalog's ``database``.
+    """
+    store = TableStore(spark, warehouse or new_work_folder(spark, "warehouse"), seed=folder)
+    return loads.scheduled_runs(store, _feed(spark, folder), store.root, RUN_CUTOFFS, database)
+
+
 def publish_models(spark: SparkSession, folder: str) -> DataFrame:
     written = loads.publish_models(_store(spark, folder))
     return (loads.written_frame(spark, written)

@@ -20,7 +20,9 @@ missing, and so does a load from an earlier cutoff.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,6 +70,15 @@ def filter_new_sittings(sittings: DataFrame, since: str) -> DataFrame:
     return sittings.filter(F.col("start_time") > F.lit(since).cast("timestamp_ntz"))
 
 
+def listed_sittings(landed: DataFrame, before: str | None = None) -> DataFrame:
+    """The sittings that the feed lists; with ``before``, those without a start or starting earlier."""
+    sittings = X.extract_sittings(landed)
+    if before is None:
+        return sittings
+    start = F.col("start_time")
+    return sittings.filter(start.isNull() | (start < F.lit(before).cast("timestamp_ntz")))
+
+
 # -- dimension loads -----------------------------------------------------------
 
 def ingest_terms(store: TableStore, landed: DataFrame) -> Written:
@@ -79,9 +90,9 @@ def ingest_sessions(store: TableStore, landed: DataFrame) -> Written:
                    store.replace("raw_sessions", X.extract_sessions(landed)))
 
 
-def ingest_sittings(store: TableStore, landed: DataFrame) -> Written:
+def ingest_sittings(store: TableStore, landed: DataFrame, before: str | None = None) -> Written:
     return Written("raw_sittings", "replace",
-                   store.replace("raw_sittings", X.extract_sittings(landed)))
+                   store.replace("raw_sittings", listed_sittings(landed, before)))
 
 
 def member_batch(feed: DataFrame) -> DataFrame:
@@ -115,15 +126,15 @@ def ingest_members(store: TableStore, feed: DataFrame,
 
 # -- vote load -------------------------------------------------------------------
 
-def candidate_votes(landed: DataFrame, since: str) -> DataFrame:
+def candidate_votes(landed: DataFrame, since: str, before: str | None = None) -> DataFrame:
     """Agenda votes of the sittings listed after ``since``, with their row ids."""
-    sittings = filter_new_sittings(X.extract_sittings(landed), since).select("sitting_id").distinct()
+    sittings = filter_new_sittings(listed_sittings(landed, before), since).select("sitting_id").distinct()
     agenda = X.extract_agenda_votes(landed).join(sittings, "sitting_id", "left_semi")
     return X.assign_row_ids(agenda)
 
 
 def plan_vote_load(store: TableStore, landed: DataFrame, since: str,
-                   wait_for_results: bool = False) -> tuple[DataFrame, DataFrame]:
+                   wait_for_results: bool = False, before: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(vote rows, ballot rows) that a load from ``since`` selects, stored or not.
 
     A vote id already stored is skipped with all its occurrences, unless the
@@ -132,7 +143,7 @@ def plan_vote_load(store: TableStore, landed: DataFrame, since: str,
     A selected vote without a landed result fails the job, or with
     ``wait_for_results`` is left out until its result arrives.
     """
-    candidates = candidate_votes(landed, since)
+    candidates = candidate_votes(landed, since, before)
     stored = (store.read("raw_votes").select("vote_id", "row_id")
               .join(candidates.select("vote_id"), "vote_id", "left_semi"))
     ours = candidates.select("row_id")
@@ -199,9 +210,9 @@ class VoteLoad:
 
     @classmethod
     def stage(cls, store: TableStore, landed: DataFrame, since: str, staging: str,
-              wait_for_results: bool = False) -> "VoteLoad":
+              wait_for_results: bool = False, before: str | None = None) -> "VoteLoad":
         """Plan the load and write its rows to ``staging``; a missing result fails here."""
-        votes, ballots = plan_vote_load(store, landed, since, wait_for_results)
+        votes, ballots = plan_vote_load(store, landed, since, wait_for_results, before)
         stored = stored_row_ids(store, "raw_votes", votes, "vote_id").withColumn("_stored", F.lit(True))
         (votes.join(stored, "row_id", "left").withColumn("is_new", F.col("_stored").isNull())
          .drop("_stored").write.mode("errorifexists").parquet(f"{staging}/votes"))
@@ -237,8 +248,11 @@ class VoteLoad:
 # -- runs --------------------------------------------------------------------------
 
 def refresh_tables(store: TableStore, feed: DataFrame, work: str, start: int = 0,
-                   end: int = len(STEPS), since: str | None = None) -> list[Written]:
-    """Run the loads of ``STEPS[start:end]``; votes and ballots before sittings."""
+                   end: int = len(STEPS), since: str | None = None, before: str | None = None) -> list[Written]:
+    """Run the loads of ``STEPS[start:end]``; votes and ballots before sittings.
+
+    With ``before``, sittings that start then or later wait for another run.
+    """
     chosen = set(STEPS[start:end])
     work = f"{work}/run-{uuid.uuid4().hex[:12]}"
     if since is None:
@@ -252,9 +266,9 @@ def refresh_tables(store: TableStore, feed: DataFrame, work: str, start: int = 0
     if "members" in chosen:
         done.append(ingest_members(store, feed, f"{work}/quarantine-members"))
     if "votes" in chosen:
-        done.extend(VoteLoad.stage(store, landed, since, f"{work}/staging-votes").run())
+        done.extend(VoteLoad.stage(store, landed, since, f"{work}/staging-votes", before=before).run())
     if "sittings" in chosen:
-        done.append(ingest_sittings(store, landed))
+        done.append(ingest_sittings(store, landed, before))
     return done
 
 
@@ -264,14 +278,19 @@ def written_frame(spark: SparkSession, rows: list[Written], with_status: bool =
     return spark.createDataFrame(data, schema)
 
 
-def publish_models(store: TableStore) -> list[Written]:
-    """Register the four models as temporary views over the current raw tables.
+def publish_models(store: TableStore, database: str | None = None) -> list[Written]:
+    """Register the four models as views over the current raw tables.
 
-    The views are registered again after every later write to the store, so a
-    refreshed raw table shows through them.
+    They are lasting views of the catalog's ``database``, which follow every later
+    write to the warehouse, or else temporary ones that follow writes by ``store``.
     """
     from rollcall.operators import models as M
 
+    if database is not None:
+        store.publish_to(database)
+        return [Written(name, "view", store.spark.table(f"`{database}`.{name}").count())
+                for name in ("terms", "members", "votes", "ballots")]
+
     views = {
         "terms": lambda s: M.model_terms(s.read("raw_terms")),
         "members": lambda s: M.model_members(s.read("raw_members")),
@@ -305,21 +324,41 @@ def export_report_tables(store: TableStore) -> list[Written]:
             for name, (df, parts) in tables.items()]
 
 
-def read_report_facts(store: TableStore) -> DataFrame:
-    """The stored fact table, with its ``vote_year`` partition column."""
-    return store.read("report_facts")
+def read_report(store: TableStore, name: str, with_year: bool = False) -> DataFrame:
+    """A stored report table (facts, votes, terms or members) with the columns of its model.
+
+    ``with_year`` keeps vote_year of facts and votes, by which report windows skip folders.
+    """
+    table = store.read(f"report_{name}")
+    return table if with_year else table.drop("vote_year")
 
 
-def full_refresh_run(store: TableStore, feed: DataFrame, work: str) -> list[Written]:
+def full_refresh_run(store: TableStore, feed: DataFrame, work: str, before: str | None = None,
+                     database: str | None = None) -> list[Written]:
     """Read the mark, load all five resources, publish the models, audit the run."""
     since = read_mark(store)
-    written = refresh_tables(store, feed, work, 0, len(STEPS), since)
-    written += publish_models(store)
+    written = refresh_tables(store, feed, work, 0, len(STEPS), since, before)
+    written += publish_models(store, database)
     audit = written_frame(store.spark, written, with_status=True)
     store.append("load_audit", audit.withColumn("run_at", F.current_timestamp()))
     return written
 
 
+def scheduled_runs(store: TableStore, feed: DataFrame, work: str, cutoffs: Sequence[str],
+                   database: str | None = None) -> DataFrame:
+    """One full run per cutoff, each from the mark that the run before stored.
+
+    A run takes no sitting that starts at its cutoff or later. Returns the audit rows of
+    all runs. A failing run stops the job and leaves what earlier runs stored.
+    """
+    audits = []
+    for number, before in enumerate(cutoffs, 1):
+        since = read_mark(store)
+        audit = written_frame(store.spark, full_refresh_run(store, feed, work, before, database), with_status=True)
+        audits.append(audit.select(F.lit(number).alias("run_no"), F.lit(since).cast("timestamp_ntz").alias("since"), *audit.columns))
+    return reduce(DataFrame.unionAll, audits)
+
+
 def repair_duplicate_votes(store: TableStore) -> DataFrame:
     """Drop vote copies (keeping the smallest row id) and their ballots."""
     from rollcall.operators import quality as Q

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rollcall.plans import published
 from rollcall.tables import table_path
 
 RAW_SCHEMAS = {
@@ -37,6 +38,9 @@ RAW_SCHEMAS = {
                   "fetched_at TIMESTAMP_NTZ, http_status INT, body STRING"),
 }
 
+#: The table of catalog databases that show a warehouse.
+PUBLISHED = "published"
+
 
 class TableStore:
     """Tables stored as committed segment folders under ``root``."""
@@ -56,9 +60,33 @@ class TableStore:
         self.views[name] = build
         build(self).createOrReplaceTempView(name)
 
-    def _republish(self) -> None:
+    def publish_to(self, database: str) -> None:
+        """Show the raw tables and the models as lasting views of a catalog database.
+
+        Later writes to this warehouse, by any job, keep the views current.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/catalog'")
+        if database not in self._databases():
+            self.append(PUBLISHED, self.spark.createDataFrame([(database,)], "database STRING"))
+        for name in published.RAW_TABLES:
+            self._show(database, name)
+        published.show_models(self.spark, database)
+
+    def _databases(self) -> list[str]:
+        if not self.exists(PUBLISHED):
+            return []
+        return [r["database"] for r in self.read(PUBLISHED, "database STRING").distinct().collect()]
+
+    def _show(self, database: str, name: str) -> None:
+        published.show_table(self.spark, database, name, self.read(name).columns,
+                             self.current_paths(name) or self._seed_paths(name))
+
+    def _republish(self, written: str) -> None:
         for name, build in self.views.items():
             build(self).createOrReplaceTempView(name)
+        if written in published.RAW_TABLES:
+            for database in self._databases():
+                self._show(database, written)
 
     # -- listing -------------------------------------------------------------
 
@@ -139,7 +167,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._republish()
+        self._republish(name)
         return path
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:

@@ -204,8 +204,38 @@ def test_exported_report_tables_read_back_whole(spark, small_dir):
     facts = models.ballot_facts(read_table(spark, small_dir, "raw_ballots"),
                                 read_table(spark, small_dir, "raw_votes"))
     assert written["facts"] == facts.count()
-    back = loads.read_report_facts(s).drop("vote_year")
-    assert rows(back.select(*facts.columns)) == rows(facts)
+    assert rows(loads.read_report(s, "facts")) == rows(facts)
+    votes = models.model_votes(read_table(spark, small_dir, "raw_votes"))
+    assert rows(loads.read_report(s, "votes")) == rows(votes)
+
+
+def test_scheduled_runs_continue_from_the_stored_mark(spark, small_dir):
+    s = store(spark, small_dir)
+    feed = read_table(spark, small_dir, "feed_docs")
+    cutoffs = ["2026-01-01 00:00:00", "2100-01-01 00:00:00"]
+    runs = loads.scheduled_runs(s, feed, s.root, cutoffs, "lasting").collect()
+    first_start = loads.listed_sittings(loads.land(store(spark, small_dir), feed), cutoffs[0]).agg(F.max("start_time")).first()[0]
+    assert {r["since"] for r in runs if r["run_no"] == 1} == {loads.high_water_mark(read_table(spark, small_dir, "raw_sittings")).first()[0]}
+    assert {r["since"] for r in runs if r["run_no"] == 2} == {first_start}
+    assert s.read("load_audit", "table_name STRING").count() == len(runs)
+    # A later job of another session continues on the same warehouse; the views follow it.
+    other = spark.newSession()
+    later = TableStore(other, s.root, seed=small_dir)
+    again = loads.scheduled_runs(later, read_table(other, small_dir, "feed_docs"), s.root, cutoffs[1:], "lasting").collect()
+    assert {r["n_rows"] for r in again if r["mode"] == "append"} == {0}
+    later.replace("raw_terms", later.read("raw_terms").limit(2))
+    assert spark.newSession().table("lasting.terms").count() == 2
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_published_models_equal_the_model_functions(spark, which, request):
+    from rollcall import jobs
+    folder = request.getfixturevalue(which)
+    loads.publish_models(store(spark, folder), "models_" + which)
+    for name in ("terms", "members", "votes", "ballots"):
+        model = getattr(jobs, f"model_{name}")(spark, folder)
+        view = spark.table(f"models_{which}.{name}")
+        assert view.dtypes == model.dtypes and rows(view) == rows(model)
 
 
 def test_history_from_year_partitioned_facts_prunes_and_agrees(spark, small_dir, capsys):
@@ -213,7 +243,7 @@ def test_history_from_year_partitioned_facts_prunes_and_agrees(spark, small_dir,
     from rollcall.operators import models, reports
     s = store(spark, small_dir)
     loads.export_report_tables(s)
-    stored_facts = loads.read_report_facts(s)
+    stored_facts = loads.read_report(s, "facts", with_year=True)
     terms = models.model_terms(read_table(spark, small_dir, "raw_terms"))
     term = sorted(r.term_name for r in reports.term_options(
         terms, jobs.ballot_facts(spark, small_dir), "Aistė Vėjelytė").collect())[0]
