@@ -420,12 +420,11 @@ def stream_vote_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ballot_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table kept by the streaming join of stored ballots and votes."""
-    from rollcall.streaming.facts import run_ballot_fact_stream
-    work = new_work_folder(spark, "fact-stream")
-    run_ballot_fact_stream(spark, folder, folder, f"{work}/facts", f"{work}/checkpoint",
-                           ballots_glob="raw_ballots.parquet", votes_glob="raw_votes.parquet")
-    return spark.read.schema(_facts(spark, folder).schema).parquet(f"{work}/facts")
+    """The fact table kept from the streams of stored ballots and votes."""
+    from rollcall.streaming.facts import FactStream
+    stream = FactStream(spark, new_work_folder(spark, "fact-stream"))
+    stream.run(folder, folder, ballots_glob="raw_ballots.parquet", votes_glob="raw_votes.parquet")
+    return stream.facts()
 
 
 def normalize_names(spark: SparkSession, folder: str) -> DataFrame:
