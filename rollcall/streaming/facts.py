@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rollcall.operators.models import ballot_facts
 from rollcall.plans.store import RAW_SCHEMAS
 
-BUCKETS = 16
+BUCKETS = 64
 #: The column that holds a vote's row id, and the columns that facts need.
 SOURCES = {
     "raw_ballots": ("parent_id", ["parent_id", "member_id", "first_name", "last_name", "faction", "choice", "list_idx", "row_id"]),
@@ -60,7 +60,7 @@ class FactStream:
         touched = {}
         for table, (key, columns) in SOURCES.items():
             new = rows.filter(F.col("source") == table).select(*columns, F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int").alias("bucket"))
-            self._write(new.filter(F.col(key).isNotNull()).hint("rebalance", "bucket"), table, batch, ["bucket"])
+            self._write(new.filter(F.col(key).isNotNull()).repartition("bucket"), table, batch, ["bucket"])
             written = self.spark.read.schema(f"{RAW_SCHEMAS[table]}, bucket INT").parquet(self._committed(table)[batch])
             touched[table] = [r["bucket"] for r in written.select("bucket").distinct().collect()]
         now, before = range(batch, batch + 1), range(batch)
