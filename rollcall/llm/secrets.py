@@ -11,15 +11,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: A private key from its BEGIN to its END line. Where END is missing it takes the header
+#: fields and key lines that follow, and a short last line. Line breaks may be written as \n.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])*+[A-Z][A-Za-z]*+-[A-Za-z-]++: [^\r\n\\]*+)*+"
+    r"(?:[^A-Za-z0-9+/=]{1,20}+[A-Za-z0-9+/=]{16,}+)*+"
+    r"""(?:(?:\r?\n|(?:\\r)?\\n)[\x20\t>]*+[A-Za-z0-9+/=]{1,15}+(?=[\x20\t]*+(?:[\r\n"'\\]|\z))|\x20[A-Za-z0-9+/]{1,14}+={1,2}+)?+)"""
+)
 #: Kind, pattern, group that must have a least length, and that length.
 RULES = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", "AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", "[0-9a-f]{24,}", 0, 24),
-    ("private_key", "-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", 0, 1),
+    ("private_key", PRIVATE_KEY, 0, 1),
 )
 #: Goes up with every change of the rules.
-RULES_VERSION = 1
+RULES_VERSION = 2
 SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
 
 

@@ -99,6 +99,24 @@ def test_secrets_keep_their_places_and_are_scanned_once(spark):
     assert redacted == "é [secret]' and secret: token:abcdefgh"
 
 
+def test_no_part_of_a_private_key_is_left(spark):
+    # Keys made up for the test.
+    lines = ["Zq7+/" * 12 + "Zq7x"] * 3 + ["Zq7=="]
+    head, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,Zq7", ""]
+    texts = ["\n".join(["before", head, *lines, end, "after it"]), "\r\n".join(["before", head, *fields, *lines, end, "after it"]),
+             "\n".join(["before", head, *fields, *lines, "after it"]), "\n".join(["before", head, *lines]),
+             "\\n".join(['before "' + head, *lines, end + '" after it']), "\\n".join(['before "' + head, *lines]) + '" after it',
+             "\n".join(["before", head, *lines[:2], "between them", head, *lines, end, "after it"]), f"before {head} after it",
+             "\n".join(["before", head, *lines * 20_000, end, "after it"]), " ".join(["before", head, *lines, "after it"])]
+    df = docs(spark, texts)
+    cut = {r.doc_id: r.text for r in df.select("doc_id", secrets.redact(F.col("text"), secrets.find(F.col("text"))).alias("text")).collect()}
+    assert all("Zq7" not in cut[10 + i] and "PRIVATE" not in cut[10 + i] for i in range(len(texts)))
+    assert [" ".join(cut[10 + i].replace('"', "").split()) for i in range(len(texts))] == [
+        "before [secret] after it", "before [secret] after it", "before [secret] after it", "before [secret]", "before [secret] after it",
+        "before [secret] after it", "before [secret] between them [secret] after it", "before [secret] after it", "before [secret] after it", "before [secret] after it"]
+
+
 def test_mix_meets_its_targets_and_repeats_itself(spark):
     rnd = random.Random(2)
     df = docs(spark, [" ".join(["w"] * rnd.randint(1, 30)) for _ in range(400)])
