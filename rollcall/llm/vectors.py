@@ -25,7 +25,7 @@ SHARDS = 6
 #: Vectors that one shard takes, at most; more rows make more shards.
 SHARD_ROWS = 200_000
 NEIGHBOURS, BEAM = 12, 48
-#: Share of an audit's links that a shard's searches must find.
+#: Share of its links that an audited row must find on average, and rows with links in an audit.
 RECALL, AUDITED = 0.99, 256
 BLOCK = 512
 
@@ -164,10 +164,24 @@ def _linked(graph: Graph, exact: np.ndarray, q: np.ndarray, least: float) -> tup
 
 
 def _audited(graph: Graph, exact: np.ndarray, least: float) -> None:
-    """Widen the beam until a sample of the shard's own rows finds nearly all that brute force does."""
-    sample = np.random.default_rng(1).permutation(len(exact))[:AUDITED]
-    truth = sum(int((exact[sample] @ exact[i:i + 20_000].T >= least).sum()) for i in range(0, len(exact), 20_000))
-    while len(_linked(graph, exact, exact[sample], least)[0]) < RECALL * truth and graph.beam < len(exact):
+    """Widen the beam until sampled rows of the shard find nearly all links that brute force does.
+
+    A row's link with itself doesn't count, and rows with few links count as much as
+    those with many. Rows are drawn until AUDITED of them have links, or all are drawn.
+    """
+    order = np.random.default_rng(1).permutation(len(exact))
+    sample, links = order[:0], np.zeros(0, dtype=np.int64)
+    for start in range(0, len(order), AUDITED):
+        if len(sample) >= AUDITED:
+            break
+        drawn = order[start:start + AUDITED]
+        n = sum((exact[drawn] @ exact[i:i + 20_000].T >= least).sum(axis=1) for i in range(0, len(exact), 20_000)) - 1
+        sample, links = np.concatenate([sample, drawn[n > 0]]), np.concatenate([links, n[n > 0]])
+    while len(sample) and graph.beam < len(exact):
+        query, row = _linked(graph, exact, exact[sample], least)
+        found = np.bincount(query[row != sample[query]], minlength=len(sample))
+        if (found / links).mean() >= RECALL:
+            break
         graph.beam *= 2
 
 

@@ -37,6 +37,27 @@ def test_near_vectors_equal_brute_force(spark):
     assert {found[i][1] for i in range(190, 280)} == {0}
 
 
+def test_audit_sees_missing_links_of_small_groups():
+    rng = np.random.default_rng(0)
+    pairs = rng.normal(size=(50, 64))
+    x = np.concatenate([np.ones((200, 64)) + 0.01 * rng.normal(size=(200, 64)), pairs, pairs + 0.01 * rng.normal(size=(50, 64)), rng.normal(size=(300, 64))])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+
+    class Narrow:
+        """Finds only a row itself and the large group until its beam is wide."""
+
+        beam = 48
+
+        def search(self, q, least):
+            query, row = np.nonzero(q @ x.T.astype(np.float32) >= least)
+            near = (row < 200) | (q[query] == x[row].astype(np.float32)).all(axis=1) | (self.beam >= 192)
+            return query[near], row[near]
+
+    graph = Narrow()
+    vectors._audited(graph, x, 0.9)
+    assert graph.beam == 192
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(1, 60)] + [(100, 99), (7, 7), (None, 3), (98, 99), (98, 99)]
     found = components(spark.createDataFrame(chain, "a long, b long").repartition(8))
