@@ -1,10 +1,12 @@
 """Quality classifier: perplexity under an interpolated modified Kneser-Ney model.
 
 The model codes each byte, folded to one of 40 kinds, after the three before it.
-Its counts come from every trusted document: tasks count their own text, Spark
-sums the counts by run of kinds, and each language's limits are quantiles of the
-trusted documents' own perplexity. A table of runs has at most 40**4 rows however
-large the corpus is, so the finished model (10 MB) can go to every task.
+Its counts come from every trusted document: tasks count their own text and Spark
+sums the counts by run of kinds. Texts are dealt to two halves by their hash, and
+each half is judged by the counts of the other, so no text vouches for itself or
+its copies. Each language's limits are quantiles of its trusted documents'
+perplexity. A half has at most 40**4 runs however large the corpus is, so the
+finished model (20 MB) can go to every task.
 """
 
 from __future__ import annotations
@@ -17,13 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from rollcall.llm.text import pieces, sums, with_columns
+from rollcall.llm.text import hash_spans, pieces, sums, with_columns
+from rollcall.session import new_work_folder
 
 KINDS = 40
 ORDER = 4
-#: Shares of trusted documents below the lower and the upper quantile. Each limit lies
-#: beyond its quantile by that one's ratio to the median, as the model knows these texts.
+#: Shares of a language's trusted documents below its lower and its upper limit.
 LOW, HIGH = 0.001, 0.999
+#: Where a language has too few trusted documents to show those quantiles, they are worked out
+#: from these two, which one odd document hardly moves: in a normal distribution the outer ones
+#: lie REACH times as far from the median.
+INNER, REACH = (0.05, 0.95), 3.0902 / 1.6449
 #: Bytes of average trusted text that each text is padded with, so that short texts aren't judged on chance.
 PADDING = 150
 
@@ -42,8 +48,8 @@ def _kinds() -> np.ndarray:
 KIND = _kinds()
 
 
-def _runs(piece) -> np.ndarray:
-    """The number of the run that ends at each byte; a text starts after line feeds."""
+def _runs(piece, other: bool = False) -> np.ndarray:
+    """The number of the run that ends at each byte, in the text's own half or the other; a text starts after line feeds."""
     own = KIND[piece.data]
     at = np.arange(len(own)) - np.repeat(piece.starts[:-1], np.diff(piece.starts))
     run = own.copy()
@@ -51,7 +57,8 @@ def _runs(piece) -> np.ndarray:
         before = np.roll(own, back)
         before[at < back] = KIND[10]
         run += before * KINDS**back
-    return run
+    half = (hash_spans(piece.data, piece.starts[:-1], piece.starts[1:]) & np.uint64(1)).astype(np.int32) ^ int(other)
+    return run + np.repeat(half, np.diff(piece.starts)) * KINDS**ORDER
 
 
 def kneser_ney(counts: np.ndarray) -> np.ndarray:
@@ -75,7 +82,7 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """Bits by run, average bits of trusted text, and (lower, upper) perplexity by language."""
+    """Bits by run of both halves, average bits of trusted text, and (lower, upper) perplexity by language."""
 
     bits: np.ndarray
     usual: float
@@ -86,7 +93,7 @@ class Model:
         out = [np.zeros(0)]
         for piece in pieces(column):
             n = np.diff(piece.starts)
-            total = sums(self.bits[_runs(piece)].astype(np.float64), piece.starts)
+            total = sums(self.bits[_runs(piece, other=True)].astype(np.float64), piece.starts)
             out.append(np.where(n > 0, np.exp2((total + PADDING * self.usual) / (n + PADDING)), np.nan))
         return np.concatenate(out)
 
@@ -98,17 +105,27 @@ class Model:
         return (perplexity >= low) & (perplexity <= high)
 
 
+def _limits(n: int, low: float, inner_low: float, middle: float, inner_high: float, high: float) -> tuple[float, float]:
+    """The outer quantiles of n perplexities, or their estimates where n is too small to show them."""
+    if n * LOW >= 1:
+        return low, high
+    return middle * (inner_low / middle) ** REACH, middle * (inner_high / middle) ** REACH
+
+
 def fit(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str = "text", lang_col: str = "lang") -> Model:
     """Count all texts of docs whose id is in the column ``id`` of trusted, and set the limits on them.
 
-    The limits take a second pass over the same texts.
+    The limits take a second pass over the same texts, which are stored for it.
     """
+    spark, folder = docs.sparkSession, new_work_folder(docs.sparkSession, "trusted")
     ids = trusted.select("id").where("id is not null").distinct().hint("shuffle_hash")
     rows = (docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
             .where(F.length("text") > 0).join(ids, "id", "left_semi").select("lang", "text"))
+    rows.write.parquet(folder)
+    rows = spark.read.parquet(folder)
 
     def count(batches):
-        total = np.zeros(KINDS**ORDER, dtype=np.int64)
+        total = np.zeros(2 * KINDS**ORDER, dtype=np.int64)
         for batch in batches:
             for piece in pieces(batch["text"]):
                 total += np.bincount(_runs(piece), minlength=len(total))
@@ -116,13 +133,15 @@ def fit(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str = "text"
         yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(total[run])], names=["run", "n"])
 
     sent = rows.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(KINDS**ORDER, dtype=np.int64)
+    counts = np.zeros(2 * KINDS**ORDER, dtype=np.int64)
     counts[sent["run"]] = sent["n"]
-    bits = kneser_ney(counts.reshape((KINDS,) * ORDER)).ravel().astype(np.float32)
-    model = Model(bits, float((bits * counts).sum() / max(1, counts.sum())))
+    counts = counts.reshape(2, -1)
+    bits = np.stack([kneser_ney(half.reshape((KINDS,) * ORDER)).ravel() for half in counts]).astype(np.float32)
+    model = Model(bits.ravel(), float((bits[::-1] * counts).sum() / max(1, counts.sum())))
     if counts.any():
-        seen = score(rows, model).groupBy("lang").agg(F.percentile_approx("perplexity", [LOW, 0.5, HIGH], 10_000).alias("x"))
-        model.limits = {lang: (low**2 / middle, high**2 / middle) for lang, (low, middle, high) in seen.collect()}
+        shares = [LOW, INNER[0], 0.5, INNER[1], HIGH]
+        seen = score(rows, model).groupBy("lang").agg(F.count("*").alias("n"), F.percentile_approx("perplexity", shares, 10_000).alias("x"))
+        model.limits = {r.lang: _limits(r.n, *r.x) for r in seen.collect()}
     return model
 
 

@@ -150,6 +150,16 @@ def test_perplexity_rejects_noise(spark):
     assert set(range(10, 110)) <= kept and 110 not in kept and 1 not in kept
 
 
+def test_one_odd_trusted_text_does_not_move_the_limits(spark):
+    # The odd text is made up for the test.
+    rnd = random.Random(8)
+    clean = [" ".join(rnd.choice(["the", "cat", "sat", "on", "a", "mat"]) for _ in range(60)) for _ in range(60)]
+    df = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*clean, "qz7 XK%% jw~ " * 20, "#$% @@ 99!! " * 20])], "doc_id long, text string, lang string")
+    model = quality.fit(df, df.where("doc_id <= 60").select(F.col("doc_id").alias("id")), "doc_id")
+    kept = {r.doc_id for r in quality.keep_good(df, model).collect()}
+    assert len(kept) >= 57 and not {60, 61} & kept
+
+
 def test_kneser_ney_shares_add_up():
     import numpy as np
     counts = np.random.default_rng(0).poisson(0.7, (5, 5, 5))
