@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import decontaminate, language, mixing, quality, repeats, secrets, similar, toxicity, vectors, warc
+from rollcall.llm import codes, decontaminate, language, mixing, phrases, quality, repeats, secrets, similar, toxicity, urls, vectors, warc
 from rollcall.session import new_work_folder
 from rollcall.tables import read_table
 
+#: Verdicts for hosts and paths of stored pages; every other URL is judged by what these teach.
+URL_RULES = [
+    urls.Rule("org", "/", blocks=False),
+    urls.Rule("example.org", "/es/", blocks=True),
+    urls.Rule("example.org", "/en/1", blocks=True),
+    urls.Rule("com", "/fr/", blocks=False),
+    urls.Rule("com", "/de/", blocks=True),
+]
+
 
 def _fold(doc_id: str, folds: int):
     """A document's fold, from the CRC-32 of its id as text."""
@@ -104,3 +113,18 @@ def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Cut every passage of 100 bytes or more that stands earlier in the documents."""
     found = repeats.remove(read_table(spark, folder, "documents"), "doc_id")
     return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part codes of all vectors, with their errors by vector and by label."""
+    return codes.compress(read_table(spark, folder, "embeddings"), "vec_id", "embedding", "label").withColumnRenamed("id", "vec_id")
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return urls.judge(read_table(spark, folder, "pages"), "page_id", "url", URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The most strongly bound phrases of every language."""
+    return phrases.collocations(read_table(spark, folder, "documents").select("lang", "text"))
