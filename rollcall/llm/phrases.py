@@ -2,9 +2,10 @@
 
 Each task numbers the words it meets and counts runs of up to three words in a shallow
 trie. Its leaves are hash containers, each for a range of runs; a full container bursts
-into two. When the trie is full it leaves the task as a run sorted by phrase, with one
-count for every node. Spark merges all runs by phrase, so that the counts of a frequent
-first word are spread over all tasks.
+into two. When the trie is full it leaves the task as runs sorted by phrase, with one
+count for every node. The runs are dealt into partitions by a hash of the phrase, not of
+its first word, so that phrases with a frequent beginning are spread over all tasks; each
+partition's runs are then merged.
 """
 
 from __future__ import annotations
@@ -15,17 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.text import LOWER, mix, pieces, spans
+from rollcall.llm.text import LOWER, hash_spans, mix, pieces, spans
 from rollcall.session import new_work_folder
 
 #: Runs in a container before it bursts, and in a whole trie before it leaves the task.
-BURST_RUNS, SPILL_RUNS = 1 << 18, 1 << 21
+BURST_RUNS, SPILL_RUNS = 1 << 17, 1 << 20
+#: One partition of merged runs for so many bytes of text.
+PART_BYTES = 1 << 22
 #: A run is three word numbers of 21 bits; number 0 stands after the end of a piece.
 WORD_BITS = 21
 WORDS = (1 << WORD_BITS) - 1
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 ADD_KEYS = 1 << 16
-OUT_ROWS = 1 << 16
 
 STOPS = np.zeros(256, dtype=bool)
 STOPS[list(b".,;:!?\n\v\f\r")] = True
@@ -101,10 +103,10 @@ class Trie:
 
 
 class Counter:
-    """Phrase counts of one language within a task."""
+    """Phrase counts of one language within a task, leaving it in runs for ``n_parts`` partitions."""
 
-    def __init__(self, lang: str):
-        self.lang, self.words, self.trie = lang, {}, Trie()
+    def __init__(self, lang: str, n_parts: int):
+        self.lang, self.n_parts, self.words, self.trie = lang, n_parts, {}, Trie()
 
     def add(self, texts: pa.Array):
         """Count all runs of whole texts; full tries come out as batches of rows."""
@@ -125,7 +127,7 @@ class Counter:
         offsets = np.append(0, np.cumsum(ends - starts))
         found = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
         own = found.dictionary.to_pylist()
-        if len(self.words) + len(own) > WORDS or len(self.trie) > SPILL_RUNS:
+        if len(self.words) + len(own) > WORDS or len(self.words) + len(self.trie) > SPILL_RUNS:
             yield from self.spill()
         number = np.fromiter((self.words.setdefault(w, len(self.words) + 1) for w in own), dtype=np.uint64, count=len(own))
         word = np.append(number[found.indices.to_numpy()], np.zeros(2, dtype=np.uint64))
@@ -135,51 +137,54 @@ class Counter:
         self.trie.add((((word[:n] << np.uint64(WORD_BITS)) | second) << np.uint64(WORD_BITS)) | third)
 
     def spill(self):
-        """Everything counted so far, as rows sorted by phrase with one count for each node of the trie."""
-        leaves, names = self.trie.leaves, pa.array(list(self.words), pa.binary())
+        """Everything counted so far, with one count for each node of the trie: a row for each partition, sorted by phrase."""
+        leaves, names = [leaf.items() for leaf in self.trie.leaves], pa.array(list(self.words), pa.binary())
         self.words, self.trie = {}, Trie()
         if not len(names):
             return
+        keys, counts = (np.concatenate(x) for x in zip(*leaves, strict=True))
+        yield self._runs(pa.array([b""], pa.binary()), np.zeros(1, dtype=np.uint64), np.array([counts.sum()]))
         order = pc.sort_indices(names).to_numpy()
         names, rank = names.take(pa.array(order)), np.zeros(len(order) + 1, dtype=np.uint64)
         rank[order + 1] = np.arange(1, len(order) + 1)
-        yield self._rows([pa.array([b""], pa.binary())], 0, np.array([sum(int(leaf.counts.sum()) for leaf in leaves)]))
-        low = np.uint64(WORDS)
-        for leaf in leaves:
-            keys, counts = leaf.items()
-            words = [rank[(keys >> np.uint64(s) & low).astype(np.int64)] for s in (2 * WORD_BITS, WORD_BITS, 0)]
-            keys = (((words[0] << np.uint64(WORD_BITS)) | words[1]) << np.uint64(WORD_BITS)) | words[2]
-            order = np.argsort(keys)
-            keys, counts = keys[order], counts[order]
-            for size in (1, 2, 3):
-                node = keys >> np.uint64((3 - size) * WORD_BITS)
-                full = np.flatnonzero(node & low)
-                if not len(full):
-                    continue
+        ends = np.frombuffer(names.buffers()[1], dtype=np.int32)[:len(names) + 1].astype(np.int64)
+        hashes = hash_spans(np.frombuffer(names.buffers()[2], dtype=np.uint8), ends[:-1], ends[1:])
+        low, shifts = np.uint64(WORDS), [np.uint64(s) for s in (2 * WORD_BITS, WORD_BITS, 0)]
+        keys = sum(rank[(keys >> s & low).astype(np.int64)] << s for s in shifts)
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        for size in (1, 2, 3):
+            node = keys >> shifts[size - 1]
+            full = np.flatnonzero(node & low)
+            if len(full):
                 node = node[full]
                 first = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
-                node, total = node[first], np.add.reduceat(counts[full], first)
-                for a in range(0, len(node), OUT_ROWS):
-                    some = node[a:a + OUT_ROWS]
-                    yield self._rows([names.take(pa.array((some >> np.uint64(s * WORD_BITS) & low).astype(np.int64) - 1)) for s in range(size - 1, -1, -1)],
-                                     size, total[a:a + OUT_ROWS])
-
-    def _rows(self, words: list, size: int, counts: np.ndarray) -> pa.RecordBatch:
-        phrase = words[0] if len(words) == 1 else pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.binary()))
-        n = len(counts)
-        return pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(self.lang, pa.string()), n), phrase.cast(pa.string()), pa.repeat(pa.scalar(size, pa.int32()), n), pa.array(counts)],
-                                          names=["lang", "phrase", "size", "a"])
-
-
-def _runs(batches):
-    counters: dict[str, Counter] = {}
-    for batch in batches:
-        for lang in batch["lang"].unique().to_pylist():
-            yield from counters.setdefault(lang, Counter(lang)).add(batch["text"].filter(pc.equal(batch["lang"], lang)))
-            while len(counters) > 8 or sum(len(c.trie) for c in counters.values()) > SPILL_RUNS:  # all languages share the room
-                yield from counters.pop(max(counters, key=lambda x: len(counters[x].trie))).spill()
-    for counter in counters.values():
-        yield from counter.spill()
+                words = [(node[first] >> s & low).astype(np.int64) - 1 for s in shifts[3 - size:]]
+                found = np.zeros(len(first), dtype=np.uint64)
+                for word in words:
+                    found = mix(found + hashes[word])
+                yield self._runs(words, found, np.add.reduceat(counts[full], first), names)
+
+    def _runs(self, words, hashes: np.ndarray, counts: np.ndarray, names: pa.Array | None = None) -> pa.RecordBatch:
+        part = (hashes % np.uint64(self.n_parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        if names is not None:
+            words = [names.take(pa.array(word[order])) for word in words]
+            words = words[0] if len(words) == 1 else pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.binary()))
+        used, first = np.unique(part[order], return_index=True)
+        cuts = pa.array(np.append(first, len(order)), pa.int32())
+        phrases = pc.binary_join(pa.ListArray.from_arrays(cuts, words), pa.scalar(b"\n", pa.binary()))
+        return pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(self.lang, pa.string()), len(used)), pa.array(used), phrases.cast(pa.string()), pa.ListArray.from_arrays(cuts, pa.array(counts[order]))],
+                                          names=["lang", "part", "phrases", "counts"])
+
+
+def _merged(runs: pa.Table, least: int) -> pa.Table:
+    """Phrases of one partition with their counts over all its runs. No word holds a line feed."""
+    phrases, counts = pc.split_pattern(runs["phrases"], "\n"), runs["counts"]
+    total = pa.table({"phrase": pc.list_flatten(phrases), "n": pc.list_flatten(counts)}).group_by("phrase").aggregate([("n", "sum")])
+    total = total.filter(pc.or_(pc.greater_equal(total["n_sum"], least), pc.equal(total["phrase"], "")))
+    size = pc.if_else(pc.equal(total["phrase"], ""), 0, pc.add(pc.count_substring(total["phrase"], " "), 1))
+    return pa.table({"lang": pa.repeat(runs["lang"][0], len(total)), "phrase": total["phrase"], "size": size.cast(pa.int32()), "a": total["n_sum"]})
 
 
 def count(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least: int = 1) -> DataFrame:
@@ -188,8 +193,20 @@ def count(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least
     The empty phrase of size 0 counts all words of a language, whatever least is.
     """
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text is not null")
-    return (rows.mapInArrow(_runs, "lang string, phrase string, size int, a long")
-            .groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).where((F.col("size") == 0) | (F.col("a") >= least)))
+    n_parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+
+    def runs(batches):
+        counters: dict[str, Counter] = {}
+        for batch in batches:
+            for lang in batch["lang"].unique().to_pylist():
+                yield from counters.setdefault(lang, Counter(lang, n_parts)).add(batch["text"].filter(pc.equal(batch["lang"], lang)))
+                while len(counters) > 8 or sum(len(c.trie) for c in counters.values()) > SPILL_RUNS:  # all languages share the room
+                    yield from counters.pop(max(counters, key=lambda x: len(counters[x].trie))).spill()
+        for counter in counters.values():
+            yield from counter.spill()
+
+    return (rows.mapInArrow(runs, "lang string, part long, phrases string, counts array<long>")
+            .groupBy("lang", "part").applyInArrow(lambda found: _merged(found, least), "lang string, phrase string, size int, a long"))
 
 
 def score_of(a: str, l: str, r: str) -> str:

@@ -56,20 +56,23 @@ def test_full_tries_burst_and_leave_the_task(spark, monkeypatch):
     monkeypatch.setattr(phrases, "BURST_RUNS", 20)
     monkeypatch.setattr(phrases, "SPILL_RUNS", 150)
     monkeypatch.setattr(phrases, "CHUNK_BYTES", 200)
-    counters, rows = phrases.Counter("en"), [("en", text) for _, text in made_up(60)]
+    counters, rows = phrases.Counter("en", 3), [("en", text) for _, text in made_up(60)]
     batches = [b for text in rows for b in counters.add(pa.array([text[1]]))]
     assert len(batches) > 3  # several runs, sorted by phrase
     batches += list(counters.spill())
     total = Counter()
+    part_of = {}
     for b in batches:
-        assert b["phrase"].to_pylist() == sorted(b["phrase"].to_pylist(), key=str.encode)
-        total.update(dict(zip(zip(b["size"].to_pylist(), b["phrase"].to_pylist(), strict=True), b["a"].to_pylist(), strict=True)))
+        for part, names, counts in zip(b["part"].to_pylist(), b["phrases"].to_pylist(), b["counts"].to_pylist(), strict=True):
+            names = names.split("\n")
+            assert names == sorted(names, key=str.encode) and {part_of.setdefault(n, part) for n in names} == {part}
+            total.update(dict(zip(names, counts, strict=True)))
     want = Counter()
     for _, text in rows:
         for piece in re.split("[.,;:!?\n\v\f\r]", text.replace("Y", "y")):
             words = re.findall("[^ \t]+", piece)
-            want[0, ""] += len(words)
-            want.update((k, " ".join(words[i:i + k])) for k in (1, 2, 3) for i in range(len(words) - k + 1))
+            want[""] += len(words)
+            want.update(" ".join(words[i:i + k]) for k in (1, 2, 3) for i in range(len(words) - k + 1))
     assert total == want
 
 
