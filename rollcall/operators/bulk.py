@@ -22,21 +22,21 @@ TERM_KEY = ("term_name", "start_date", "end_date")
 
 def tag_terms(facts: DataFrame, terms: DataFrame, as_of: str, with_all_terms: bool,
               keep_unmatched: bool = False) -> DataFrame:
-    """Facts paired with each term (and optionally 'Visos') they fall in.
+    """Facts paired with the name of each term (and optionally 'Visos') they fall in.
 
-    With ``keep_unmatched`` a fact outside every term keeps one row whose term
-    columns are NULL, so the members of such facts are not lost.
+    A fact counts once for a name, also where several terms of that name overlap.
+    With ``keep_unmatched`` a fact outside every term keeps one row whose name
+    is NULL, so the members of such facts are not lost.
     """
     how = "left" if keep_unmatched else "inner"
-    tagged = I.tag_intervals(facts, I.term_intervals(terms, as_of, with_all_terms), how=how)
-    return tagged.drop("lo", "hi", "all_terms")
+    return I.tag_names(facts, I.term_intervals(terms, as_of, with_all_terms), how=how)
 
 
 def term_choice_counts(facts: DataFrame, terms: DataFrame, as_of: str) -> DataFrame:
-    """Facts per (member_name, term option, choice), untagged facts under a NULL term."""
+    """Facts per (member_name, term_name, choice), untagged facts under a NULL name."""
     tagged = tag_terms(facts.select("member_name", "choice", "vote_time"), terms, as_of,
                        with_all_terms=True, keep_unmatched=True)
-    return (tagged.groupBy("member_name", *TERM_KEY, "choice")
+    return (tagged.groupBy("member_name", "term_name", "choice")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -52,17 +52,17 @@ def all_members_vs_chamber(facts: DataFrame, terms: DataFrame,
     counts = term_choice_counts(facts, terms, as_of).checkpoint(eager=True)
     members = counts.filter(F.col("member_name").isNotNull()).select("member_name").distinct()
     in_term = counts.filter(F.col("term_name").isNotNull())
-    chamber = (in_term.groupBy(*TERM_KEY, "choice").agg(F.sum("n").alias("n"))
-               .withColumn("share", _share("n", *TERM_KEY)).drop("n"))
+    chamber = (in_term.groupBy("term_name", "choice").agg(F.sum("n").alias("n"))
+               .withColumn("share", _share("n", "term_name")).drop("n"))
     mine = (in_term.filter(F.col("member_name").isNotNull())
-            .withColumn("share", _share("n", "member_name", *TERM_KEY)).drop("n"))
-    all_terms = I.all_terms_option(facts.sparkSession, as_of)
-    options = (mine.select("member_name", *TERM_KEY)
-               .unionByName(members.crossJoin(all_terms)).distinct())
+            .withColumn("share", _share("n", "member_name", "term_name")).drop("n"))
+    # Members without a fact in any term still have the all-time option.
+    options = (mine.select("member_name", "term_name")
+               .unionByName(members.withColumn("term_name", F.lit(V.ALL_TERMS))).distinct())
     member_rows = mine.select(F.col("member_name").alias("member"), "term_name",
                               "member_name", "choice", "share")
-    chamber_rows = (options.join(chamber, [options[c].eqNullSafe(chamber[c]) for c in TERM_KEY])
-                    .select(options["member_name"].alias("member"), options["term_name"],
+    chamber_rows = (options.join(chamber, "term_name")
+                    .select(F.col("member_name").alias("member"), "term_name",
                             F.lit(V.CHAMBER_LABEL).alias("member_name"), "choice", "share"))
     return member_rows.unionByName(chamber_rows).distinct()
 
@@ -70,8 +70,8 @@ def all_members_vs_chamber(facts: DataFrame, terms: DataFrame,
 def all_member_active_terms(facts: DataFrame, terms: DataFrame,
                             as_of: str = V.DEFAULT_AS_OF) -> DataFrame:
     """(member_name, term) for every member and model term holding one of their facts."""
-    tagged = tag_terms(facts.filter(F.col("member_name").isNotNull())
-                       .select("member_name", "vote_time"), terms, as_of, with_all_terms=False)
+    tagged = I.tag_intervals(facts.filter(F.col("member_name").isNotNull()).select("member_name", "vote_time"),
+                             I.term_intervals(terms, as_of, with_all_terms=False))
     return tagged.select("member_name", *TERM_KEY).distinct()
 
 

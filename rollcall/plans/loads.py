@@ -372,11 +372,11 @@ def repair_duplicate_votes(store: TableStore) -> DataFrame:
     return store.read("raw_votes").select(*VOTE_COLUMNS)
 
 
-def fetch_into_feed(store: TableStore, keys: DataFrame, transport, parallelism: int) -> DataFrame:
-    """Fetch one document per key and append the fetches to the stored feed table."""
+def fetch_into_feed(store: TableStore, keys: DataFrame, transport, parallelism: int, attempt: int = 1) -> DataFrame:
+    """Fetch the documents of each key and append them to the stored feed table."""
     from rollcall.sources.fetch import fetch_by_key
 
-    fetched = fetch_by_key(keys, transport, parallelism)
+    fetched = fetch_by_key(keys, transport, parallelism, attempt)
     path = store.next_path("feed_docs", "append")
     fetched.write.mode("errorifexists").parquet(path)
     return store.spark.read.schema(

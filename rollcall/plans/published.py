@@ -9,17 +9,24 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from rollcall.functions.columns import ISO_DATE
 from rollcall.operators.models import COUNT_COLUMNS, VOTE_COLUMNS
 
 RAW_TABLES = ("raw_terms", "raw_members", "raw_votes", "raw_ballots")
 
 _COUNT = "CASE WHEN {0} RLIKE '^[+-]?[0-9]+$' THEN try_cast({0} AS INT) END AS {0}"
 
+
+def _day(column: str) -> str:
+    """SQL for a day written YYYY-MM-DD; any other text fails the query, as in the terms model."""
+    day = f"CAST(try_to_timestamp({column}, 'yyyy-MM-dd') AS DATE)"
+    return (f"CASE WHEN {column} IS NULL THEN NULL WHEN {column} RLIKE '{ISO_DATE}' AND {day} IS NOT NULL THEN {day} "
+            f"ELSE CAST(raise_error(concat('not a valid date: ', {column})) AS DATE) END")
+
+
 #: The models, over views raw_* of the database db.
 MODELS = {
-    "terms": """
-        SELECT term_id, term_name, CAST(start_date AS DATE) AS start_date, CAST(nullif(end_date, '') AS DATE) AS end_date
-        FROM {db}.raw_terms""",
+    "terms": f"SELECT term_id, term_name, {_day('start_date')} AS start_date, {_day("nullif(end_date, '')")} AS end_date" " FROM {db}.raw_terms",
     "members": """
         SELECT member_id, first_name || ' ' || last_name AS member_name, gender, max(bio_url) AS bio_url
         FROM {db}.raw_members GROUP BY member_id, first_name, last_name, gender""",
@@ -39,4 +46,4 @@ def show_table(spark: SparkSession, database: str, name: str, columns: list[str]
 
 def show_models(spark: SparkSession, database: str) -> None:
     for name, query in MODELS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {query.format(db=f'`{database}`')}")
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS " + query.replace("{db}", f"`{database}`"))

@@ -255,3 +255,11 @@ def test_history_from_year_partitioned_facts_prunes_and_agrees(spark, small_dir,
     capsys.readouterr()
     reports.in_window(stored_facts, window).explain()
     assert "PartitionFilters: [isnotnull(vote_year" in capsys.readouterr().out
+
+
+def test_published_terms_refuse_what_the_model_refuses(spark, small_dir):
+    s = store(spark, small_dir)
+    s.replace("raw_terms", spark.createDataFrame([("1", "T", "2020", "")], "term_id string, term_name string, start_date string, end_date string"))
+    s.publish_to("bad_dates")
+    with pytest.raises(Exception, match="not a valid"):
+        spark.table("bad_dates.terms").collect()
