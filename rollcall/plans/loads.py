@@ -2,8 +2,9 @@
 
 The order of writes is what makes a run safe without transactions:
 
-1. Fetched documents are landed once (latest usable fetch per key) before any
-   parsing, so retries and later steps never re-read the raw feed.
+1. Fetched documents are landed before any parsing, so retries and later steps
+   never re-read the raw feed.  The landed table remembers every document seen, so
+   a run checks and stores only those that came since the last one.
 2. Terms, sessions and members are replaced or merged.
 3. The vote load stages its rows first.  Staging fails, writing nothing, when a
    selected vote has no usable result.  Then ballots are appended, then votes,
@@ -12,9 +13,10 @@ The order of writes is what makes a run safe without transactions:
    stored sitting start, so a run that stops early leaves the mark unchanged
    and the rerun finds the same sittings.
 
-Because ids are hashes of feed keys, and every append first looks up the stored
-rows of its own votes, a rerun after a stop at any point appends exactly what is
-missing, and so does a load from an earlier cutoff.
+Because ids are hashes of feed keys, a rerun after a stop at any point appends
+exactly what is missing, and so does a load from an earlier cutoff.  A stored vote
+has all its ballots, so only ballots of new votes are looked up, and only in what was
+written since the oldest load that never finished.
 """
 
 from __future__ import annotations
@@ -35,7 +37,13 @@ from rollcall.sources import feed as FD
 from rollcall.sources import xml as X
 
 STEPS = ("terms", "sessions", "members", "sittings", "votes")
+
+#: Every document seen, with its status; bodies of usable ones only.
 LANDED = "landed_docs"
+LANDED_SCHEMA = ("doc_id BIGINT, endpoint STRING, request_key STRING, fetched_at TIMESTAMP_NTZ, "
+                 "status STRING, list_digest STRING, body STRING")
+#: Ids of the landed documents that the latest run parses.
+CHOSEN = "chosen_docs"
 
 
 @dataclass
@@ -59,10 +67,26 @@ def read_mark(store: TableStore) -> str:
 
 
 def land(store: TableStore, feed: DataFrame) -> DataFrame:
-    """Land the chosen fetches once and return the landed table."""
-    store.replace(LANDED, FD.land_feed_documents(feed))
-    return store.read(LANDED, "doc_id BIGINT, endpoint STRING, request_key STRING, "
-                              "fetched_at TIMESTAMP_NTZ, body STRING")
+    """Land documents not seen before; returns the ones that loads parse.
+
+    The result equals ``land_feed_documents`` of the whole feed, but only new documents
+    are checked and stored. Documents seen earlier that ``feed`` no longer holds don't count.
+    """
+    new = feed
+    if store.exists(LANDED):
+        new = feed.join(store.read(LANDED, LANDED_SCHEMA).select("doc_id"), "doc_id", "left_anti")
+    store.append(LANDED, FD.checked_documents(new))
+    seen = store.read(LANDED, LANDED_SCHEMA).drop("body").join(feed.select("doc_id"), "doc_id", "left_semi")
+    store.replace(CHOSEN, FD.chosen_documents(seen))
+    chosen = store.read(CHOSEN, "doc_id BIGINT")
+    return (store.read(LANDED, LANDED_SCHEMA).join(chosen, "doc_id", "left_semi")
+            .select("doc_id", "endpoint", "request_key", "fetched_at", "body"))
+
+
+def documents_of(landed: DataFrame, endpoint: str, keys: DataFrame) -> DataFrame:
+    """The documents of ``endpoint`` for the keys in a one-column frame, so that no others are parsed."""
+    wanted = keys.toDF("request_key").distinct()
+    return landed.filter(F.col("endpoint") == endpoint).join(wanted, "request_key", "left_semi")
 
 
 def filter_new_sittings(sittings: DataFrame, since: str) -> DataFrame:
@@ -129,8 +153,7 @@ def ingest_members(store: TableStore, feed: DataFrame,
 def candidate_votes(landed: DataFrame, since: str, before: str | None = None) -> DataFrame:
     """Agenda votes of the sittings listed after ``since``, with their row ids."""
     sittings = filter_new_sittings(listed_sittings(landed, before), since).select("sitting_id").distinct()
-    agenda = X.extract_agenda_votes(landed).join(sittings, "sitting_id", "left_semi")
-    return X.assign_row_ids(agenda)
+    return X.assign_row_ids(X.extract_agenda_votes(documents_of(landed, "proceedings", sittings)))
 
 
 def plan_vote_load(store: TableStore, landed: DataFrame, since: str,
@@ -149,7 +172,8 @@ def plan_vote_load(store: TableStore, landed: DataFrame, since: str,
     ours = candidates.select("row_id")
     foreign = stored.join(ours, "row_id", "left_anti").select("vote_id").distinct()
     selected = candidates.join(foreign, "vote_id", "left_anti")
-    results = X.extract_vote_results(landed).withColumnRenamed("vote_id", "_result_vote_id")
+    wanted = documents_of(landed, "vote_results", selected.select("vote_id"))
+    results = X.extract_vote_results(wanted).withColumnRenamed("vote_id", "_result_vote_id")
     on = selected["vote_id"] == results["_result_vote_id"]
     if wait_for_results:
         j = selected.join(results, on, "inner")
@@ -191,6 +215,10 @@ def stored_row_ids(store: TableStore, table: str, rows: DataFrame, link: str) ->
             .join(rows.select(link), link, "left_semi").select("row_id").distinct())
 
 
+#: Vote loads, each with the last segments before it, and again once it has finished.
+OPEN_LOADS, OPEN_SCHEMA = "vote_loads", "staging STRING, table_name STRING, last_segment INT, finished BOOLEAN"
+
+
 class VoteLoad:
     """An incremental vote load from ``since``, staged before anything is appended.
 
@@ -217,22 +245,34 @@ class VoteLoad:
         (votes.join(stored, "row_id", "left").withColumn("is_new", F.col("_stored").isNull())
          .drop("_stored").write.mode("errorifexists").parquet(f"{staging}/votes"))
         ballots.write.mode("errorifexists").parquet(f"{staging}/ballots")
-        return cls(store, since, staging)
-
-    def _missing(self, table: str, rows: DataFrame, link: str) -> DataFrame:
-        """Staged rows whose row id isn't stored yet."""
-        return rows.join(stored_row_ids(self.store, table, rows, link), "row_id", "left_anti")
+        load = cls(store, since, staging)
+        load._mark(finished=False)
+        return load
+
+    def _append(self, table: str, rows: DataFrame) -> Written:
+        """Append the rows that neither this load nor one that stopped has stored yet."""
+        loads = self.store.read(OPEN_LOADS, OPEN_SCHEMA).where(F.col("table_name") == table)
+        finished = loads.where("finished").select("staging")
+        oldest = loads.join(finished, "staging", "left_anti").agg(F.min("last_segment")).first()[0]
+        recent = self.store.read_since(table, oldest or 0)
+        todo = rows if recent is None else rows.join(recent.select("row_id"), "row_id", "left_anti")
+        return Written(table, "append", self.store.append(table, todo))
 
     def append_ballots(self) -> Written:
-        todo = self._missing("raw_ballots", self.ballots, "parent_id")
-        return Written("raw_ballots", "append", self.store.append("raw_ballots", todo))
+        new = self.votes.select(F.col("row_id").alias("parent_id"))
+        return self._append("raw_ballots", self.ballots.join(new, "parent_id", "left_semi"))
 
     def append_votes(self) -> Written:
-        todo = self._missing("raw_votes", self.selected, "vote_id")
-        return Written("raw_votes", "append", self.store.append("raw_votes", todo))
+        return self._append("raw_votes", self.votes)
 
     def run(self) -> list[Written]:
-        return [self.append_ballots(), self.append_votes()]
+        written = [self.append_ballots(), self.append_votes()]
+        self._mark(finished=True)
+        return written
+
+    def _mark(self, finished: bool) -> None:
+        rows = [(self.staging, t, self.store.last_segment(t), finished) for t in ("raw_ballots", "raw_votes")]
+        self.store.append(OPEN_LOADS, self.store.spark.createDataFrame(rows, OPEN_SCHEMA).coalesce(1))
 
     def report(self) -> DataFrame:
         """Stored vote rows of the vote ids this load selected, with their ballot counts."""

@@ -143,6 +143,15 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def last_segment(self, name: str) -> int:
+        """The number of the table's newest segment; 0 if there is only the seed."""
+        return max((s[0] for s in self._segments(name)), default=0)
+
+    def read_since(self, name: str, segment: int) -> DataFrame | None:
+        """The rows written after a segment, or None if there are none."""
+        paths = [s[2] for s in self._segments(name) if s[3] and s[0] > segment]
+        return self.spark.read.schema(self.schema(name)).parquet(*paths) if paths else None
+
     # -- writing -------------------------------------------------------------
 
     def next_path(self, name: str, kind: str) -> str:

@@ -94,17 +94,26 @@ def land_feed_documents(feed: DataFrame) -> DataFrame:
     choice is a partial aggregate over narrow columns; the documents themselves
     are then selected by their unique ``doc_id``.
     """
-    usable = feed.filter(document_status() == "ok")
-    root_body = F.when(F.col("request_key").isNull(), body_digest())
-    chosen = (usable.select("doc_id", "endpoint", "request_key", "fetched_at",
-                            root_body.alias("_root"))
-              .groupBy("endpoint", "request_key", "_root")
-              .agg(_pick(by_first=False))
-              .select(F.col("_picked").alias("doc_id")))
+    chosen = chosen_documents(checked_documents(feed).drop("body"))
     return (feed.join(chosen, "doc_id", "left_semi")
             .select("doc_id", "endpoint", "request_key", "fetched_at", "body"))
 
 
+def checked_documents(feed: DataFrame) -> DataFrame:
+    """Documents with their status, the digest of root lists, and the bodies of usable ones."""
+    usable = F.col("status") == "ok"
+    return feed.withColumn("status", document_status()).select(
+        "doc_id", "endpoint", "request_key", "fetched_at", "status",
+        F.when(usable & F.col("request_key").isNull(), body_digest()).alias("list_digest"),
+        F.when(usable, F.col("body")).alias("body"))
+
+
+def chosen_documents(checked: DataFrame) -> DataFrame:
+    """Ids of the latest usable document for each key, and for each distinct root list."""
+    return (checked.filter(F.col("status") == "ok").groupBy("endpoint", "request_key", "list_digest")
+            .agg(_pick(by_first=False)).select(F.col("_picked").alias("doc_id")))
+
+
 def latest_fetch(feed: DataFrame, endpoint: str) -> DataFrame:
     """The latest fetch per key of ``endpoint``, usable or not.
 

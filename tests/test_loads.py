@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.plans import loads
 from rollcall.plans.store import TableStore
 from rollcall.session import new_work_folder
+from rollcall.sources.feed import land_feed_documents
 from rollcall.streaming.votes import VoteStream
 from rollcall.tables import read_table
 from tests.helpers import bag
@@ -263,3 +264,31 @@ def test_published_terms_refuse_what_the_model_refuses(spark, small_dir):
     s.publish_to("bad_dates")
     with pytest.raises(Exception, match="not a valid"):
         spark.table("bad_dates.terms").collect()
+
+
+def test_later_runs_land_new_documents_only(spark, small_dir):
+    feed = read_table(spark, small_dir, "feed_docs")
+    late = feed.agg(F.percentile("doc_id", 0.8)).first()[0]
+    s = store(spark, small_dir)
+    loads.land(s, feed.where(F.col("doc_id") <= late))
+    first = s.last_segment(loads.LANDED)
+    landed = loads.land(s, feed)
+    assert s.last_segment(loads.LANDED) == first + 1
+    added = spark.read.parquet(s.current_paths(loads.LANDED)[-1])
+    assert added.count() == feed.where(F.col("doc_id") > late).count() < feed.count()
+    assert rows(landed) == rows(land_feed_documents(feed))
+    # A feed without the late documents gives its own latest ones again.
+    assert rows(loads.land(s, feed.where(F.col("doc_id") <= late))) == rows(land_feed_documents(feed.where(F.col("doc_id") <= late)))
+
+
+def test_appends_read_nothing_older_than_unfinished_loads(spark, small_dir, monkeypatch):
+    s = store(spark, small_dir)
+    feed = read_table(spark, small_dir, "feed_docs")
+    landed, since = loads.land(s, feed), loads.read_mark(s)
+    loads.VoteLoad.stage(s, landed, since, f"{s.root}/stage-1").run()
+    looked_up = []
+    read = s.read_since
+    monkeypatch.setattr(s, "read_since", lambda name, segment: looked_up.append((name, segment)) or read(name, segment))
+    again = loads.VoteLoad.stage(s, landed, since, f"{s.root}/stage-2")
+    assert [w.n_rows for w in again.run()] == [0, 0]
+    assert looked_up == [("raw_ballots", 1), ("raw_votes", 1)]
