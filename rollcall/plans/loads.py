@@ -156,10 +156,11 @@ def candidate_votes(landed: DataFrame, since: str, before: str | None = None) ->
     return X.assign_row_ids(X.extract_agenda_votes(documents_of(landed, "proceedings", sittings)))
 
 
-def plan_vote_load(store: TableStore, landed: DataFrame, since: str,
-                   wait_for_results: bool = False, before: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """(vote rows, ballot rows) that a load from ``since`` selects, stored or not.
+def selected_votes(stored: DataFrame, landed: DataFrame, since: str,
+                   wait_for_results: bool = False, before: str | None = None) -> DataFrame:
+    """Vote rows with their ``ballots`` that a load from ``since`` selects, stored or not.
 
+    ``stored`` holds vote_id and row_id of the votes that are there already.
     A vote id already stored is skipped with all its occurrences, unless the
     stored row carries one of this load's own row ids: an earlier load wrote it,
     perhaps without all its ballots, and this one completes it.
@@ -167,7 +168,7 @@ def plan_vote_load(store: TableStore, landed: DataFrame, since: str,
     ``wait_for_results`` is left out until its result arrives.
     """
     candidates = candidate_votes(landed, since, before)
-    stored = (store.read("raw_votes").select("vote_id", "row_id")
+    stored = (stored.select("vote_id", "row_id")
               .join(candidates.select("vote_id"), "vote_id", "left_semi"))
     ours = candidates.select("row_id")
     foreign = stored.join(ours, "row_id", "left_anti").select("vote_id").distinct()
@@ -181,13 +182,12 @@ def plan_vote_load(store: TableStore, landed: DataFrame, since: str,
         j = selected.join(results, on, "left").filter(
             X.require_match(F.col("_result_vote_id").isNotNull(), F.col("vote_id")))
     consensus = C.is_consensus("heading")
-    votes = j.select(
+    return j.select(
         "sitting_id", "stage", C.question_label("title", "nr").alias("question"), "vote_id",
         "started_at", "ended_at", "description", "heading",
         C.is_closed(consensus, "n_voted").alias("is_closed"),
         consensus.alias("is_consensus"), "vote_time", *COUNT_COLUMNS, "row_id",
         "ballots")
-    return votes.drop("ballots"), ballots_of(votes)
 
 
 def ballots_of(votes: DataFrame) -> DataFrame:
@@ -238,9 +238,10 @@ class VoteLoad:
 
     @classmethod
     def stage(cls, store: TableStore, landed: DataFrame, since: str, staging: str,
-              wait_for_results: bool = False, before: str | None = None) -> "VoteLoad":
+              before: str | None = None) -> "VoteLoad":
         """Plan the load and write its rows to ``staging``; a missing result fails here."""
-        votes, ballots = plan_vote_load(store, landed, since, wait_for_results, before)
+        selected = selected_votes(store.read("raw_votes"), landed, since, before=before)
+        votes, ballots = selected.drop("ballots"), ballots_of(selected)
         stored = stored_row_ids(store, "raw_votes", votes, "vote_id").withColumn("_stored", F.lit(True))
         (votes.join(stored, "row_id", "left").withColumn("is_new", F.col("_stored").isNull())
          .drop("_stored").write.mode("errorifexists").parquet(f"{staging}/votes"))

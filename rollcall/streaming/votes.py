@@ -17,11 +17,13 @@ Each micro-batch is handled with ``foreachBatch``:
    results are read from the key buckets of the touched keys only (partition
    pruning on the bucket folders), so a batch does not rescan every document
    received before; sitting lists, one per session, are read whole.
-4. Ballots, then votes, are appended by deterministic row id, skipping rows
-   already stored, and the emitted vote rows are recorded per batch.
+4. The rows are compared with those that the stream last gave for the same
+   sittings.  New ones are appended, ballots first.  If a later document has
+   changed or withdrawn a vote, its old version is first taken out of the stored
+   tables, which rewrites them; equal documents change nothing.
 
-The cutoff is the stored mark when the stream starts.  Because every write is
-keyed by row id, replays, restarts and any split into micro-batches end with
+The cutoff is the stored mark when the stream first starts, and votes stored by then
+stay untouched.  Replays, restarts and any split into micro-batches end with
 the same rows as one batch load over all documents.
 """
 
@@ -43,6 +45,8 @@ INDEX_SCHEMA = "sitting_id STRING, vote_id STRING"
 RECEIVED_BUCKETS = 256
 RECEIVED_SCHEMA = RAW_SCHEMAS["feed_docs"] + ", key_bucket INT"
 TOUCHED_SCHEMA = "request_key STRING, endpoint STRING, key_bucket INT"
+#: Vote rows as the stream gave them, with a digest of the row and its ballots.
+GIVEN_SCHEMA = loads.NEW_VOTE_SCHEMA + ", digest STRING, batch INT, attempt STRING"
 FEED_FIELDS = ("doc_id", "endpoint", "request_key", "fetched_at", "http_status", "body")
 
 
@@ -62,18 +66,17 @@ class VoteStream:
         self.since = self._kept_since(since)
 
     def _kept_since(self, since: str | None) -> str:
-        """The cutoff that the stream first started with; later starts keep it."""
+        """The cutoff that the stream first started with; later starts keep it.
+
+        The votes stored by then are noted before it, as they belong to other loads.
+        """
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.state}/since/_SUCCESS")
         if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
             since = since if since is not None else loads.read_mark(self.store)
+            self.store.read("raw_votes").select("vote_id", "row_id").write.mode("overwrite").parquet(f"{self.state}/stored-before")
             self.spark.createDataFrame([(since,)], "since STRING").coalesce(1).write.mode("overwrite").parquet(f"{self.state}/since")
         return self.spark.read.parquet(f"{self.state}/since").first()["since"]
 
-    def _read_all(self, folder: str, schema: str) -> DataFrame:
-        """All batches of one state folder, without the batch partition column."""
-        df = self.spark.read.schema(schema).parquet(f"{self.state}/{folder}")
-        return df.select(*[f.name for f in self.spark.createDataFrame([], schema).schema.fields])
-
     def _received(self, buckets: list[int]) -> DataFrame:
         """Received sitting lists, and proceedings and results in ``buckets``, once each."""
         df = self.spark.read.schema(RECEIVED_SCHEMA).parquet(f"{self.state}/received")
@@ -132,9 +135,11 @@ class VoteStream:
         key = F.col("request_key")
         arrived_results = new.filter(F.col("endpoint") == "vote_results") \
             .select(key.alias("vote_id")).distinct()
+        # A newer list of a session may leave out sittings that an older one had.
+        listed = loads.documents_of(self._received([]), "sittings", new.filter(F.col("endpoint") == "sittings").select(key))
         touched_sittings = self._written(
             new.filter(F.col("endpoint") == "proceedings").select(key.alias("sitting_id"))
-            .unionByName(X.extract_sittings(new_usable).select("sitting_id"))
+            .unionByName(X.extract_sittings(listed.filter(FD.document_status() == "ok")).select("sitting_id"))
             .unionByName(self._index("vote_id", arrived_results).select("sitting_id"))
             .distinct(), "touched-sittings", batch_id, attempt)
         touched_votes = self._index("sitting_id", touched_sittings) \
@@ -150,15 +155,42 @@ class VoteStream:
             needed.filter(~sittings).join(touched.select("endpoint", "request_key"),
                                           ["endpoint", "request_key"], "left_semi"))
         landed = FD.land_feed_documents(wanted)
-        load = loads.VoteLoad.stage(self.store, landed, self.since, self._folder("staging", batch_id, attempt),
-                                    wait_for_results=True)
-        load.run()
-        load.selected.write.mode("errorifexists").parquet(self._folder("emitted", batch_id, attempt))
+        before = self.spark.read.parquet(f"{self.state}/stored-before")
+        selected = loads.selected_votes(before, landed, self.since, wait_for_results=True)
+        digest = F.sha2(F.to_json(F.struct(*selected.columns)), 256)
+        votes = self._written(selected.withColumn("digest", digest), "selected", batch_id, attempt)
+        self._store(votes, self._given(batch_id).join(touched_sittings, "sitting_id", "left_semi"), batch_id, attempt)
+        votes.drop("ballots").write.mode("errorifexists").parquet(self._folder("given", batch_id, attempt))
+        touched_sittings.write.mode("errorifexists").parquet(self._folder("done", batch_id, attempt))
+
+    def _store(self, votes: DataFrame, earlier: DataFrame, batch_id: int, attempt: str) -> None:
+        """Bring the stored tables from the ``earlier`` rows of some sittings to ``votes``."""
+        same = ["row_id", "digest"]
+        gone = self._written(earlier.join(votes, same, "left_anti").select("row_id"), "gone", batch_id, attempt)
+        if not gone.isEmpty():
+            for table, link in (("raw_ballots", "parent_id"), ("raw_votes", "row_id")):
+                self.store.replace(table, self.store.read(table).join(gone.toDF(link), link, "left_anti"))
+        new = votes.join(earlier, same, "left_anti")
+        # A stopped attempt may have stored some of them.
+        for table, rows, link in (("raw_ballots", loads.ballots_of(new), "parent_id"), ("raw_votes", new, "vote_id")):
+            stored = loads.stored_row_ids(self.store, table, rows, link)
+            self.store.append(table, rows.join(stored, "row_id", "left_anti"))
+
+    def _given(self, before_batch: int | None = None) -> DataFrame:
+        """What the stream now holds for each sitting: the rows of the last batch that touched it."""
+        if before_batch == 0:
+            return self.spark.createDataFrame([], GIVEN_SCHEMA)
+        turn = F.struct("batch", "attempt")
+        done = self.spark.read.schema("sitting_id STRING, batch INT, attempt STRING").parquet(f"{self.state}/done")
+        rows = self.spark.read.schema(GIVEN_SCHEMA).parquet(f"{self.state}/given")
+        if before_batch is not None:
+            done, rows = (df.filter(F.col("batch") < before_batch) for df in (done, rows))
+        last = done.groupBy("sitting_id").agg(F.max(turn).alias("last")).select("sitting_id", "last.*")
+        return rows.join(last, ["sitting_id", "batch", "attempt"], "left_semi")
 
     def emitted(self) -> DataFrame:
-        """Every vote row the stream has emitted, once each."""
-        return (self._read_all("emitted", loads.NEW_VOTE_SCHEMA)
-                .dropDuplicates(["row_id"]))
+        """The vote rows that the stream has stored, as its latest documents give them."""
+        return self._given().drop("digest", "batch", "attempt")
 
     def run(self, feed_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
             file_glob: str | None = None) -> None:
