@@ -27,6 +27,8 @@ SLICE = 1 << 16
 #: Sets in one piece of a large family.
 PIECE_SETS = 1024
 FANOUT = 8
+#: Shown n-grams in one part of those that are searched for shared ones.
+PART_TOKENS = 1 << 20
 #: Bits that tell most texts without a partner apart before the exact join (1 MB).
 PLACES = 1 << 23
 
@@ -202,13 +204,18 @@ def join(docs: DataFrame, id_col: str, text_col: str = "text", n_words: int = 5,
                      pa.array((check[cuts[1:]] - check[cuts[:-1]]).view(np.int64)), keys], names=["id", "n", "d1", "d2", "keys"])
 
     rows = kept(texts.mapInArrow(describe, "id long, n long, d1 long, d2 long, keys array<long>"), "sets")
-    classes = kept(rows.where("n > 0 and id is not null").groupBy("d1", "d2", "n").agg(F.min("id").alias("node"), F.first("keys").alias("keys")), "classes")
-    same = rows.where("n > 0 and id is not null").select("id", "d1", "d2", "n").join(classes.drop("keys"), ["d1", "d2", "n"]).select(F.col("id").alias("a"), F.col("node").alias("b"))
+    some = rows.where("n > 0 and id is not null")
+    classes = kept(some.groupBy("d1", "d2", "n").agg(F.min("id").alias("node")), "classes")
+    same = some.select("id", "d1", "d2", "n").join(classes, ["d1", "d2", "n"]).select(F.col("id").alias("a"), F.col("node").alias("b"))
 
-    keyed = classes.select("node", F.col("n").alias("size"), F.posexplode("keys").alias("place", "token")).withColumn("key", F.col("token"))
+    shared = kept(_shared(some.groupBy("d1", "d2", "n").agg(F.min("id").alias("node"), F.first("keys").alias("keys")).select("node", "n", "keys"),
+                          some.agg(F.sum(F.size("keys"))).first()[0] or 0), "shared")
+    enough = (shared.groupBy("node", "size").count()
+              .where(F.col("count") >= _prefix(F.ceil(F.col("size") * percent / 100), percent)).select("node"))
+    keyed = kept(shared.join(enough, "node", "left_semi"), "keyed")
     # Sizes of linked sets differ by a band at most, so each set joins its own band and the next.
     band = F.floor(F.log(F.col("size")) / (math.log(100 / percent) * (1 + 1e-9) if percent < 100 else 1e-9))
-    banded = kept(_promising(keyed, percent), "keyed").withColumn("band", F.explode(F.array(band, band + 1)))
+    banded = keyed.withColumn("band", F.explode(F.array(band, band + 1)))
     close = kept(_promising(banded.withColumn("key", F.xxhash64("token", "band")).drop("band"), percent), "close")
     groups = (close.where(F.col("place") < _prefix(F.col("size"), percent)).groupBy("key")
               .agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("who"), F.min("node").alias("least"))
@@ -258,6 +265,47 @@ def _prefix(size: Column, percent: int) -> Column:
     return size - F.ceil(size * percent / 100) + 1
 
 
+def _shared(sets: DataFrame, n_tokens: int) -> DataFrame:
+    """node, size, place and token of all shown n-grams (``keys``) that several sets show.
+
+    N-grams meet in parts by their hash. A task that finds one in several of its sets
+    sends only the first of them there, and the others, known to be shared, to any part.
+    So a part holds no more of an n-gram than there are batches, however common it is.
+    """
+    n_parts = np.uint64(1 + n_tokens // PART_TOKENS)
+    fields = {"token": np.int64, "node": np.int64, "size": np.int32, "place": np.int32, "known": np.bool_}
+
+    def deal(batches):
+        for batch in batches:
+            shown = np.diff(batch["keys"].offsets.to_numpy())
+            token = batch["keys"].flatten().to_numpy()
+            if not len(token):
+                continue
+            own = np.repeat(np.arange(len(shown)), shown)
+            order = np.argsort(token, kind="stable")
+            new = np.append(True, np.diff(token[order]) != 0)
+            start = np.flatnonzero(new)
+            held = np.diff(np.append(start, len(token)))
+            turn = np.arange(len(token)) - np.repeat(start, held)
+            columns = {"token": token[order], "node": batch["node"].to_numpy()[own][order], "size": batch["n"].to_numpy()[own][order],
+                       "place": (np.arange(len(token)) - np.repeat(np.cumsum(shown) - shown, shown))[order], "known": np.repeat(held > 1, held)}
+            part = ((mix(token[order].view(np.uint64)) + turn.astype(np.uint64)) % n_parts).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            used, first = np.unique(part[order], return_index=True)
+            cuts = list(zip(first, np.append(first[1:], len(part)), strict=True))
+            packed = {name: columns[name].astype(kind)[order] for name, kind in fields.items()}
+            yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array([x[a:b].tobytes() for a, b in cuts], pa.binary()) for x in packed.values())], names=["part", *fields])
+
+    def meet(found: pa.Table) -> pa.Table:
+        columns = {name: np.concatenate([np.frombuffer(x, dtype=kind) for x in found[name].to_pylist()]) for name, kind in fields.items()}
+        _, number, held = np.unique(columns["token"], return_inverse=True, return_counts=True)
+        keep = columns["known"] | (held[number] > 1)
+        return pa.table({name: columns[name][keep] for name in ("node", "size", "place", "token")})
+
+    return (sets.mapInArrow(deal, "part long, " + ", ".join(f"{name} binary" for name in fields))
+            .groupBy("part").applyInArrow(meet, "node long, size int, place int, token long"))
+
+
 def _promising(rows: DataFrame, percent: int) -> DataFrame:
     """Rows (node, size, place, token, key) whose key several nodes have, of nodes that have enough such tokens.
 
