@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.links import components, label
+from rollcall.llm.store import discard
 from rollcall.llm.text import SPACED, mix, pieces, words_of
 from rollcall.session import new_work_folder
 
@@ -203,13 +204,16 @@ def join(docs: DataFrame, id_col: str, text_col: str = "text", n_words: int = 5,
                     [batch["id"].slice(piece.first, piece.rows), pa.array(size), pa.array((spread[cuts[1:]] - spread[cuts[:-1]]).view(np.int64)),
                      pa.array((check[cuts[1:]] - check[cuts[:-1]]).view(np.int64)), keys], names=["id", "n", "d1", "d2", "keys"])
 
-    rows = kept(texts.mapInArrow(describe, "id long, n long, d1 long, d2 long, keys array<long>"), "sets")
+    shown = kept(texts.mapInArrow(describe, "id long, n long, d1 long, d2 long, keys array<long>"), "shown")
+    rows = kept(shown.drop("keys"), "sets")
     some = rows.where("n > 0 and id is not null")
     classes = kept(some.groupBy("d1", "d2", "n").agg(F.min("id").alias("node")), "classes")
     same = some.select("id", "d1", "d2", "n").join(classes, ["d1", "d2", "n"]).select(F.col("id").alias("a"), F.col("node").alias("b"))
 
-    shared = kept(_shared(some.groupBy("d1", "d2", "n").agg(F.min("id").alias("node"), F.first("keys").alias("keys")).select("node", "n", "keys"),
-                          some.agg(F.sum(F.size("keys"))).first()[0] or 0), "shared")
+    shown = shown.where("n > 0 and id is not null")
+    once = shown.groupBy("d1", "d2", "n").agg(F.min("id").alias("node"), F.first("keys").alias("keys")).select("node", "n", "keys")
+    shared = kept(_shared(once, shown.agg(F.sum(F.size("keys"))).first()[0] or 0), "shared")
+    discard(spark, f"{folder}/shown")  # by far the largest table, and no longer needed
     enough = (shared.groupBy("node", "size").count()
               .where(F.col("count") >= _prefix(F.ceil(F.col("size") * percent / 100), percent)).select("node"))
     keyed = kept(shared.join(enough, "node", "left_semi"), "keyed")
@@ -290,7 +294,7 @@ def _shared(sets: DataFrame, n_tokens: int) -> DataFrame:
             columns = {"token": token[order], "node": batch["node"].to_numpy()[own][order], "size": batch["n"].to_numpy()[own][order],
                        "place": (np.arange(len(token)) - np.repeat(np.cumsum(shown) - shown, shown))[order], "known": np.repeat(held > 1, held)}
             part = ((mix(token[order].view(np.uint64)) + turn.astype(np.uint64)) % n_parts).astype(np.int64)
-            order = np.argsort(part, kind="stable")
+            order = np.lexsort((own[order], part))  # what stands together compresses better
             used, first = np.unique(part[order], return_index=True)
             cuts = list(zip(first, np.append(first[1:], len(part)), strict=True))
             packed = {name: columns[name].astype(kind)[order] for name, kind in fields.items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
 
 def opened(path: str) -> tuple[fs.FileSystem, str]:
@@ -21,3 +22,9 @@ def read(path: str) -> bytes:
     system, name = opened(path)
     with system.open_input_file(name) as file:
         return file.read()
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete an intermediate table that the calling job has written and no longer reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
