@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions import vocabulary as V
-from rollcall.operators import bulk, factions, follow_up, models, positions, quality, reports
+from rollcall.operators import absences, bulk, factions, follow_up, models, positions, quality, reports
 from rollcall.operators import vote_pages as pages
+from rollcall.operators import vote_search
 from rollcall.plans import crawl, loads
 from rollcall.plans.store import TableStore
-from rollcall.sources import feed, xml
+from rollcall.sources import feed, fields, xml
 from rollcall.session import new_work_folder
 from rollcall.tables import read_table
 
@@ -68,6 +69,18 @@ def filter_roll_call(spark: SparkSession, folder: str) -> DataFrame:
     return models.filter_roll_call(read_table(spark, folder, "raw_votes"))
 
 
+#: Example search: agriculture, typed without diacritics and word endings.
+VOTE_SEARCH_TEXT = "zemes uki"
+
+
+def search_votes(spark: SparkSession, folder: str) -> DataFrame:
+    return vote_search.search_votes(read_table(spark, folder, "raw_votes"), VOTE_SEARCH_TEXT)
+
+
+def absence_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return absences.absence_streaks(read_table(spark, folder, "raw_ballots"), read_table(spark, folder, "raw_votes"), _terms(spark, folder))
+
+
 def question_stages(spark: SparkSession, folder: str) -> DataFrame:
     return follow_up.question_stages(read_table(spark, folder, "raw_votes"))
 
@@ -261,6 +274,12 @@ def crawl_feed(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.crawl(spark, crawl.answers_from(_landed(spark, folder)), since, new_work_folder(spark, "crawl"))
 
 
+def load_all_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of the documents that loads parse, stored whether or not a table has a column for it."""
+    store = _store(spark, folder)
+    return fields.load_all_fields(store, loads.land(store, _feed(spark, folder)))[0]
+
+
 def missed_votes(spark: SparkSession, folder: str) -> DataFrame:
     mark = high_water_mark(spark, folder).first()["mark"]
     return follow_up.missed_votes(_landed(spark, folder), read_table(spark, folder, "raw_votes"), mark)

@@ -147,6 +147,10 @@ class TableStore:
         """The number of the table's newest segment; 0 if there is only the seed."""
         return max((s[0] for s in self._segments(name)), default=0)
 
+    def segment_path(self, name: str, segment: int) -> str:
+        """The folder of a committed segment."""
+        return next(s[2] for s in self._segments(name) if s[0] == segment and s[3])
+
     def read_since(self, name: str, segment: int) -> DataFrame | None:
         """The rows written after a segment, or None if there are none."""
         paths = [s[2] for s in self._segments(name) if s[3] and s[0] > segment]

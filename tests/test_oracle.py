@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rollcall import jobs
-from rollcall.operators import bulk, factions, models, quality, reports
+from rollcall.operators import absences, bulk, factions, models, quality, reports
 from rollcall.plans import loads
 from tests.conftest import duck
 from tests.helpers import bag
@@ -51,6 +51,7 @@ CASES = {
     "faction_vote_breakdown": (jobs.faction_vote_breakdown, bulk.faction_vote_breakdown_sql()),
     "member_faction_history": (jobs.member_faction_history, factions.member_faction_history_sql()),
     "faction_loyalty": (jobs.faction_loyalty, factions.faction_loyalty_sql()),
+    "absence_streaks": (jobs.absence_streaks, absences.absence_streaks_sql()),
 }
 
 
