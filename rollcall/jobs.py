@@ -392,6 +392,10 @@ def refresh_tables(spark: SparkSession, folder: str) -> DataFrame:
     return loads.written_frame(spark, written)
 
 
+def preview_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.preview_refresh(_store(spark, folder), _feed(spark, folder))
+
+
 def full_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, folder)
     written = loads.full_refresh_run(store, _feed(spark, folder), store.root)

@@ -148,6 +148,28 @@ def ingest_members(store: TableStore, feed: DataFrame,
     return Written("raw_members", "merge", store.replace("raw_members", merged))
 
 
+def preview_refresh(store: TableStore, feed: DataFrame) -> DataFrame:
+    """Records that a refresh would add to or remove from the stored terms, sessions, members and sittings.
+
+    A changed record is one removed and one added. Nothing is stored, and how often a
+    table repeats a record doesn't matter.
+    """
+    landed = FD.land_feed_documents(feed)
+    refreshed = {"raw_terms": X.extract_terms(landed), "raw_sessions": X.extract_sessions(landed),
+                 "raw_members": merge_members(store.read("raw_members"), member_batch(feed)),
+                 "raw_sittings": listed_sittings(landed)}
+
+    def changes(name: str, after: DataFrame) -> DataFrame:
+        before = store.read(name)
+        record = F.array(*[F.col(c).cast("string") for c in before.columns]).alias("record")
+        sides = before.select(record, F.lit(True).alias("old")).unionAll(after.select(record, F.lit(False).alias("old")))
+        return (sides.groupBy("record").agg(F.bool_or("old").alias("before"), F.bool_and("old").alias("gone"))
+                .where(~F.col("before") | F.col("gone"))
+                .select(F.lit(name).alias("table_name"), F.when(F.col("gone"), "removed").otherwise("added").alias("change"), "record"))
+
+    return reduce(DataFrame.unionAll, [changes(name, after) for name, after in refreshed.items()])
+
+
 # -- vote load -------------------------------------------------------------------
 
 def candidate_votes(landed: DataFrame, since: str, before: str | None = None) -> DataFrame:

@@ -292,3 +292,21 @@ def test_appends_read_nothing_older_than_unfinished_loads(spark, small_dir, monk
     again = loads.VoteLoad.stage(s, landed, since, f"{s.root}/stage-2")
     assert [w.n_rows for w in again.run()] == [0, 0]
     assert looked_up == [("raw_ballots", 1), ("raw_votes", 1)]
+
+
+def test_preview_shows_exactly_what_a_refresh_changes(spark, small_dir):
+    s = store(spark, small_dir)
+    feed = read_table(spark, small_dir, "feed_docs")
+    tables = ("raw_terms", "raw_sessions", "raw_members", "raw_sittings")
+
+    def records():
+        return {(t, *("" if v is None else f"={v}" for v in r)) for t in tables for r in s.read(t).collect()}
+
+    before, preview = records(), loads.preview_refresh(s, feed).collect()
+    assert records() == before
+    landed = loads.land(s, feed)
+    loads.ingest_terms(s, landed), loads.ingest_sessions(s, landed), loads.ingest_members(s, feed), loads.ingest_sittings(s, landed)
+    after = records()
+    found = {c: {(r.table_name, *("" if v is None else f"={v}" for v in r.record)) for r in preview if r.change == c} for c in ("added", "removed")}
+    assert found == {"added": after - before, "removed": before - after} and len(preview) == sum(map(len, found.values()))
+    assert loads.preview_refresh(s, feed).isEmpty()
