@@ -416,6 +416,13 @@ def scheduled_runs(spark: SparkSession, folder: str, warehouse: str | None = Non
     return loads.scheduled_runs(store, _feed(spark, folder), store.root, RUN_CUTOFFS, database)
 
 
+def undo_run(spark: SparkSession, folder: str, runs: int = 1) -> DataFrame:
+    """Scheduled runs on a new warehouse, of which the latest are taken back."""
+    warehouse = new_work_folder(spark, "warehouse")
+    scheduled_runs(spark, folder, warehouse)
+    return loads.undo_runs(TableStore(spark, warehouse, seed=folder), runs)
+
+
 def publish_models(spark: SparkSession, folder: str) -> DataFrame:
     written = loads.publish_models(_store(spark, folder))
     return (loads.written_frame(spark, written)

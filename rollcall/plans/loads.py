@@ -417,11 +417,44 @@ def scheduled_runs(store: TableStore, feed: DataFrame, work: str, cutoffs: Seque
     audits = []
     for number, before in enumerate(cutoffs, 1):
         since = read_mark(store)
+        _note_start(store)
         audit = written_frame(store.spark, full_refresh_run(store, feed, work, before, database), with_status=True)
         audits.append(audit.select(F.lit(number).alias("run_no"), F.lit(since).cast("timestamp_ntz").alias("since"), *audit.columns))
     return reduce(DataFrame.unionAll, audits)
 
 
+RAW_TABLES = ("raw_terms", "raw_sessions", "raw_members", "raw_sittings", "raw_votes", "raw_ballots")
+#: Each scheduled run with the newest segment of every raw table before it, and again once it is taken back.
+RUNS, RUN_SCHEMA = "scheduled_runs", "run INT, table_name STRING, segment INT, undone BOOLEAN"
+
+
+def _runs(store: TableStore) -> list[Row]:
+    return store.read(RUNS, RUN_SCHEMA).collect() if store.exists(RUNS) else []
+
+
+def _note_start(store: TableStore) -> None:
+    run = max((r["run"] for r in _runs(store)), default=0) + 1
+    store.append(RUNS, store.spark.createDataFrame([(run, t, store.last_segment(t), False) for t in RAW_TABLES], RUN_SCHEMA).coalesce(1))
+
+
+def undo_runs(store: TableStore, runs: int = 1) -> DataFrame:
+    """Take back the latest scheduled runs: every raw table gets the rows that it had before them.
+
+    Returns table_name, n_rows and the restored mark. Runs count as taken back only when all
+    tables are restored, so the same call finishes what a stopped one has begun.
+    """
+    noted = _runs(store)
+    undone = {r["run"] for r in noted if r["undone"]}
+    left = sorted({r["run"] for r in noted} - undone)
+    if not 0 < runs <= len(left):
+        raise ValueError(f"can't take back {runs} runs of {len(left)}")
+    before = {r["table_name"]: r["segment"] for r in noted if r["run"] == left[-runs]}
+    rows = [(name, store.restore(name, before[name])) for name in RAW_TABLES]
+    taken = [(run, None, None, True) for run in left[-runs:]]
+    store.append(RUNS, store.spark.createDataFrame(taken, RUN_SCHEMA).coalesce(1))
+    return store.spark.createDataFrame(rows, "table_name STRING, n_rows BIGINT").withColumn("mark", F.lit(read_mark(store)).cast("timestamp_ntz"))
+
+
 def repair_duplicate_votes(store: TableStore) -> DataFrame:
     """Drop vote copies (keeping the smallest row id) and their ballots."""
     from rollcall.operators import quality as Q

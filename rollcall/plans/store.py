@@ -107,9 +107,12 @@ class TableStore:
             out.append((int(seq), kind, path, done))
         return sorted(out)
 
-    def current_paths(self, name: str) -> list[str] | None:
-        """Committed folders that make up the table now; None if only the seed has it."""
-        committed = [s for s in self._segments(name) if s[3]]
+    def current_paths(self, name: str, until: int | None = None) -> list[str] | None:
+        """Committed folders that make up the table now; None if only the seed has it.
+
+        With ``until``, the folders that made it up when that segment was the newest.
+        """
+        committed = [s for s in self._segments(name) if s[3] and (until is None or s[0] <= until)]
         bases = [i for i, s in enumerate(committed) if s[1] == "base"]
         if bases:
             return [s[2] for s in committed[bases[-1]:]]
@@ -143,6 +146,11 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def restore(self, name: str, segment: int) -> int:
+        """Make the table what it was when ``segment`` was its newest; returns its row count."""
+        paths = self.current_paths(name, segment) or self._seed_paths(name)
+        return self.replace(name, self.spark.read.schema(self.schema(name)).parquet(*paths))
+
     def last_segment(self, name: str) -> int:
         """The number of the table's newest segment; 0 if there is only the seed."""
         return max((s[0] for s in self._segments(name)), default=0)

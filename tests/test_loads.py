@@ -310,3 +310,26 @@ def test_preview_shows_exactly_what_a_refresh_changes(spark, small_dir):
     found = {c: {(r.table_name, *("" if v is None else f"={v}" for v in r.record)) for r in preview if r.change == c} for c in ("added", "removed")}
     assert found == {"added": after - before, "removed": before - after} and len(preview) == sum(map(len, found.values()))
     assert loads.preview_refresh(s, feed).isEmpty()
+
+
+def test_undone_runs_leave_tables_and_mark_as_before(spark, small_dir):
+    s = store(spark, small_dir)
+    feed = read_table(spark, small_dir, "feed_docs")
+
+    def state():
+        return {t: rows(s.read(t)) for t in loads.RAW_TABLES}, loads.read_mark(s)
+
+    cutoffs = ["2026-01-01 00:00:00", "2027-01-01 00:00:00"]
+    start = state()
+    loads.scheduled_runs(s, feed, s.root, cutoffs[:1])
+    first = state()
+    audit = rows(loads.scheduled_runs(s, feed, s.root, cutoffs[1:]))
+    second = state()
+    undone = loads.undo_runs(s).collect()
+    assert state() == first and {(r.table_name, r.n_rows, str(r.mark)) for r in undone} == {(t, sum(c.values()), first[1]) for t, c in first[0].items()}
+    assert rows(loads.scheduled_runs(s, feed, s.root, cutoffs[1:])) == audit and state() == second
+    with pytest.raises(ValueError, match="3 runs of 2"):
+        loads.undo_runs(s, 3)
+    assert state() == second
+    loads.undo_runs(s, 2)
+    assert state() == start
