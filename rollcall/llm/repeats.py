@@ -3,16 +3,17 @@
 Every string of ``length`` bytes has an anchor, its least hashed run of GRAM bytes.
 Equal strings have equal anchors, so only anchors that occur twice matter. The
 stretch of all strings around an anchor often repeats as a whole. Where stretches
-differ, their suffixes are sorted by the difference-cover algorithm, in groups
-that hold all stretches of an anchor: sort sampled triples, recurse on their
-names, merge the other suffixes, and compare neighbours.
+differ, their suffixes are sorted by the difference-cover algorithm, in parts of
+bounded size: sort sampled triples, recurse on their names, merge the other
+suffixes, and compare neighbours. Where an anchor's stretches fill several parts,
+the first of each part's equal strings are then compared across parts.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.text import hash_spans, mix, pieces, powers, prefix_sums
@@ -21,8 +22,6 @@ from rollcall.session import new_work_folder
 GRAM = 24
 #: Bytes of stretches that one suffix sort takes, about.
 SORTED_BYTES = 400_000
-#: Different stretches of one anchor that are sorted together; the strings of more go by their hashes.
-MOST_STRETCHES = 2000
 
 #: Bits that tell most anchors without a repeat apart before the exact join (4 MB).
 PLACES = 1 << 25
@@ -103,10 +102,15 @@ def _repeats_in_text(text: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return again
 
 
-def _string_runs(rows: list[tuple], length: int) -> list[tuple]:
-    """(id, start, end) covered by strings of the stretches (id, start, bytes) that stand earlier in another or the same one."""
-    sizes = np.array([len(r[2]) for r in rows])
-    data = np.frombuffer(b"".join(r[2] for r in rows), dtype=np.uint8)
+def _sorted_strings(rows: list[tuple], length: int) -> pa.RecordBatch:
+    """Sort the strings of stretches (gram, split, id, start, bytes) and find those that stand earlier among them.
+
+    Gives the runs of such strings, with a null string hash. Of split anchors it also
+    gives each string's first place, with the string's hash, to compare it with other parts.
+    """
+    grams, split, ids, begins = (np.array(column) for column in list(zip(*rows, strict=True))[:4])
+    sizes = np.array([len(r[4]) for r in rows])
+    data = np.frombuffer(b"".join(r[4] for r in rows), dtype=np.uint8)
     first = np.cumsum(sizes) - sizes
     of = np.repeat(np.arange(len(rows)), sizes)
     inner = np.arange(len(data)) - first[of]
@@ -114,29 +118,21 @@ def _string_runs(rows: list[tuple], length: int) -> list[tuple]:
     order = order[inner[order] + length <= sizes[of[order]]]
     hashes = hash_spans(data, order, order + length)
     group = np.append(0, np.cumsum(hashes[1:] != hashes[:-1]))
-    ids, begins = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
     place = begins[of[order]] + inner[order]
     by_place = np.lexsort((place, ids[of[order]], group))
-    sorted_group = group[by_place]
-    same = np.append(False, sorted_group[1:] == sorted_group[:-1])
-    begin = np.append(True, sorted_group[1:] != sorted_group[:-1])
+    begin = np.append(True, np.diff(group[by_place]) > 0)
     lead = by_place[np.maximum.accumulate(np.where(begin, np.arange(len(begin)), 0))]
-    later = same & ((ids[of[order[by_place]]] != ids[of[order[lead]]]) | (place[by_place] != place[lead]))
+    later = (ids[of[order[by_place]]] != ids[of[order[lead]]]) | (place[by_place] != place[lead])
     at = np.sort(order[by_place[later]])
-    if not len(at):
-        return []
-    cut = np.flatnonzero(np.append(True, (np.diff(at) > 1) | (of[at[1:]] != of[at[:-1]])))
-    end = at[np.append(cut[1:], len(at)) - 1]
-    at = at[cut]
-    return list(zip(ids[of[at]].tolist(), (begins[of[at]] + inner[at]).tolist(), (begins[of[end]] + inner[end] + length).tolist(), strict=True))
-
-
-RUNS = "id long, start long, end long"
-
-
-def _runs_batch(runs: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*runs, strict=True) if runs else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["id", "start", "end"])
+    cut = np.flatnonzero(np.append(True, (np.diff(at) > 1) | (of[at[1:]] != of[at[:-1]]))) if len(at) else at
+    end = at[np.append(cut[1:], len(at)) - 1] if len(at) else at
+    head = by_place[begin & split[of[order[by_place]]]]
+    at = np.append(at[cut], order[head])
+    end = np.append(end, order[head])
+    known = np.arange(len(at)) < len(cut)
+    string = np.append(np.zeros(len(cut), dtype=np.int64), hashes[head].view(np.int64))
+    return pa.RecordBatch.from_arrays([pa.array(grams[of[at]]), pa.array(string, mask=known), pa.array(ids[of[at]]), pa.array(begins[of[at]] + inner[at]),
+                                       pa.array(begins[of[end]] + inner[end] + length)], names=["gram", "string", "id", "start", "end"])
 
 
 def repeated_runs(docs: DataFrame, id_col: str, text_col: str = "text", length: int = 100) -> DataFrame:
@@ -189,36 +185,27 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str = "text", length:
     leads = mixed.groupBy("gram", "whole").agg(F.min("id").alias("lead"))
     mixed = kept(mixed.drop("first").join(leads, ["gram", "whole"]), "mixed")
     runs.append(mixed.where("id > lead").select("id", "start", "end"))
-    leads = mixed.where("id = lead").select("gram", "id", "start", "body")
-    many = leads.groupBy("gram").count().where(F.col("count") > MOST_STRETCHES).select("gram")
+    leads = mixed.where("id = lead").select("gram", "whole", "id", "start", "body")
+    large = (leads.groupBy("gram").agg(F.ceil(F.sum(F.length("body")) / SORTED_BYTES).alias("parts")).where("parts > 1"))
 
     def sort(batches):
         rows, size, last = [], 0, None
         for batch in batches:
-            for gram, *row in zip(*(batch[c].to_pylist() for c in ("gram", "id", "start", "body")), strict=True):
-                if gram != last and size > SORTED_BYTES:
-                    yield _runs_batch(_string_runs(rows, length))
+            for gram, part, *row in zip(*(batch[c].to_pylist() for c in ("gram", "part", "id", "start", "body")), strict=True):
+                if (gram, part) != last and size > SORTED_BYTES:
+                    yield _sorted_strings(rows, length)
                     rows, size = [], 0
-                rows.append(row)
-                size, last = size + len(row[2]), gram
+                rows.append((gram, part is not None, *row))
+                size, last = size + len(row[2]), (gram, part)
         if rows:
-            yield _runs_batch(_string_runs(rows, length))
-
-    few = leads.join(many, "gram", "left_anti")
-    runs.append(few.repartition("gram").sortWithinPartitions("gram").mapInArrow(sort, RUNS))
-
-    def strings(batches):
-        for batch in batches:
-            for id_, start, body in zip(*(batch[c].to_pylist() for c in ("id", "start", "body")), strict=True):
-                data = np.frombuffer(body, dtype=np.uint8)
-                at = np.arange(len(data) - length + 1)
-                yield pa.RecordBatch.from_arrays([pa.array(hash_spans(data, at, at + length).view(np.int64)), pa.array(np.full(len(at), id_)), pa.array(at + start)], names=["string", "id", "start"])
-
-    hashed = kept(leads.join(many, "gram", "left_semi").mapInArrow(strings, "string long, id long, start long"), "strings")
-    own = hashed.groupBy("string", "id").agg(F.min("start").alias("own"))
-    earliest = own.groupBy("string").agg(F.min("id").alias("lead"))
-    hashed = hashed.join(earliest, "string").join(own, ["string", "id"]).where("id > lead or start > own")
-    runs.append(hashed.select("id", "start", (F.col("start") + length).alias("end")))
+            yield _sorted_strings(rows, length)
+
+    strings = kept(leads.join(large, "gram", "left").withColumn("part", F.expr("pmod(xxhash64(whole), parts)")).drop("whole", "parts")
+                   .repartition("gram", "part").sortWithinPartitions("gram", "part")
+                   .mapInArrow(sort, "gram long, string long, id long, start long, end long"), "strings")
+    runs.append(strings.where("string is null").select("id", "start", "end"))
+    order = Window.partitionBy("gram", "string").orderBy("id", "start")
+    runs.append(strings.where("string is not null").withColumn("place", F.rank().over(order)).where("place > 1").select("id", "start", "end"))
     out = runs[0]
     for more in runs[1:]:
         out = out.union(more)

@@ -52,11 +52,14 @@ def test_similar_texts_equal_brute_force(spark, monkeypatch, piece, percent):
     assert {r.id: (r.n_shingles, r.component) for r in found} == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
-def test_repeated_passages_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("part", [400_000, 3000])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, part):
     passages = [" ".join(x.split()[:30]) for x in near_copies(12, seed=5)]
     rnd = random.Random(1)
     texts = [" ".join(rnd.choice([*passages, f"own{i} text{i} here{i}"]) for _ in range(4)) for i in range(40)] + ["é" * 130, "é" * 130, "a" * 300]
-    df = docs(spark, texts)
+    line = "this line stands in every one of them and brings few anchors"
+    texts += [f"{rnd.getrandbits(160):x} {line} {rnd.choice(('', 'to the same end as many others, by far '))}{rnd.getrandbits(160):x}" for _ in range(3000)]
+    df = docs(spark, texts).repartition(8)
     seen, want = set(), {}
     for i, text in sorted({(r.doc_id, r.text or "") for r in df.collect() if r.doc_id is not None}):
         data = text.encode()
@@ -67,11 +70,10 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch):
                 gone[at:at + 100] = [True] * 100
             seen.add(string)
         want[i] = bytes(b for b, g in zip(data, gone, strict=True) if not g)
-    for most in (2000, 1):
-        monkeypatch.setattr(repeats, "MOST_STRETCHES", most)
-        found = repeats.remove(df, "doc_id").collect()
-        assert len(found) == df.count()
-        assert {r.id: bytes(r.kept) for r in found if r.id is not None} == want
+    monkeypatch.setattr(repeats, "SORTED_BYTES", part)
+    found = repeats.remove(df, "doc_id").collect()
+    assert len(found) == df.count()
+    assert {r.id: bytes(r.kept) for r in found if r.id is not None} == want
 
 
 def test_benchmark_phrases_equal_brute_force(spark):
