@@ -88,13 +88,15 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages, archives = read_table(spark, folder, "pages"), new_work_folder(spark, "archives")
     warc.write(pages, archives, "page_id")
     keys = pages.select(warc.capture_key(F.col("url"), F.col("page_id")).alias("key"))
-    (warc.lookup(keys, archives).select("page", "record_type", "refers_to", F.length("payload").cast("long").alias("payload_bytes"),
+    (warc.lookup(keys, archives).select("page", "record_type", "refers_to", "digest", F.length("payload").cast("long").alias("payload_bytes"),
                                         F.sha2("payload", 256).alias("payload_digest")).write.parquet(f"{archives}/read"))
     read = spark.read.parquet(f"{archives}/read")
-    whole = read.where("record_type = 'response'").select(F.col("page").alias("refers_to"), F.col("payload_bytes").alias("n"), F.col("payload_digest").alias("d"))
-    return (read.join(whole, "refers_to", "left")
-            .select(F.col("page").alias("page_id"), F.coalesce("n", "payload_bytes").alias("payload_bytes"),
-                    F.coalesce("d", "payload_digest").alias("payload_digest"), "record_type", "refers_to"))
+    whole = (read.where("record_type = 'response'").groupBy(F.col("page").alias("refers_to"), F.col("payload_digest").alias("digest"))
+             .agg(F.max("payload_bytes").alias("n")))
+    is_revisit = F.col("record_type") == "revisit"
+    return (read.join(whole, ["refers_to", "digest"], "left")
+            .select(F.col("page").alias("page_id"), F.when(is_revisit, F.col("n")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+                    F.when(is_revisit, F.col("digest")).otherwise(F.col("payload_digest")).alias("payload_digest"), "record_type", "refers_to"))
 
 
 def deduplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:

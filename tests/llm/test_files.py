@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
+import hashlib
+from collections import Counter
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from rollcall.llm import vectors, warc
+from rollcall.llm import jobs, vectors, warc
 from rollcall.llm.links import components
 from rollcall.session import new_work_folder
 
@@ -22,6 +27,33 @@ def test_pages_come_back_from_the_archives(spark):
     assert found == {1: ("response", None, long), 2: ("revisit", 1, ""), 3: ("response", None, "<p>"), 4: ("response", None, "<p>"), 5: ("response", None, "")}
 
 
+def test_archived_pages_equal_plain_counting(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_LINES", 3)
+    long, other = "<p>one</p>" * 15, "<p>two</p>" * 20
+    rows = [(1, "http://a.org/", long), (1, "http://a.org/", long), (1, "http://a.org/", other), (2, "http://a.org/", long), (3, None, other), (3, None, other),
+            (4, "http://b.org/\r\nx y", "<p>"), (5, "", "<p>"), (6, "http://c.org/", None), (7, "http://c.org/", "x" * 99), (8, "http://c.org/", "x" * 99),
+            *[(9, "http://same.org/", f"{i % 2}" * 300) for i in range(20)]]
+    spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("key", F.lit("clash")).repartition(4).write.parquet(f"{tmp_path}/pages.parquet")
+    want = Counter()
+    for page, _, html in rows:
+        first = min(p for p, _, h in rows if h == html)
+        revisit = len(html or "") >= 100 and page != first
+        want[page, len(html or ""), hashlib.sha256((html or "").encode()).hexdigest(), "revisit" if revisit else "response", first if revisit else None] += 1
+    assert Counter(tuple(r) for r in jobs.archive_pages(spark, str(tmp_path)).collect()) == want
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/empty/pages.parquet")
+    assert jobs.archive_pages(spark, f"{tmp_path}/empty").count() == 0
+
+
+def test_records_have_the_required_fields(spark):
+    folder = new_work_folder(spark, "archives")
+    warc.write(spark.createDataFrame([(1, "http://a.org/", "<p>" * 50), (2, None, "<p>" * 50)], "page_id long, url string, html string").coalesce(1), folder, "page_id")
+    text = b"".join(gzip.decompress(x.read_bytes()) for x in Path(folder.removeprefix("file:"), "archives").iterdir())
+    assert text.count(b"WARC/1.1\r\n") == 2 and text.endswith(b"\r\n\r\n")
+    for name, count in {"WARC-Type": 2, "WARC-Record-ID": 2, "WARC-Date": 2, "WARC-Target-URI": 2, "WARC-Profile": 1, "WARC-Refers-To-Target-URI": 1}.items():
+        assert text.count(f"\r\n{name}: ".encode()) == count
+    assert text.count(b"HTTP/1.1 200 OK") == 2 and text.count(b"<p>") == 50
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(150, 16))
