@@ -16,7 +16,7 @@ from rollcall.functions import vocabulary as V
 from rollcall.operators import absences, bulk, factions, follow_up, models, positions, quality, reports
 from rollcall.operators import vote_pages as pages
 from rollcall.operators import vote_search
-from rollcall.plans import crawl, loads
+from rollcall.plans import crawl, history_pages, loads
 from rollcall.plans.store import TableStore
 from rollcall.sources import feed, fields, xml
 from rollcall.session import new_work_folder
@@ -238,6 +238,13 @@ def all_member_histories(spark: SparkSession, folder: str) -> DataFrame:
     return stored(hist, new_work_folder(spark, "member-histories"), ["member_name"])
 
 
+def next_history_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The second page of a member's history, read from the stored histories of all members."""
+    histories = history_pages.store_histories(bulk.all_member_histories(_facts(spark, folder), _terms(spark, folder)),
+                                              new_work_folder(spark, "history-pages"))
+    return history_pages.page_after(histories, after=V.HISTORY_PAGE_SIZE)
+
+
 # -- feed documents and extraction ---------------------------------------------
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:

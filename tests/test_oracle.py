@@ -36,6 +36,7 @@ CASES = {
     "stream_ballot_facts": (jobs.stream_ballot_facts, models.BALLOT_FACTS_SQL),
     "filter_member": (jobs.filter_member, reports.filter_member_sql()),
     "history_page": (jobs.history_page, reports.history_page_sql()),
+    "next_history_page": (jobs.next_history_page, reports.history_page_sql(page=1)),
     "search_history": (jobs.search_history, reports.search_history_sql(jobs.HISTORY_SEARCH_TEXT)),
     "search_directory": (jobs.search_directory,
                          reports.search_directory_sql(jobs.DIRECTORY_SEARCH_TEXT)),
