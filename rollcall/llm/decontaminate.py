@@ -5,23 +5,31 @@ own vocabulary. A phrase can't span a word that no benchmark item has, so only
 runs of known words are indexed. Phrases are searched backwards through the
 wavelet ranks of the Burrows-Wheeler transform, found again by sampled suffix
 positions, and merged to spans.
+
+The phrases are worked out on executors, in parts of a bounded size that are kept in
+the shared store. Tasks load one part at a time, so a benchmark may have any size.
 """
 
 from __future__ import annotations
 
+import pickle
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
+from rollcall.llm import store
 from rollcall.llm.text import ALNUM, KeyIndex, pieces, with_columns, words_of
+from rollcall.session import new_work_folder
 
 WINDOW = 10
 #: Every how many positions a suffix position is kept.
 SAMPLED = 8
-#: Characters of benchmark text that may go to every task.
-MOST_CHARS = 200_000_000
+#: Characters of benchmark text whose phrases a task holds at once, more or less.
+PART_CHARS = 8_000_000
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
@@ -101,28 +109,6 @@ class FMIndex:
         return at
 
 
-class Phrases:
-    """The benchmark's windows as word numbers, and the items that hold each."""
-
-    def __init__(self, items: list[tuple[object, str]], window: int):
-        texts = pa.array([text for _, text in items], pa.string())
-        words = []
-        for piece in pieces(texts):
-            _, _, hashes, first = words_of(piece, ALNUM)
-            words += np.split(hashes, first[1:-1])
-        known = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *words]))
-        self.vocabulary, self.n_words = KeyIndex(known), len(known)
-        self.shortest = min([window, *(len(w) for w in words if len(w))])
-        found: dict[tuple, set] = {}
-        for (item, _), own in zip(items, words, strict=True):
-            own = (np.searchsorted(known, own) + 1).tolist()
-            for i in range(max(1, len(own) - window + 1) if own else 0):
-                found.setdefault(tuple(own[i:i + window]), set()).add(item)
-        self.lengths = np.array([len(x) for x in found], dtype=np.int64)
-        self.words = np.array([x + (0,) * (window - len(x)) for x in found], dtype=np.int64).reshape(-1, window)
-        self.items = [sorted(x for x in own if x is not None) for own in found.values()]
-
-
 def _ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All numbers of the ranges [low, high), with the range of each."""
     size = np.maximum(high - low, 0)
@@ -130,8 +116,41 @@ def _ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return low[of] + np.arange(len(of)) - np.repeat(np.cumsum(size) - size, size), of
 
 
+class Phrases:
+    """The distinct windows of some benchmark items as word numbers, and the items that hold each."""
+
+    def __init__(self, ids: list, texts: pa.Array, window: int):
+        hashes, sizes = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+        for piece in pieces(texts):
+            _, _, own, first = words_of(piece, ALNUM)
+            hashes.append(own)
+            sizes.append(np.diff(first))
+        size = np.concatenate(sizes)
+        known, number = np.unique(np.concatenate(hashes), return_inverse=True)
+        self.vocabulary, self.n_words = KeyIndex(known), len(known)
+        first = np.cumsum(size) - size
+        at, item = _ranges(first, first + np.where(size > 0, np.maximum(size - window + 1, 1), 0))
+        words = np.zeros((len(at), window), dtype=np.int32)
+        for i in range(window):
+            inside = size[item] > i
+            words[inside, i] = number[at[inside] + i] + 1
+        self.words, phrase = np.unique(words, axis=0, return_inverse=True)
+        self.lengths = (self.words > 0).sum(axis=1)
+        self.shortest = int(self.lengths.min(initial=window))
+        holds = np.unique(np.stack([phrase.reshape(-1), item]), axis=1)
+        self.ids, self.items = ids, holds[1]
+        self.first_item = np.searchsorted(holds[0], np.arange(len(self.words) + 1))
+
+    def items_of(self, pairs: np.ndarray, found: dict[int, set]) -> None:
+        """Add the ids of the items that hold each text's phrases to its set."""
+        at, of = _ranges(self.first_item[pairs[1]], self.first_item[pairs[1] + 1])
+        for text, item in np.unique(np.stack([pairs[0][of], self.items[at]]), axis=1).T.tolist():
+            if self.ids[item] is not None:
+                found.setdefault(text, set()).add(self.ids[item])
+
+
 def _shard(column: pa.Array, phrases: Phrases):
-    """Words and hit words by text, (text, start, end) of the merged spans in bytes, and (text, phrase) pairs."""
+    """Words by text, (text, word, start, end) of those within phrases, in bytes, and (text, phrase) pairs."""
     n_words, symbols, where = [], [], []
     for piece in pieces(column):
         starts, ends, words, first = words_of(piece, ALNUM)
@@ -143,13 +162,12 @@ def _shard(column: pa.Array, phrases: Phrases):
         use = np.flatnonzero((number > 0) & (np.bincount(run, minlength=1)[run] >= phrases.shortest)) if len(run) else run
         gap = np.flatnonzero(breaks[use])
         symbols.append(np.insert(number[use], gap, 0))
-        place = np.stack([text[use] + piece.first, starts[use] - piece.starts[text[use]], ends[use] - piece.starts[text[use]], use - first[text[use]]])
+        place = np.stack([text[use] + piece.first, use - first[text[use]], starts[use] - piece.starts[text[use]], ends[use] - piece.starts[text[use]]])
         where.append(np.insert(place, gap, -1, axis=1))
     n_words = np.concatenate([np.zeros(0, dtype=np.int64), *n_words])
     symbols = np.append(np.concatenate([np.zeros(0, dtype=np.int64), *symbols]), 0)
-    none = np.zeros((0, 3), dtype=np.int64)
     if len(symbols) == 1 or not len(phrases.words):
-        return n_words, np.zeros_like(n_words), none, none[:, :2]
+        return n_words, np.zeros((4, 0), dtype=np.int64), np.zeros((2, 0), dtype=np.int64)
     where = np.concatenate([*where, np.full((4, 1), -1)], axis=1)
     index = FMIndex(symbols, phrases.n_words)
     rows, phrase = _ranges(*index.search(phrases.words, phrases.lengths))
@@ -157,12 +175,14 @@ def _shard(column: pa.Array, phrases: Phrases):
     covers = np.zeros(len(symbols) + 1, dtype=np.int64)
     np.add.at(covers, at, 1)
     np.add.at(covers, at + phrases.lengths[phrase], -1)
-    hit = np.flatnonzero(np.cumsum(covers[:-1]) > 0)
-    text, start, end, word = where[:, hit]
-    new = np.append(True, (text[1:] != text[:-1]) | (word[1:] != word[:-1] + 1)) if len(hit) else np.zeros(0, bool)
-    merged = np.stack([text[new], start[new], end[np.append(new[1:], True)] if len(hit) else end], axis=1)
-    pairs = np.unique(np.stack([where[0, at], phrase], axis=1), axis=0)
-    return n_words, np.bincount(text, minlength=len(n_words)), merged, pairs
+    return n_words, where[:, np.cumsum(covers[:-1]) > 0], np.unique(np.stack([where[0, at], phrase]), axis=1)
+
+
+def _merged(words: np.ndarray) -> np.ndarray:
+    """(text, start, end) of each run of neighbours among (text, word, start, end) in order."""
+    text, word, start, end = words
+    new = np.append(True, (text[1:] != text[:-1]) | (word[1:] != word[:-1] + 1))[:len(text)]
+    return np.stack([text[new], start[new], end[np.append(new[1:], True)[:len(text)]]], axis=1)
 
 
 def search(docs: DataFrame, benchmark: DataFrame, item_col: str, text_col: str = "text", window: int = WINDOW, rewrite: bool = False) -> DataFrame:
@@ -173,25 +193,39 @@ def search(docs: DataFrame, benchmark: DataFrame, item_col: str, text_col: str =
     a null id is never listed). The text goes, or with ``rewrite`` stays without the
     merged spans. Null and empty texts, documents or items, hold no words.
     """
-    chars = benchmark.agg(F.sum(F.length(text_col))).first()[0] or 0
-    if chars > MOST_CHARS:
-        raise ValueError(f"the benchmark has {chars} characters; pass it in parts of {MOST_CHARS} at most")
-    items = [tuple(row) for row in benchmark.where(F.length(text_col) > 0).select(item_col, text_col).distinct().collect()]
-    shared = docs.sparkSession.sparkContext.broadcast(Phrases(items, window))
+    folder = new_work_folder(docs.sparkSession, "phrases")
     item_type = benchmark.schema[item_col].dataType
+    items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")).where(F.length("text") > 0).distinct()
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+
+    def save(phrases: Phrases) -> str:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        store.write(path, pickle.dumps(phrases))
+        return path
+
+    def build(rows: pa.Table) -> pa.Table:
+        return pa.table({"path": [save(Phrases(rows["item"].to_pylist(), rows["text"].combine_chunks(), window))]})
+
+    part = F.pmod(F.xxhash64("item", "text"), F.lit(-(-chars // PART_CHARS) or 1)).alias("part")
+    paths = [r.path for r in items.groupBy(part).applyInArrow(build, "path string").collect()]
+    paths = paths or [save(Phrases([], pa.array([], pa.string()), window))]
 
     def mark(batches):
-        phrases = shared.value
+        held = phrases = None
         for batch in batches:
-            n_words, n_hit, spans, pairs = _shard(batch[text_col], phrases)
-            found: dict[int, set] = {}
-            for text, phrase in pairs.tolist():
-                found.setdefault(text, set()).update(phrases.items[phrase])
-            added = {"n_words": pa.array(n_words, pa.int64()), "n_hit": pa.array(n_hit, pa.int64()),
+            hits, found = [], {}
+            for path in paths:
+                if path != held:
+                    held, phrases = path, pickle.loads(store.read(path))
+                n_words, hit, pairs = _shard(batch[text_col], phrases)
+                phrases.items_of(pairs, found)
+                hits.append(hit)
+            hit = np.unique(np.concatenate(hits, axis=1), axis=1)
+            added = {"n_words": pa.array(n_words, pa.int64()), "n_hit": pa.array(np.bincount(hit[0], minlength=batch.num_rows), pa.int64()),
                      "items": pa.array([sorted(found.get(i, ())) for i in range(batch.num_rows)])}
             if rewrite:
                 texts = batch[text_col].to_pylist()
-                for text, start, end in spans[::-1].tolist():
+                for text, start, end in _merged(hit)[::-1].tolist():
                     own = texts[text] if isinstance(texts[text], bytes) else texts[text].encode()
                     texts[text] = own[:start] + own[end:]
                 added[text_col] = pa.array([x.decode() if isinstance(x, bytes) else x for x in texts], pa.string())

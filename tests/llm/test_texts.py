@@ -85,6 +85,32 @@ def test_benchmark_phrases_equal_brute_force(spark):
     assert (found[1].n_words, found[1].text, found[4].id) == (0, None, "clash")
 
 
+@pytest.mark.parametrize("part", [8_000_000, 300])
+def test_benchmark_in_parts_equals_brute_force(spark, monkeypatch, part):
+    rnd = random.Random(9)
+    monkeypatch.setattr(decontaminate, "PART_CHARS", part)
+    items = [(i % 30, " ".join(rnd.choice("abcde") for _ in range(rnd.choice([0, 4, 9, 14, 30])))) for i in range(40)]
+    texts = [" ".join(rnd.choice([t for _, t in items] + ["a B c", "x, y"]) for _ in range(rnd.choice([1, 3, 6]))) for _ in range(60)]
+    df = docs(spark, texts)
+    windows = [(i, w[k:k + 10]) for i, t in items if (w := t.split()) for k in range(max(1, len(w) - 9))]
+    want = []
+    for r in df.collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (r.text or "").lower())
+        hit, met = set(), set()
+        for item, w in windows:
+            for k in range(len(words) - len(w) + 1):
+                if words[k:k + len(w)] == w:
+                    hit |= set(range(k, k + len(w)))
+                    met.add(item)
+        want.append((r.doc_id, len(words), len(hit), sorted(met)))
+    table = spark.createDataFrame(items, "item_id long, text string")
+    found = [(r.doc_id, r.n_words, r.n_hit, r["items"]) for r in decontaminate.search(df, table, "item_id").collect()]
+    assert sorted(found, key=str) == sorted(want, key=str)
+    empty = decontaminate.search(df, table.where("false"), "item_id").agg(F.sum("n_words"), F.sum("n_hit")).first()
+    assert tuple(empty) == (sum(n for _, n, _, _ in want), 0)
+    assert decontaminate.search(df.where("false"), table, "item_id").count() == 0
+
+
 def test_secrets_keep_their_places_and_are_scanned_once(spark):
     # Credentials made up for the test.
     texts = ["é token: 'abcdef' and secret: token:abcdefgh", "AKIA" + "A1" * 9 + " " + "0a" * 12, "password=12345", "API-KEY=zzzzzz api_key = zzzzzz"]
