@@ -16,7 +16,7 @@ from rollcall.functions import vocabulary as V
 from rollcall.operators import absences, bulk, factions, follow_up, models, positions, quality, reports
 from rollcall.operators import vote_pages as pages
 from rollcall.operators import vote_search
-from rollcall.plans import crawl, history_pages, loads
+from rollcall.plans import crawl, history_pages, kept_counts, loads
 from rollcall.plans.store import TableStore
 from rollcall.sources import feed, fields, xml
 from rollcall.session import new_work_folder
@@ -385,6 +385,16 @@ def ingest_new_ballots(spark: SparkSession, folder: str) -> DataFrame:
     return _vote_load(spark, folder).ballots
 
 
+def member_page_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The member against the chamber, from kept counts to which a vote load has added its own ballots."""
+    store = _store(spark, folder)
+    kept_counts.update(store)
+    landed = loads.land(store, _feed(spark, folder))
+    loads.VoteLoad.stage(store, landed, loads.read_mark(store), f"{store.root}/staging-votes").run()
+    kept_counts.update(store)
+    return kept_counts.member_vs_chamber(store)
+
+
 # Example backfill cutoff, earlier than the stored mark.
 BACKFILL_SINCE = "2023-07-01 00:00:00"
 

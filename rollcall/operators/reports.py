@@ -41,18 +41,20 @@ def filter_member(facts: DataFrame, member: str) -> DataFrame:
 TERM_KEY = ("term_name", "start_date", "end_date")
 
 
-def page_counts(terms: DataFrame, facts: DataFrame, member: str, as_of: str) -> DataFrame:
+def page_counts(terms: DataFrame, facts: DataFrame, member: str, as_of: str, n: str | None = None) -> DataFrame:
     """Facts per term option and choice: of the whole chamber and of ``member``.
 
     One pass over the facts answers the term list, the window and both share
     tables of a member page.  The result has at most (terms + 1) x choices rows
     and is checkpointed, so its several uses do not rescan the facts.
+    ``n`` names the column with the number of facts that a row stands for, if not one.
     """
-    tagged = I.tag_intervals(facts.select("member_name", "choice", "vote_time"),
+    stands_for = F.lit(1) if n is None else F.col(n)
+    tagged = I.tag_intervals(facts.select("member_name", "choice", "vote_time", stands_for.alias("n")),
                              I.term_intervals(terms, as_of, with_all_terms=True))
     return (tagged.groupBy(*TERM_KEY, "all_terms", "choice")
-            .agg(F.count(F.lit(1)).alias("n_all"),
-                 F.count(F.when(F.col("member_name") == F.lit(member), 1)).alias("n_member"))
+            .agg(F.sum("n").alias("n_all"),
+                 F.sum(F.when(F.col("member_name") == F.lit(member), F.col("n")).otherwise(0)).alias("n_member"))
             .checkpoint(eager=True))
 
 
@@ -178,8 +180,8 @@ def search_history(history: DataFrame, text: str) -> DataFrame:
     return search_rows(history, text, ["choice", "question", "subject", "outcome", "vote_link"])
 
 
-def _page_parts(terms: DataFrame, facts: DataFrame, member: str, term: str, as_of: str):
-    counts = page_counts(terms, facts, member, as_of)
+def _page_parts(terms: DataFrame, facts: DataFrame, member: str, term: str, as_of: str, n: str | None = None):
+    counts = page_counts(terms, facts, member, as_of, n)
     window = page_window(terms, facts, member, term, as_of, counts)
     options = term_options(terms, facts, member, as_of, counts).filter(
         F.col("term_name") == F.lit(term))
@@ -213,9 +215,12 @@ def chamber_choice_share(terms: DataFrame, facts: DataFrame, member: str = V.DEF
 
 
 def member_vs_chamber(terms: DataFrame, facts: DataFrame, member: str = V.DEFAULT_MEMBER,
-                      term: str = V.ALL_TERMS, as_of: str = V.DEFAULT_AS_OF) -> DataFrame:
-    """The member's choice shares beside the chamber's, over the same window."""
-    chosen = _page_parts(terms, facts, member, term, as_of)
+                      term: str = V.ALL_TERMS, as_of: str = V.DEFAULT_AS_OF, n: str | None = None) -> DataFrame:
+    """The member's choice shares beside the chamber's, over the same window.
+
+    ``facts`` may be counted already: ``n`` then names the column with the counts.
+    """
+    chosen = _page_parts(terms, facts, member, term, as_of, n)
     mine = _share_rows(chosen, "n_member", F.lit(member))
     chamber = _share_rows(chosen, "n_all", F.lit(V.CHAMBER_LABEL))
     return mine.unionByName(chamber).distinct()

@@ -164,6 +164,10 @@ class TableStore:
         paths = [s[2] for s in self._segments(name) if s[3] and s[0] > segment]
         return self.spark.read.schema(self.schema(name)).parquet(*paths) if paths else None
 
+    def replaced_since(self, name: str, segment: int) -> bool:
+        """Whether the whole table was written anew after a segment."""
+        return any(s[3] and s[1] == "base" and s[0] > segment for s in self._segments(name))
+
     # -- writing -------------------------------------------------------------
 
     def next_path(self, name: str, kind: str) -> str:
