@@ -2,8 +2,8 @@
 
 Every shard has a hierarchy of graphs: all its vectors in the lowest, a thinning
 sample in those above. A search goes down the hierarchy with a beam of the best
-vectors met. Beams widen until a brute-force audit of each shard passes, and for
-any vector whose beam is full of near ones. Every vector is searched in every shard, its
+vectors met. Beams widen until a brute-force audit of each shard passes, for its own
+vectors and for those of other shards, and for any vector whose beam is full of near ones. Every vector is searched in every shard, its
 finds are checked by their cosine in double precision, and the links are united.
 """
 
@@ -27,6 +27,10 @@ SHARD_ROWS = 200_000
 NEIGHBOURS, BEAM = 12, 48
 #: Share of its links that an audited row must find on average, and rows with links in an audit.
 RECALL, AUDITED = 0.99, 256
+#: Vectors drawn from all shards that every shard's audit asks for.
+ASKED = 2048
+#: Vectors that a task searches in one graph before it loads the next.
+SEARCHED = 50_000
 BLOCK = 512
 
 
@@ -163,26 +167,47 @@ def _linked(graph: Graph, exact: np.ndarray, q: np.ndarray, least: float) -> tup
     return query[sure], row[sure]
 
 
-def _audited(graph: Graph, exact: np.ndarray, least: float) -> None:
-    """Widen the beam until sampled rows of the shard find nearly all links that brute force does.
+def _audited(graph: Graph, exact: np.ndarray, least: float, others: np.ndarray) -> None:
+    """Widen the beam until sampled vectors find nearly all links to the shard that brute force does.
 
-    A row's link with itself doesn't count, and rows with few links count as much as
-    those with many. Rows are drawn until AUDITED of them have links, or all are drawn.
+    Vectors of other shards (``others``) and rows of this one must each find them. A row's
+    link with itself doesn't count, and vectors with few links count as much as those with
+    many. Rows are drawn until AUDITED of them have links, or all are drawn.
     """
+    def linked(q: np.ndarray) -> np.ndarray:
+        return sum((q @ exact[i:i + 20_000].T >= least).sum(axis=1) for i in range(0, len(exact), 20_000))
+
+    links = linked(others)
+    far = np.flatnonzero(links)[:AUDITED]
+    audits = [(others[far], np.full(len(far), -1), links[far])]
     order = np.random.default_rng(1).permutation(len(exact))
     sample, links = order[:0], np.zeros(0, dtype=np.int64)
     for start in range(0, len(order), AUDITED):
         if len(sample) >= AUDITED:
             break
         drawn = order[start:start + AUDITED]
-        n = sum((exact[drawn] @ exact[i:i + 20_000].T >= least).sum(axis=1) for i in range(0, len(exact), 20_000)) - 1
+        n = linked(exact[drawn]) - 1
         sample, links = np.concatenate([sample, drawn[n > 0]]), np.concatenate([links, n[n > 0]])
-    while len(sample) and graph.beam < len(exact):
-        query, row = _linked(graph, exact, exact[sample], least)
-        found = np.bincount(query[row != sample[query]], minlength=len(sample))
-        if (found / links).mean() >= RECALL:
-            break
-        graph.beam *= 2
+    audits.append((exact[sample], sample, links))
+    for asked, own, links in audits:
+        while len(asked) and graph.beam < len(exact):
+            query, row = _linked(graph, exact, asked, least)
+            found = np.bincount(query[row != own[query]], minlength=len(asked))
+            if (found / links).mean() >= RECALL:
+                break
+            graph.beam *= 2
+
+
+def _blocks(batches):
+    """Batches put together until they hold SEARCHED rows."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(x.num_rows for x in held) >= SEARCHED:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held = []
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
 
 
 def near_duplicates(vectors: DataFrame, id_col: str, vector_col: str, least: float = 0.9) -> DataFrame:
@@ -206,11 +231,15 @@ def near_duplicates(vectors: DataFrame, id_col: str, vector_col: str, least: flo
         own = distinct.where(F.col("dim") == dim).select("first", "copies", "v")
         shards = max(SHARDS, -(-n // SHARD_ROWS))
 
-        def build(rows):
+        shard = F.pmod(F.xxhash64("first"), F.lit(shards))
+        drawn = own.select(shard.alias("shard"), "v").orderBy(F.xxhash64("v"), "first").limit(ASKED).toArrow()
+        shard_of, asked = drawn["shard"].to_numpy(), _unit(drawn["v"].combine_chunks(), dim)
+
+        def build(key, rows):
             rows = rows.sort_by("first").combine_chunks()
             exact = _unit(rows["v"].combine_chunks(), len(rows["v"][0]))
             graph = Graph(exact.astype(np.float32))
-            _audited(graph, exact, least)
+            _audited(graph, exact, least, asked[shard_of != key[0].as_py()])
             own, row = _linked(graph, exact, exact, least)
             buffer = io.BytesIO()
             np.savez(buffer, exact=exact, first=rows["first"].to_numpy(), copies=rows["copies"].to_numpy(), group=label(len(exact), own, row),
@@ -219,13 +248,13 @@ def near_duplicates(vectors: DataFrame, id_col: str, vector_col: str, least: flo
             store.write(path, buffer.getvalue())
             return pa.table({"path": [path]})
 
-        paths = [r["path"] for r in own.groupBy(F.pmod(F.xxhash64("first"), F.lit(shards)).alias("shard")).applyInArrow(build, "path string").collect()]
+        paths = [r["path"] for r in own.groupBy(shard.alias("shard")).applyInArrow(build, "path string").collect()]
 
         def search(batches, paths=paths):
-            for batch in batches:
+            for batch in _blocks(batches):
                 if not batch.num_rows:
                     continue
-                q, first = _unit(batch["v"], len(batch["v"][0])), batch["first"].to_numpy()
+                q, first = _unit(batch["v"].combine_chunks(), len(batch["v"][0])), batch["first"].to_numpy()
                 total = batch["copies"].to_numpy() - 1
                 a, b = [first], [first]
                 for path in paths:

@@ -8,6 +8,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rollcall.llm import jobs, vectors, warc
@@ -69,11 +70,13 @@ def test_near_vectors_equal_brute_force(spark):
     assert {found[i][1] for i in range(190, 280)} == {0}
 
 
-def test_audit_sees_missing_links_of_small_groups():
+@pytest.mark.parametrize("in_another_shard", [False, True])
+def test_audit_sees_missing_links_of_small_groups(in_another_shard):
     rng = np.random.default_rng(0)
     pairs = rng.normal(size=(50, 64))
     x = np.concatenate([np.ones((200, 64)) + 0.01 * rng.normal(size=(200, 64)), pairs, pairs + 0.01 * rng.normal(size=(50, 64)), rng.normal(size=(300, 64))])
     x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x, others = (np.delete(x, slice(250, 300), axis=0), x[250:300]) if in_another_shard else (x, x[:0])
 
     class Narrow:
         """Finds only a row itself and the large group until its beam is wide."""
@@ -86,7 +89,7 @@ def test_audit_sees_missing_links_of_small_groups():
             return query[near], row[near]
 
     graph = Narrow()
-    vectors._audited(graph, x, 0.9)
+    vectors._audited(graph, x, 0.9, others)
     assert graph.beam == 192
 
 
