@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from rollcall import jobs
 from rollcall.plans import loads
 from rollcall.plans.store import RAW_SCHEMAS, TableStore
 from rollcall.session import new_work_folder
 from rollcall.streaming.votes import VoteStream
+from rollcall.tables import RAW_TABLES, read_table, table_path
 from tests.helpers import bag
 from tests.test_crawl import _info, _proceedings, _sitting
 
@@ -54,3 +56,11 @@ def test_later_documents_correct_and_withdraw_votes(spark, tmp_path):
         assert bag(tuple(r) for r in s.read("raw_votes").select("row_id", "n_for").collect()) == bag((r.row_id, str(r.n_for)) for r in selected.collect())
         ballots = loads.ballots_of(selected).select("parent_id", "list_idx", "member_id", "row_id")
         assert bag(tuple(r) for r in s.read("raw_ballots").select(*ballots.columns).collect()) == bag(tuple(r) for r in ballots.collect())
+
+
+def test_tables_stored_as_folders_of_files(spark, small_dir, tmp_path):
+    for table in RAW_TABLES:
+        read_table(spark, small_dir, table).repartition(2).write.parquet(table_path(str(tmp_path), table))
+    for streamed, whole in ((jobs.stream_vote_ingest, jobs.ingest_new_votes), (jobs.stream_ballot_facts, jobs.ballot_facts)):
+        want = bag(tuple(r) for r in whole(spark, small_dir).collect())
+        assert want and bag(tuple(r) for r in streamed(spark, str(tmp_path)).collect()) == want
