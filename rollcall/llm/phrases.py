@@ -28,6 +28,8 @@ WORD_BITS = 21
 WORDS = (1 << WORD_BITS) - 1
 CHUNK_BYTES = 1 << 20
 ADD_KEYS = 1 << 16
+#: Phrases written out at once when a trie leaves the task.
+WRITE_PHRASES = 1 << 16
 
 STOPS = np.zeros(256, dtype=bool)
 STOPS[list(b".,;:!?\n\v\f\r")] = True
@@ -143,7 +145,8 @@ class Counter:
         if not len(names):
             return
         keys, counts = (np.concatenate(x) for x in zip(*leaves, strict=True))
-        yield self._runs(pa.array([b""], pa.binary()), np.zeros(1, dtype=np.uint64), np.array([counts.sum()]))
+        del leaves
+        yield from self._runs(pa.array([b""], pa.binary()), np.zeros(1, dtype=np.uint64), np.array([counts.sum()]))
         order = pc.sort_indices(names).to_numpy()
         names, rank = names.take(pa.array(order)), np.zeros(len(order) + 1, dtype=np.uint64)
         rank[order + 1] = np.arange(1, len(order) + 1)
@@ -163,19 +166,29 @@ class Counter:
                 found = np.zeros(len(first), dtype=np.uint64)
                 for word in words:
                     found = mix(found + hashes[word])
-                yield self._runs(words, found, np.add.reduceat(counts[full], first), names)
+                total = np.add.reduceat(counts[full], first)
+                del node, full, first
+                yield from self._runs(words, found, total, names)
+        pa.default_memory_pool().release_unused()
 
-    def _runs(self, words, hashes: np.ndarray, counts: np.ndarray, names: pa.Array | None = None) -> pa.RecordBatch:
+    def _runs(self, words, hashes: np.ndarray, counts: np.ndarray, names: pa.Array | None = None):
+        """One row for each partition, in batches, so that only some phrases are spelt out at a time."""
         part = (hashes % np.uint64(self.n_parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
-        if names is not None:
-            words = [names.take(pa.array(word[order])) for word in words]
-            words = words[0] if len(words) == 1 else pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.binary()))
         used, first = np.unique(part[order], return_index=True)
-        cuts = pa.array(np.append(first, len(order)), pa.int32())
-        phrases = pc.binary_join(pa.ListArray.from_arrays(cuts, words), pa.scalar(b"\n", pa.binary()))
-        return pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(self.lang, pa.string()), len(used)), pa.array(used), phrases.cast(pa.string()), pa.ListArray.from_arrays(cuts, pa.array(counts[order]))],
-                                          names=["lang", "part", "phrases", "counts"])
+        cuts = np.append(first, len(order))
+        a = 0
+        while a < len(used):
+            b = max(a + 1, int(np.searchsorted(cuts, cuts[a] + WRITE_PHRASES, side="right")) - 1)
+            some, own = order[cuts[a]:cuts[b]], pa.array(cuts[a:b + 1] - cuts[a], pa.int32())
+            spelt = words
+            if names is not None:
+                spelt = [names.take(pa.array(word[some])) for word in words]
+                spelt = spelt[0] if len(spelt) == 1 else pc.binary_join_element_wise(*spelt, pa.scalar(b" ", pa.binary()))
+            phrases = pc.binary_join(pa.ListArray.from_arrays(own, spelt), pa.scalar(b"\n", pa.binary()))
+            yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(self.lang, pa.string()), b - a), pa.array(used[a:b]), phrases.cast(pa.string()), pa.ListArray.from_arrays(own, pa.array(counts[some]))],
+                                             names=["lang", "part", "phrases", "counts"])
+            a = b
 
 
 def _merged(runs: pa.Table, least: int) -> pa.Table:

@@ -76,6 +76,16 @@ def test_full_tries_burst_and_leave_the_task(spark, monkeypatch):
     assert total == want
 
 
+def test_phrases_leave_in_small_batches(monkeypatch):
+    monkeypatch.setattr(phrases, "WRITE_PHRASES", 30)
+    counter = phrases.Counter("en", 50)
+    assert not list(counter.add(pa.array([text for _, text in made_up(60)])))
+    batches = list(counter.spill())
+    assert max(sum(map(len, b["counts"].to_pylist())) for b in batches if len(b) > 1) <= 30
+    parts = Counter((p, n.count(" ")) for b in batches for p, names in zip(b["part"].to_pylist(), b["phrases"].to_pylist(), strict=True) for n in [names.split("\n")[0]] if n)
+    assert len(parts) > 50 and set(parts.values()) == {1}  # still one row for each partition and length
+
+
 def test_scores_stay_exact_beyond_64_bits(spark):
     n = 3_000_000_019
     df = spark.createDataFrame([(n, n + 7, 2 * n + 1)], "a long, l long, r long")
