@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from rollcall import jobs
+from rollcall.operators import models
 from rollcall.operators.factions import faction_agreement
 from rollcall.operators.positions import member_positions
 from rollcall.operators.vote_pages import vote_pages
@@ -100,3 +103,18 @@ def test_vote_pages(spark):
     assert [tuple(x) for x in got["1"]["items"]] == [("Q", None), ("Q", "S"), ("other", "S")]
     assert [tuple(x) for x in got["1"]["ballots"]] == [("m1", "A B", "F", "Už"), ("m2", None, None, "Nebalsavo")]
     assert got["2"]["is_consensus"] and got["2"]["ballots"] == [] and got["2"]["outcome"] == "Kita"
+
+
+def _tasks_by_vote(df):
+    """Numbers of tasks that ballots are dealt out to by their vote."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return {int(n) for n in re.findall(r"hashpartitioning\(parent_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan)}
+
+
+def test_tasks_of_faction_counts_grow_with_the_ballots(spark, tables, monkeypatch, tmp_path):
+    raw_ballots, raw_votes, terms, ballots, _ = tables
+    monkeypatch.setattr(models, "BALLOTS_PER_TASK", 10)
+    for name, table in (("raw_ballots", raw_ballots), ("raw_votes", raw_votes)):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (jobs.faction_vote_breakdown, jobs.faction_loyalty):
+        assert _tasks_by_vote(job(spark, str(tmp_path))) == {len(ballots) // 10 + 1}
