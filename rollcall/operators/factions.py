@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rollcall.functions import columns as C
 from rollcall.functions import vocabulary as V
 from rollcall.operators.bulk import tag_terms
-from rollcall.operators.models import model_ballots
+from rollcall.operators.models import ballots_by_vote
 
 RECORDED = (V.CHOICE_FOR, V.CHOICE_AGAINST, V.CHOICE_ABSTAINED)
 
@@ -109,11 +109,11 @@ def faction_agreement(raw_ballots: DataFrame, raw_votes: DataFrame, terms: DataF
 
     Pairs are formed among the few factions of one vote, never among members.
     """
-    lines = (faction_lines(model_ballots(raw_ballots, raw_votes)).filter(F.col("faction_line").isNotNull())
+    lines = (faction_lines(ballots_by_vote(raw_ballots, raw_votes)).filter(F.col("faction_line").isNotNull())
              .select("parent_id", F.struct("faction", "faction_line").alias("line"))
              .groupBy("parent_id").agg(F.sort_array(F.collect_list("line")).alias("lines")))
     times = tag_terms(raw_votes.select(F.col("row_id").alias("parent_id"), "vote_time"), terms, as_of, with_all_terms=False)
-    pairs = (lines.join(times.select("parent_id", "term_name"), "parent_id")
+    pairs = (lines.join(times.select("parent_id", "term_name").hint("shuffle_hash"), "parent_id")
              .select("term_name", "lines", F.posexplode("lines").alias("place", "a"))
              .select("term_name", "a", F.explode(F.slice("lines", F.col("place") + 2, F.size("lines"))).alias("b")))
     same = F.count(F.when(F.col("a.faction_line") == F.col("b.faction_line"), 1))

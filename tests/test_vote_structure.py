@@ -118,3 +118,9 @@ def test_tasks_of_faction_counts_grow_with_the_ballots(spark, tables, monkeypatc
         table.write.parquet(f"{tmp_path}/{name}.parquet")
     for job in (jobs.faction_vote_breakdown, jobs.faction_loyalty):
         assert _tasks_by_vote(job(spark, str(tmp_path))) == {len(ballots) // 10 + 1}
+
+
+def test_tasks_of_faction_agreement_grow_with_the_ballots(tables, monkeypatch):
+    raw_ballots, raw_votes, terms, ballots, _ = tables
+    monkeypatch.setattr(models, "BALLOTS_PER_TASK", 10)
+    assert _tasks_by_vote(faction_agreement(raw_ballots, raw_votes, terms, "2027-01-01")) == {len(ballots) // 10 + 1}
