@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import vocabulary as V
 from rollcall.operators import intervals as I
-from rollcall.operators.ranking import first_k, numbered
+from rollcall.operators.ranking import first_k
 from rollcall.operators.reports import HISTORY_COLUMNS, history_order, history_rows
 
 TERM_KEY = ("term_name", "start_date", "end_date")
@@ -131,12 +131,26 @@ def all_history_first_pages(facts: DataFrame, terms: DataFrame, as_of: str = V.D
 
 def all_member_histories(facts: DataFrame, terms: DataFrame,
                          as_of: str = V.DEFAULT_AS_OF) -> DataFrame:
-    """Every member's history for each of the member's term options, numbered."""
-    tagged = tag_terms(facts.filter(F.col("member_name").isNotNull()), terms, as_of,
-                       with_all_terms=True)
-    rows = history_rows(tagged, "member_name", "term_name")
-    out = numbered(rows, ["member_name", "term_name"], history_order())
-    return out.select("member_name", "term_name", "position", *HISTORY_COLUMNS)
+    """Every member's history for each of the member's term options, numbered.
+
+    A history may be too long for one task, so its days are dealt out in order and each
+    fact travels once, whatever the number of its terms. How many rows of a term come on
+    later days is counted beforehand and travels along, as a row without a time.
+    """
+    day = [F.col("member_name"), F.col("day")]
+    named = (I.with_names(facts.filter(F.col("member_name").isNotNull()), I.term_intervals(terms, as_of, with_all_terms=True))
+             .withColumn("day", F.to_date("vote_time")))
+    later = Window.partitionBy("member_name", "term_name").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    counts = (named.select(*day, F.explode("term_names").alias("term_name")).groupBy(*day, "term_name").agg(F.count("*").alias("n"))
+              .select(*day, F.array("term_name").alias("term_names"), F.coalesce(F.sum("n").over(later), F.lit(0)).alias("later")))
+    dealt = named.unionByName(counts, allowMissingColumns=True).repartitionByRange(F.col("member_name"), F.col("day").desc())
+    in_day = Window.partitionBy(*day, "term_name").orderBy(*history_order())
+    all_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = (dealt.withColumn("term_name", F.explode("term_names"))
+            .withColumn("position", (F.max("later").over(all_day) + F.row_number().over(in_day)).cast("int"))
+            .filter(F.col("vote_time").isNotNull()))
+    return (history_rows(rows, "member_name", "term_name", "position")
+            .select("member_name", "term_name", "position", *HISTORY_COLUMNS))
 
 
 # ---------------------------------------------------------------------------

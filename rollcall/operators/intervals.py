@@ -95,7 +95,11 @@ def tag_names(rows: DataFrame, intervals: DataFrame, ts_col: str = "vote_time",
 
     With ``how="left"`` a row inside no interval is kept once, with a NULL name.
     """
-    names = F.array_distinct(F.transform("covering", lambda t: t["term_name"]))
-    found = _covered(rows, intervals, ts_col, how, names)
     explode = F.explode_outer if how == "left" else F.explode
-    return found.select(*rows.columns, explode("_found").alias("term_name"))
+    return with_names(rows, intervals, ts_col, how).select(*rows.columns, explode("term_names").alias("term_name"))
+
+
+def with_names(rows: DataFrame, intervals: DataFrame, ts_col: str = "vote_time", how: str = "inner") -> DataFrame:
+    """Every row once, with the distinct names of the intervals that it falls in as the array ``term_names``."""
+    names = F.array_distinct(F.transform("covering", lambda t: t["term_name"]))
+    return _covered(rows, intervals, ts_col, how, names).select(*rows.columns, F.col("_found").alias("term_names"))

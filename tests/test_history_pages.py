@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from rollcall.functions import vocabulary as V
+from rollcall.operators import bulk
 from rollcall.plans.history_pages import page_after, store_histories
 from rollcall.session import new_work_folder
 
@@ -32,3 +36,26 @@ def test_pages_together_equal_the_history(spark):
     assert all(a.high < b.low for a, b in zip(files, files[1:]))
     plan = page_after(stored, "Ona", "all", 3000)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(position,3000)" in plan and "member_name" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def _facts_and_terms(spark):
+    """Votes of two members on three days, in two terms that share a day; the second term has no name."""
+    times = [dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 1, 9), dt.datetime(2019, 12, 31, 9)]
+    rows = [(m, "for", "q", None, times[i % 3], 1, "other", f"v{i:02}") for m in ("Ona", "Jonas") for i in range(30)]
+    facts = spark.createDataFrame(rows, "member_name string, choice string, question string, subject string, vote_time timestamp_ntz, "
+                                        "score int, outcome string, vote_id string")
+    terms = spark.createDataFrame([("old", dt.date(2019, 1, 1), dt.date(2020, 1, 1)), (None, dt.date(2020, 1, 1), None)],
+                                  "term_name string, start_date date, end_date date")
+    return facts, terms
+
+
+def test_numbering_deals_each_fact_out_once(spark):
+    found = bulk.all_member_histories(*_facts_and_terms(spark))
+    # All that stands above the exchange of whole facts, their copies for each term included, works within tasks.
+    above, below = found._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)
+    assert "explode(term_names" in above and below.startswith(" rangepartitioning(member_name")
+
+    newest = [f"/balsavimai/v{i:02}" for first in (1, 0, 2) for i in range(first, 30, 3)]
+    want = {V.ALL_TERMS: newest, "old": newest[10:], None: newest[:20]}
+    got = {(r.member_name, r.term_name, r.position): r.vote_link for r in found.collect()}
+    assert got == {(m, t, i): link for m in ("Ona", "Jonas") for t, links in want.items() for i, link in enumerate(links, 1)}
