@@ -15,13 +15,16 @@ from rollcall.functions import vocabulary as V
 from rollcall.operators.reports import HISTORY_COLUMNS
 
 
-def store_histories(histories: DataFrame, path: str) -> DataFrame:
-    """Write numbered histories (``bulk.all_member_histories``) to the new folder ``path``, and read them from there.
+def store_histories(histories: DataFrame, path: str, in_order: bool = False) -> DataFrame:
+    """Write numbered histories to the new folder ``path``, and read them from there.
 
     A member with very many rows is split over several files, each with its own range of positions.
+    ``in_order`` says that each task has such a range already, as ``bulk.all_member_histories``
+    leaves them, so that the rows needn't be dealt out again.
     """
     keys = ["member_name", "term_name", "position"]
-    (histories.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    dealt = histories if in_order else histories.repartitionByRange(*keys)
+    (dealt.sortWithinPartitions(*keys)
      .write.mode("errorifexists").partitionBy("member_name").parquet(path))
     return histories.sparkSession.read.schema(histories.schema).parquet(path)
 

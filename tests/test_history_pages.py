@@ -59,3 +59,11 @@ def test_numbering_deals_each_fact_out_once(spark):
     want = {V.ALL_TERMS: newest, "old": newest[10:], None: newest[:20]}
     got = {(r.member_name, r.term_name, r.position): r.vote_link for r in found.collect()}
     assert got == {(m, t, i): link for m in ("Ona", "Jonas") for t, links in want.items() for i, link in enumerate(links, 1)}
+
+
+def test_histories_in_order_are_stored_without_dealing_them_out_again(spark):
+    histories = bulk.all_member_histories(*_facts_and_terms(spark))
+    stored = store_histories(histories, new_work_folder(spark, "history-pages"), in_order=True)
+    assert stored.select(histories.columns).exceptAll(histories).count() == 0 and stored.count() == histories.count()
+    # The newest rows of a member follow each other in one file.
+    assert page_after(stored, "Ona", V.ALL_TERMS, 0, 10).select(F.input_file_name()).distinct().count() == 1
