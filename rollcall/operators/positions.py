@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import vocabulary as V
 from rollcall.operators.bulk import tag_terms
-from rollcall.operators.models import model_ballots
+from rollcall.operators.models import ballots_by_vote
 
 SCORES = {V.CHOICE_FOR: 1, V.CHOICE_ABSTAINED: 0, V.CHOICE_AGAINST: -1}
 
@@ -67,12 +67,12 @@ def member_positions(raw_ballots: DataFrame, raw_votes: DataFrame, terms: DataFr
     When nobody ever differed, all positions are 0. The sign of an axis has no meaning.
     """
     score = F.coalesce(*[F.when(F.col("choice") == c, F.lit(float(s))) for c, s in SCORES.items()])
-    scored = (model_ballots(raw_ballots, raw_votes).withColumn("score", score)
+    scored = (ballots_by_vote(raw_ballots, raw_votes).withColumn("score", score)
               .filter(F.col("score").isNotNull() & F.col("member_id").isNotNull())
               .groupBy("parent_id", "member_id").agg(F.avg("score").alias("score"))
               .groupBy("parent_id").agg(F.collect_list(F.struct("member_id", "score")).alias("scores")))
     times = tag_terms(raw_votes.select(F.col("row_id").alias("parent_id"), "vote_time"), terms, as_of, with_all_terms=False)
-    votes = scored.join(times.select("parent_id", "term_name"), "parent_id")
+    votes = scored.join(times.select("parent_id", "term_name").hint("shuffle_hash"), "parent_id")
     pairs = (votes.select("term_name", "scores.member_id", "scores.score")
              .mapInArrow(_products, "term_name string, a string, b string, product double")
              .groupBy("term_name", "a", "b").agg(F.sum("product").alias("product")))

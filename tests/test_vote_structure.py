@@ -124,3 +124,9 @@ def test_tasks_of_faction_agreement_grow_with_the_ballots(tables, monkeypatch):
     raw_ballots, raw_votes, terms, ballots, _ = tables
     monkeypatch.setattr(models, "BALLOTS_PER_TASK", 10)
     assert _tasks_by_vote(faction_agreement(raw_ballots, raw_votes, terms, "2027-01-01")) == {len(ballots) // 10 + 1}
+
+
+def test_tasks_of_member_positions_grow_with_the_ballots(tables, monkeypatch):
+    raw_ballots, raw_votes, terms, ballots, _ = tables
+    monkeypatch.setattr(models, "BALLOTS_PER_TASK", 10)
+    assert _tasks_by_vote(member_positions(raw_ballots, raw_votes, terms, "2027-01-01")) == {len(ballots) // 10 + 1}
