@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,6 +189,22 @@ def test_one_odd_trusted_text_does_not_move_the_limits(spark):
     assert len(kept) >= 57 and not {60, 61} & kept
 
 
+def test_quality_counts_every_context_of_trusted_text(spark):
+    # Invented codes.
+    rnd = random.Random(2)
+    texts = ["".join(rnd.choice("01aB é") for _ in range(200)) for _ in range(60)]
+    df = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    model = quality.fit(df, df.where("doc_id < 40").select(F.col("doc_id").alias("id")), "doc_id")
+    want, found = Counter(), Counter()
+    for text in texts[:40]:
+        data = b"\n" * 4 + text.encode()
+        want.update((data[at - 4:at], int(quality.KIND[data[at]])) for at in range(4, len(data)))
+    for r in spark.read.parquet(model.counts).collect():
+        for x in r.followers:
+            found[(r.context & 0xFFFFFFFF).to_bytes(4, "big"), x % quality.KINDS] += x // quality.KINDS
+    assert found == want
+
+
 def test_kneser_ney_shares_add_up():
     import numpy as np
     counts = np.random.default_rng(0).poisson(0.7, (5, 5, 5))
