@@ -261,13 +261,8 @@ def _trusted(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return maybe.join(ids.hint("shuffle_hash"), "id", "left_semi").select(docs.columns)
 
 
-def fit(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str = "text", lang_col: str = "lang") -> Model:
-    """Count all texts of docs whose id is in the column ``id`` of trusted, and set the limits on them."""
-    spark = docs.sparkSession
-    ids = trusted.select("id").where("id is not null").distinct()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(F.length("text") > 0)
-    rows, stored = _in_blocks(_trusted(texts, ids).select("lang", "text"), "trusted")
-
+def _short_bits(rows: DataFrame) -> np.ndarray:
+    """Bits by shorter run in both halves of the trusted rows. The counts are let go before other jobs start."""
     def count(batches):
         total = np.zeros(2 * KINDS**ORDER, dtype=np.int64)
         for batch in batches:
@@ -276,17 +271,25 @@ def fit(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str = "text"
         run = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(total[run])], names=["run", "n"])
 
+    sent = rows.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(2 * KINDS**ORDER, dtype=np.int64)
+    counts[sent["run"]] = sent["n"]
+    return np.stack([kneser_ney(half.reshape((KINDS,) * ORDER)).ravel() for half in counts.reshape(2, -1)]).astype(np.float32).ravel()
+
+
+def fit(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str = "text", lang_col: str = "lang") -> Model:
+    """Count all texts of docs whose id is in the column ``id`` of trusted, and set the limits on them."""
+    spark = docs.sparkSession
+    ids = trusted.select("id").where("id is not null").distinct()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(F.length("text") > 0)
+    rows, stored = _in_blocks(_trusted(texts, ids).select("lang", "text"), "trusted")
+
     def count_long(batches):
         for batch in batches:
             for piece in pieces(batch["text"], 4 << 20):
                 run, n = np.unique(_contexts(piece) * KINDS + KIND[piece.data], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(n)], names=["run", "n"])
 
-    sent = rows.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(2 * KINDS**ORDER, dtype=np.int64)
-    counts[sent["run"]] = sent["n"]
-    bits = np.stack([kneser_ney(half.reshape((KINDS,) * ORDER)).ravel() for half in counts.reshape(2, -1)]).astype(np.float32)
-
     folder = new_work_folder(spark, "counts")
     (rows.select("text").mapInArrow(count_long, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
      .groupBy(F.expr(f"run div {KINDS}").alias("context")).agg(F.collect_list(F.col("n") * KINDS + F.col("run") % KINDS).alias("followers"))
@@ -294,8 +297,8 @@ def fit(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str = "text"
     few = (spark.read.schema(COUNTS).parquet(folder).select(F.explode("followers").alias("n"))
            .groupBy(F.expr(f"n div {KINDS}").alias("n")).count().where("n <= 4").collect())
     few = {r[0]: r[1] for r in few}
-    model = Model(folder, _discounts([few.get(k, 0) for k in range(1, 5)]), bits.ravel())
-    if counts.any():
+    model = Model(folder, _discounts([few.get(k, 0) for k in range(1, 5)]), _short_bits(rows))
+    if not rows.isEmpty():
         _set_limits(model, rows)
     discard(spark, stored)
     return model

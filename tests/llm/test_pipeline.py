@@ -28,6 +28,16 @@ def folder(spark, tmp_path):
     return str(tmp_path)
 
 
+def test_documents_of_usual_text_stay_with_their_columns(spark, folder):
+    rows = [(i, text(i), "a") for i in range(80)] + [(80, text(3), None), (None, text(4), "a"), (90, "#$% @@ 99!! " * 30, "a"), (91, "", "a"), (92, None, "a")]
+    spark.createDataFrame([(i, 1) for i in range(80)] + [(90, 0), (None, 1)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    kept = corpus_pipeline.keep_good_text(spark, table(spark, rows), folder)
+    assert kept.columns == table(spark, rows).columns
+    found = bag(tuple(r) for r in kept.collect())
+    given = bag(tuple(r) for r in table(spark, rows).collect() if r.doc_id not in (90, 91, 92))
+    assert found <= given and sum(found.values()) >= 80
+
+
 def test_one_document_of_each_group_of_near_copies_stays(spark, folder):
     near = text(1).replace(" ", "  ", 3).upper()
     rows = [(5, text(1), "a"), (3, near, "a"), (9, text(1), None), (4, text(2), "a"), (4, text(2), "a"), (4, text(3), "a"), (7, None, "a"), (8, "", "a"), (None, text(4), "a")]
