op7_suffix_array_dedup: sort and anchor text in fewer, smaller steps

Symptom: Cutting repeated passages took 859 CPU seconds for each GB of documents, most of it in Python workers.
Evidence: At 0.51 GB the suffix sort ran 160 s of task time and the two passes over all text for anchors 142 s, on arrays larger than a processor's cache. Every stretch that may occur twice was shuffled with its bytes (971 MB), though only those whose anchor also has other stretches are sorted.
Fix: Anchors and small suffix sorts work on less text at once, merge sorted suffixes with half the searches and order only strings that repeat. A second bitmap keeps the bytes of stretches that are never sorted out of the shuffle.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1118 -> 1044 s, shuffle 4.44 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.65 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 12499 -> 8641 s, shuffle 64.79 -> 56.99 GB, spill 0.00 -> 0.00 GB, read 44.60 -> 44.83 GB, longest task 128 -> 72 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 591 -> 476 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.04 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 149 -> 149 MB.

@@ -22,8 +22,12 @@ from rollcall.session import new_work_folder
 GRAM = 24
 #: Bytes of stretches that one suffix sort takes, about.
 SORTED_BYTES = 400_000
+#: Stretches of several anchors are sorted together up to about this size. Small sorts stay in a processor's cache.
+TOGETHER_BYTES = 100_000
+#: Bytes of text whose anchors are sought at once.
+ANCHORED_BYTES = 1 << 18
 
-#: Bits that tell most anchors without a repeat apart before the exact join (4 MB).
+#: Bits that tell most anchors without a repeat, or with equal stretches only, apart before the exact join (4 MB each).
 PLACES = 1 << 25
 
 
@@ -47,21 +51,22 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     rank = np.zeros(n + 4, dtype=np.int64)
     rank[sampled] = np.arange(1, len(sampled) + 1)
     sampled = sampled[sampled < n]
-    rest, wide = np.arange(0, n, 3), n + 4
-    short = t * wide + rank[np.minimum(np.arange(n + 3) + 1, n + 3)]
-    rest = rest[np.argsort(short[rest], kind="stable")]
+    wide = n + 4
+
+    def short(i: np.ndarray) -> np.ndarray:
+        return t[i] * wide + rank[i + 1]
 
     def long(i: np.ndarray) -> np.ndarray:
         return (t[i] * base + t[i + 1]) * wide + rank[i + 2]
 
-    place = np.empty(n, dtype=np.int64)
+    rest = np.arange(0, n, 3)
+    rest = rest[np.argsort(short(rest))]
     first, second = sampled[sampled % 3 == 1], sampled[sampled % 3 == 2]
-    place[rest] = np.arange(len(rest)) + np.searchsorted(short[first], short[rest]) + np.searchsorted(long(second), long(rest))
-    place[sampled] = np.arange(len(sampled))
-    place[first] += np.searchsorted(short[rest], short[first], side="right")
-    place[second] += np.searchsorted(long(rest), long(second), side="right")
+    place = np.arange(len(rest)) + np.searchsorted(short(first), short(rest)) + np.searchsorted(long(second), long(rest))
+    free = np.ones(n, dtype=bool)
+    free[place] = False
     out = np.empty(n, dtype=np.int64)
-    out[place] = np.arange(n)
+    out[place], out[free] = rest, sampled
     return out
 
 
@@ -71,9 +76,9 @@ def _anchors(piece, length: int):
     A stretch covers all strings of ``length`` bytes that have this anchor.
     """
     data, starts = piece.data, piece.starts
-    n_strings = np.maximum(np.diff(starts) - length + 1, 0)
+    long = np.diff(starts) >= length
     none = np.zeros(0, dtype=np.int64)
-    if not n_strings.any():
+    if not long.any():
         return none, none, none, none.view(np.uint64), none.view(np.uint64)
     total, inverse = prefix_sums(data), powers(len(data) + 1)[1]
     gram = mix((total[GRAM:] - total[:-GRAM]) * inverse[:len(data) - GRAM + 1])
@@ -84,14 +89,16 @@ def _anchors(piece, length: int):
         width *= 2
     if width < wanted:
         best = np.minimum(best[:len(best) - (wanted - width)], best[wanted - width:])
-    text = np.repeat(np.arange(piece.rows), n_strings)
-    string = np.arange(len(text)) - np.repeat(np.cumsum(n_strings) - n_strings, n_strings) + starts[text]
-    anchor = (best[string] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    new = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])))
-    last = np.append(new[1:], len(text)) - 1
-    start, end, at = string[new], string[last] + length, anchor[new]
+    new = np.append(True, best[1:] != best[:-1])
+    new[starts[:-1][long]] = True
+    start = np.flatnonzero(new)
+    text = np.searchsorted(starts, start, side="right") - 1
+    within = start + length <= starts[text + 1]
+    start, text = start[within], text[within]
+    end = np.minimum(np.append(start[1:], len(data)) - 1 + length, starts[text + 1])
+    at = (best[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     whole = mix((total[end] - total[start]) * inverse[start] + (at - start).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + (end - start).astype(np.uint64))
-    return text[new], start, end, gram[at], whole
+    return text, start, end, gram[at], whole
 
 
 def _repeats_in_text(text: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -102,6 +109,29 @@ def _repeats_in_text(text: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return again
 
 
+def _has(places: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Whether the bit of each gram's place is set."""
+    place = np.mod(gram.view(np.int64), PLACES)
+    return ((places[place >> 3] >> (place & 7).astype(np.uint8)) & 1).astype(bool)
+
+
+def _stretches(batch: pa.RecordBatch, length: int, repeated: np.ndarray, mixed: np.ndarray):
+    """The stretches around a batch's anchors that may occur twice.
+
+    Only those whose bytes may have to be sorted carry them: their anchor may have other
+    stretches too, and the same stretch doesn't stand earlier in the text.
+    """
+    for piece in pieces(batch["text"], ANCHORED_BYTES):
+        text, start, end, gram, whole = _anchors(piece, length)
+        again = _repeats_in_text(text, whole)
+        use = again | _has(repeated, gram)
+        text, start, end, gram, whole, again = (x[use] for x in (text, start, end, gram, whole, again))
+        body = [piece.data[a:b].tobytes() if needed else None for a, b, needed in zip(start, end, _has(mixed, gram) & ~again, strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(batch["id"].to_numpy()[text + piece.first]),
+                                          pa.array(start - piece.starts[text]), pa.array(end - piece.starts[text]), pa.array(again), pa.array(body, pa.binary())],
+                                         names=["gram", "whole", "id", "start", "end", "again", "body"])
+
+
 def _sorted_strings(rows: list[tuple], length: int) -> pa.RecordBatch:
     """Sort the strings of stretches (gram, split, id, start, bytes) and find those that stand earlier among them.
 
@@ -117,10 +147,12 @@ def _sorted_strings(rows: list[tuple], length: int) -> pa.RecordBatch:
     order = suffix_order(data.astype(np.int64) + 1)
     order = order[inner[order] + length <= sizes[of[order]]]
     hashes = hash_spans(data, order, order + length)
-    group = np.append(0, np.cumsum(hashes[1:] != hashes[:-1]))
+    new = np.append(True, hashes[1:] != hashes[:-1])
+    use = ~new | np.append(~new[1:], False) | split[of[order]]
+    order, hashes, group = order[use], hashes[use], np.cumsum(new)[use]
     place = begins[of[order]] + inner[order]
     by_place = np.lexsort((place, ids[of[order]], group))
-    begin = np.append(True, np.diff(group[by_place]) > 0)
+    begin = np.diff(group[by_place], prepend=0) > 0
     lead = by_place[np.maximum.accumulate(np.where(begin, np.arange(len(begin)), 0))]
     later = (ids[of[order[by_place]]] != ids[of[order[lead]]]) | (place[by_place] != place[lead])
     at = np.sort(order[by_place[later]])
@@ -147,7 +179,7 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str = "text", length:
 
     def name(batches):
         for batch in batches:
-            for piece in pieces(batch["text"]):
+            for piece in pieces(batch["text"], ANCHORED_BYTES):
                 text, _, _, gram, whole = _anchors(piece, length)
                 new = ~_repeats_in_text(text, whole)
                 ids = batch["id"].to_numpy()[text[new] + piece.first]
@@ -158,24 +190,19 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str = "text", length:
              .where("n > 1").select("gram", "first", (F.col("low") != F.col("high")).alias("mixed")))
     grams = kept(grams, "grams")
     place = F.pmod("gram", F.lit(PLACES))
-    bits = np.zeros((PLACES // 32768, 4096), dtype=np.uint8)
-    parts = grams.groupBy(F.shiftright(place, 15).cast("int").alias("part")).agg(F.bitmap_construct_agg(place % 32768))
-    for part, held in parts.collect():
-        bits[part] = np.frombuffer(held, dtype=np.uint8)
-    maybe = spark.sparkContext.broadcast(bits.ravel())
+
+    def places(anchors: DataFrame):
+        bits = np.zeros((PLACES // 32768, 4096), dtype=np.uint8)
+        parts = anchors.groupBy(F.shiftright(place, 15).cast("int").alias("part")).agg(F.bitmap_construct_agg(place % 32768))
+        for part, held in parts.collect():
+            bits[part] = np.frombuffer(held, dtype=np.uint8)
+        return spark.sparkContext.broadcast(bits.ravel())
+
+    repeated, differing = places(grams), places(grams.where("mixed"))
 
     def occur(batches):
         for batch in batches:
-            for piece in pieces(batch["text"]):
-                text, start, end, gram, whole = _anchors(piece, length)
-                again = _repeats_in_text(text, whole)
-                place = np.mod(gram.view(np.int64), PLACES)
-                use = again | ((maybe.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1).astype(bool)
-                text, start, end, gram, whole, again = (x[use] for x in (text, start, end, gram, whole, again))
-                body = pa.array([piece.data[a:b].tobytes() for a, b in zip(start, end, strict=True)], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(batch["id"].to_numpy()[text + piece.first]),
-                                                  pa.array(start - piece.starts[text]), pa.array(end - piece.starts[text]), pa.array(again), body],
-                                                 names=["gram", "whole", "id", "start", "end", "again", "body"])
+            yield from _stretches(batch, length, repeated.value, differing.value)
 
     found = texts.mapInArrow(occur, "gram long, whole long, id long, start long, end long, again boolean, body binary")
     found = kept(found.join(grams, "gram", "left").where("again or first is not null")
@@ -192,7 +219,7 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str = "text", length:
         rows, size, last = [], 0, None
         for batch in batches:
             for gram, part, *row in zip(*(batch[c].to_pylist() for c in ("gram", "part", "id", "start", "body")), strict=True):
-                if (gram, part) != last and size > SORTED_BYTES:
+                if (gram, part) != last and size > TOGETHER_BYTES:
                     yield _sorted_strings(rows, length)
                     rows, size = [], 0
                 rows.append((gram, part is not None, *row))

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +79,31 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, part):
     assert {r.id: bytes(r.kept) for r in found if r.id is not None} == want
 
 
+def test_stretches_carry_bytes_only_where_these_must_be_sorted():
+    rnd = random.Random(2)
+    texts = ["", f"{rnd.getrandbits(900):x}", "short", f"{rnd.getrandbits(900):x}" * 2, None]
+    batch = pa.RecordBatch.from_pydict({"id": [5, 6, 7, 8, 9], "text": texts})
+    none, every = np.zeros(repeats.PLACES // 8, dtype=np.uint8), np.full(repeats.PLACES // 8, 255, dtype=np.uint8)
+
+    def found(repeated, mixed):
+        return [row for part in repeats._stretches(batch, 100, repeated, mixed) for row in part.to_pylist()]
+
+    rows = found(every, every)
+    assert {r["id"] for r in rows} == {6, 8} and {r["again"] for r in rows} == {True, False}
+    assert all(r["body"] == (None if r["again"] else texts[r["id"] - 5][r["start"]:r["end"]].encode()) for r in rows)
+    assert found(every, none) == [r | {"body": None} for r in rows]
+    assert found(none, every) == [r for r in rows if r["again"]]
+
+
+def test_sorted_stretches_may_share_no_string():
+    rnd = random.Random(4)
+    bodies = [rnd.randbytes(130) for _ in range(3)]
+    rows = [(1, False, i, 7, body) for i, body in enumerate(bodies)]
+    assert repeats._sorted_strings(rows, 100).num_rows == 0
+    rows.append((1, False, 3, 0, b"x" + bodies[1][5:]))
+    assert repeats._sorted_strings(rows, 100).to_pylist() == [{"gram": 1, "string": None, "id": 3, "start": 1, "end": 126}]
+
+
 def test_benchmark_phrases_equal_brute_force(spark):
     items = spark.createDataFrame([(1, "One two three four five six seven eight nine ten, eleven!"), (2, "short item"), (2, "short item"), (None, "w1 w2"), (3, None), (4, "...")], "item_id long, text string")
     texts = ["x ONE two three four five-six seven eight nine ten eleven y", "a short  item here, short item", "one two three", "w1 w2 w3 " * 3, "two three four five six seven eight nine ten eleven"]
