@@ -27,7 +27,6 @@ def vote_pages(raw_votes: DataFrame, raw_ballots: DataFrame) -> DataFrame:
     ballot = F.struct("list_idx", "row_id", "member_id", C.full_name("first_name", "last_name").alias("member_name"),
                       "faction", C.choice_label("choice").alias("choice"))
     ballots = (model_ballots(raw_ballots, raw_votes)
-               .join(pages.select(F.col("row_id").alias("parent_id")), "parent_id", "left_semi")
                .groupBy(F.col("parent_id").alias("row_id")).agg(F.sort_array(F.collect_list(ballot)).alias("ballots")))
     page_ballots = F.transform("ballots", lambda b: F.struct(*[b[c].alias(c) for c in ("member_id", "member_name", "faction", "choice")]))
     return (pages.join(ballots, "row_id", "left")

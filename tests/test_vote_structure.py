@@ -105,6 +105,12 @@ def test_vote_pages(spark):
     assert got["2"]["is_consensus"] and got["2"]["ballots"] == [] and got["2"]["outcome"] == "Kita"
 
 
+def test_vote_pages_group_the_votes_once(tables):
+    raw_ballots, raw_votes, *_ = tables
+    plan = vote_pages(raw_votes, raw_ballots)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(vote_id#") == 1
+
+
 def _tasks_by_vote(df):
     """Numbers of tasks that ballots are dealt out to by their vote."""
     plan = df._jdf.queryExecution().executedPlan().toString()
