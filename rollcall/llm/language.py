op6_language_id: leave texts in place when drawing samples

Symptom: Fitting the language models shuffled 469 MB for 510 MB of documents.
Evidence: 452 MB of it were the texts of all labelled documents, dealt out to be joined with the ids of at most 600 chosen ones a language.
Fix: The chosen ids are broadcast, and the texts are filtered where they are read. The number of ids depends on the languages, not on the documents.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 314 -> 304 s, shuffle 0.56 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 1858 -> 1872 s, shuffle 5.57 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 182 -> 192 s, shuffle 0.17 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -100,10 +100,12 @@ class ContextTrees:
         return texts
 
 
-def fit(labelled: DataFrame, id_col: str, text_col: str = "text", lang_col: str = "lang",
-        sample_docs: int = SAMPLE_DOCS) -> ContextTrees | None:
-    """Trees from at most ``sample_docs`` whole documents a language, chosen by a hash
-    of their ids. Rows without text or language teach nothing; None without any rows."""
+def _sample(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, sample_docs: int) -> DataFrame:
+    """lang and text of at most ``sample_docs`` documents a language, chosen by a hash of their ids.
+
+    The chosen ids are broadcast, so that texts stay where they are read. Their number
+    depends on the languages, not on the documents.
+    """
     order = [F.xxhash64("id"), F.col("id")]
     bucket = F.pmod(F.xxhash64("id", F.lit("bucket")), F.lit(BUCKETS))
     rows = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
@@ -111,8 +113,15 @@ def fit(labelled: DataFrame, id_col: str, text_col: str = "text", lang_col: str
               .withColumn("bucket", bucket)
               .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "bucket").orderBy(*order))).where(F.col("rank") <= sample_docs)
               .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= sample_docs).select("id"))
-    texts = (rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-             .join(chosen, "id", "left_semi").select("lang", "text"))
+    return (rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+            .join(chosen.hint("broadcast"), "id", "left_semi").select("lang", "text"))
+
+
+def fit(labelled: DataFrame, id_col: str, text_col: str = "text", lang_col: str = "lang",
+        sample_docs: int = SAMPLE_DOCS) -> ContextTrees | None:
+    """Trees from at most ``sample_docs`` whole documents a language, chosen by a hash
+    of their ids. Rows without text or language teach nothing; None without any rows."""
+    texts = _sample(labelled, id_col, text_col, lang_col, sample_docs)
 
     def count(batches):
         for batch in batches:

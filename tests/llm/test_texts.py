@@ -104,6 +104,24 @@ def test_sorted_stretches_may_share_no_string():
     assert repeats._sorted_strings(rows, 100).to_pylist() == [{"gram": 1, "string": None, "id": 3, "start": 1, "end": 126}]
 
 
+def test_language_samples_are_drawn_without_shuffling_texts(spark, tmp_path):
+    rows = [*ODD, *((i, f"text {i}") for i in range(10, 40))]
+    table = spark.createDataFrame([(i, t, None if i == 12 else "ab"[n % 2]) for n, (i, t) in enumerate(rows)], "doc_id long, text string, lang string")
+    table.write.parquet(f"{tmp_path}/docs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = language._sample(spark.read.parquet(f"{tmp_path}/docs"), "doc_id", "text", "lang", 5)
+        taken = [tuple(r) for r in found.collect()]
+        whole = language._sample(spark.read.parquet(f"{tmp_path}/docs"), "doc_id", "text", "lang", 100)
+        assert sorted(map(tuple, whole.collect())) == sorted((r.lang, r.text) for r in table.collect() if r.lang and r.text and r.doc_id is not None)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert Counter(lang for lang, _ in taken) == {"a": 5, "b": 5}
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_benchmark_phrases_equal_brute_force(spark):
     items = spark.createDataFrame([(1, "One two three four five six seven eight nine ten, eleven!"), (2, "short item"), (2, "short item"), (None, "w1 w2"), (3, None), (4, "...")], "item_id long, text string")
     texts = ["x ONE two three four five-six seven eight nine ten eleven y", "a short  item here, short item", "one two three", "w1 w2 w3 " * 3, "two three four five six seven eight nine ten eleven"]
